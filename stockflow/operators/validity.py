@@ -135,3 +135,32 @@ def opening_rules(wh: Warehouse) -> DataFrame:
 def opening_balances(wh: Warehouse) -> DataFrame:
     """Valid opening balances: quantity >= 0, known ids, pair occurring once."""
     return opening_rules(wh).filter(F.col("accepted")).select("location_id", "goods_id", "quantity")
+
+
+def movement_rules_by_lookup(wh: Warehouse, moves: DataFrame) -> DataFrame:
+    """The same rules as :func:`movement_rules`, from left joins to parent keys.
+
+    Works on streaming DataFrames (stream-static left joins need no state)
+    and on rows that are already one per id.  Adds ``rules`` and ``valid``.
+    """
+    out = moves
+    flags = []
+    for i, ref in enumerate(INVENTORY_TRANSACTIONS.references):
+        marker = f"_has_{i}"
+        parent = wh.table(ref.parent).select(F.col("id").alias(f"_ref_{i}")).filter(F.col(f"_ref_{i}").isNotNull())
+        parent = parent.dropDuplicates([f"_ref_{i}"]).withColumn(marker, F.lit(True))
+        out = out.join(parent, out[ref.column] == parent[f"_ref_{i}"], "left").drop(f"_ref_{i}")
+        flags.append(F.col(ref.column).isNotNull() & F.col(marker).isNull())
+    fields_broken = reduce(lambda a, b: a | b, [c for _, c in field_rules()])
+    out = out.withColumn(
+        "rules",
+        rule_list(
+            ("not_null", any_null(*INVENTORY_TRANSACTIONS.required)),
+            ("domain", broken(F.col("type").isin(*MOVEMENT_TYPES))),
+            ("range", broken(F.col("quantity") > 0)),
+            ("movement_fields", fields_broken),
+            ("foreign_key", reduce(lambda a, b: a | b, flags)),
+        ),
+    )
+    drop = [f"_has_{i}" for i in range(len(INVENTORY_TRANSACTIONS.references))]
+    return out.drop(*drop).withColumn("valid", F.size("rules") == 0)

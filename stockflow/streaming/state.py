@@ -1,0 +1,95 @@
+"""Per-item posting state for the streaming posting job.
+
+``decide_item`` is the function handed to ``applyInPandasWithState``: for one
+item and one micro-batch it sorts the item's arriving movements by id and
+decides them against the item's bins and total, which live in Spark's state
+store between micro-batches.  The rules are those of batch posting.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+# Runs in Python workers; ship the code with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "locs array<bigint>, qtys array<bigint>, stored bigint, net bigint, last_id bigint"
+OUTPUT_SCHEMA = (
+    "rec string, id bigint, goods_id bigint, location_id bigint, type string, "
+    "status string, reason string, amount bigint"
+)
+_COLUMNS = ["rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount"]
+
+
+def _decide(key, pdfs, state, reject_out_of_order: bool):
+    import pandas as pd
+
+    (goods_id,) = key
+    frames = [p for p in pdfs if len(p)]
+    rows = pd.concat(frames, ignore_index=True).sort_values("id", kind="stable") if frames else None
+    if state.exists:
+        locs, qtys, stored, net, last_id = state.get
+        bins = dict(zip(list(locs), list(qtys)))
+    else:
+        bins, stored, net, last_id = {}, 0, 0, None
+        if rows is not None:
+            first = rows.iloc[0]
+            start_locs = first["start_locs"]
+            start_qtys = first["start_qtys"]
+            if start_locs is not None:
+                for loc, q in zip(list(start_locs), list(start_qtys)):
+                    bins[int(loc)] = bins.get(int(loc), 0) + int(q)
+            stored = 0 if pd.isna(first["start_total"]) else int(first["start_total"])
+    out = []
+    if rows is not None:
+        for r in rows.itertuples(index=False):
+            mid = int(r.id)
+            if reject_out_of_order and last_id is not None and mid < last_id:
+                out.append(("decision", mid, goods_id, None, r.type, "rejected", "out_of_order", int(r.q)))
+                continue
+            last_id = mid if last_id is None else max(last_id, mid)
+            if not r.valid:
+                out.append(("decision", mid, goods_id, None, r.type, "rejected", "invalid", int(r.q)))
+                continue
+            q = int(r.q)
+            src, dst = int(r.src), int(r.dst)
+            if r.type == "IN":
+                bins[dst] = bins.get(dst, 0) + q
+                net += q
+                out.append(("decision", mid, goods_id, None, "IN", "accepted", None, q))
+                continue
+            have = bins.get(src, 0)
+            if have < q:
+                out.append(("decision", mid, goods_id, None, r.type, "rejected", "insufficient_stock", q))
+                continue
+            if r.type == "MOVE":
+                bins[src] = have - q
+                bins[dst] = bins.get(dst, 0) + q
+                out.append(("decision", mid, goods_id, None, "MOVE", "accepted", None, q))
+                continue
+            if stored + net < q:
+                out.append(("decision", mid, goods_id, None, "OUT", "rejected", "insufficient_total", q))
+                continue
+            bins[src] = have - q
+            net -= q
+            out.append(("decision", mid, goods_id, None, "OUT", "accepted", None, q))
+    for loc, q in bins.items():
+        out.append(("bin", None, goods_id, loc, None, None, None, q))
+    out.append(("total", None, goods_id, None, None, None, None, stored + net))
+    state.update((list(bins.keys()), list(bins.values()), stored, net, last_id))
+    frame = pd.DataFrame(out, columns=_COLUMNS)
+    for c in ("id", "goods_id", "location_id", "amount"):
+        frame[c] = frame[c].astype("Int64")
+    yield frame
+
+
+def decide_in_id_order(key, pdfs, state):
+    """Decide in id order; an id below the item's last decided id is out_of_order."""
+    yield from _decide(key, pdfs, state, True)
+
+
+def decide_on_arrival(key, pdfs, state):
+    """Decide each movement against the state it finds on arrival, whatever its id."""
+    yield from _decide(key, pdfs, state, False)

@@ -1,6 +1,6 @@
 """Posting jobs: the whole feed, one movement type, or id-range batches.
 
-``run_posting`` is the end-of-day job: it decides every movement once,
+``write_posting`` is the end-of-day job: it decides every movement once,
 writes the pass output to a shared folder (cutting the lineage), and derives
 the accepted ledger, closing balances, item totals and rejects from that one
 materialized table with built-in operators.
@@ -8,8 +8,10 @@ materialized table with built-in operators.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,19 @@ from stockflow.functions.columns import to_qty
 from stockflow.operators import ledger as L
 from stockflow.operators import posting as P
 from stockflow.operators.validity import MOVEMENT_COLUMNS, movement_rules, opening_balances
+from stockflow.plans.ledger import OPENING_SQL, VALID_MOVEMENTS_SQL
 from stockflow.session import fresh_dir
 from stockflow.sources.tables import Warehouse, load_warehouse
 
+# Receipts never debit, so posting them is a grouped sum.
+POST_RECEIPTS_SQL = f"""
+SELECT location_id, goods_id, CAST(sum(d) AS DECIMAL(18,3)) AS quantity FROM (
+  SELECT location_id, goods_id, quantity AS d FROM ({OPENING_SQL})
+  UNION ALL
+  SELECT to_location_id, goods_id, quantity FROM ({VALID_MOVEMENTS_SQL}) WHERE type = 'IN'
+) GROUP BY location_id, goods_id
+"""
+
 
 @dataclass(frozen=True)
 class Posting:
@@ -74,22 +86,33 @@ class PostingOutputs:
     rejects: DataFrame
 
 
-def write_posting(spark: SparkSession, wh: Warehouse, out: str, types=None) -> PostingOutputs:
+def write_posting(
+    spark: SparkSession,
+    wh: Warehouse,
+    out: str,
+    types=None,
+    moves: DataFrame | None = None,
+    opening: DataFrame | None = None,
+    totals: DataFrame | None = None,
+) -> PostingOutputs:
     """Post the feed and write every output below ``out``.
 
     The distinct feed with its static rules and the pass output are written
     once; every other table is derived from those files, so the Python pass
     never runs twice and a lost executor only recomputes from written inputs.
+    ``moves``, ``opening`` and ``totals`` default to the whole feed, the valid
+    opening stock and the stored item totals.
     """
-    moves = wh.inventory_transactions
+    moves = wh.inventory_transactions if moves is None else moves
     if types:
         moves = moves.filter(F.col("type").isin(*types))
     movement_rules(wh, moves).write.parquet(f"{out}/movements")
     rules = spark.read.parquet(f"{out}/movements")
     valid = rules.filter(F.col("valid")).select(*MOVEMENT_COLUMNS)
     rules.filter(~F.col("valid")).select(*MOVEMENT_COLUMNS, "rules").write.parquet(f"{out}/quarantine")
-    opening = opening_balances(wh)
-    totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
+    opening = opening_balances(wh) if opening is None else opening
+    if totals is None:
+        totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
     P.posting_pass(opening, totals, valid).write.parquet(f"{out}/pass")
     passed = spark.read.parquet(f"{out}/pass")
     P.pass_decisions(passed).unionByName(P.invalid_decisions(rules)).write.parquet(f"{out}/decisions")
@@ -97,8 +120,8 @@ def write_posting(spark: SparkSession, wh: Warehouse, out: str, types=None) -> P
     accepted_ids = decisions.filter(F.col("status") == "accepted").select("id")
     valid.join(accepted_ids, "id", "left_semi").write.parquet(f"{out}/ledger")
     P.pass_balances(passed).write.parquet(f"{out}/balances")
-    totals = P.pass_totals(passed).join(wh.goods.select("id", "name"), "id").select("id", "name", "total_quantity")
-    totals.write.parquet(f"{out}/totals")
+    item_totals = P.pass_totals(passed).join(wh.goods.select("id", "name"), "id").select("id", "name", "total_quantity")
+    item_totals.write.parquet(f"{out}/totals")
     decisions.filter(F.col("status") == "rejected").write.parquet(f"{out}/rejects")
     return PostingOutputs(
         out,
@@ -110,6 +133,71 @@ def write_posting(spark: SparkSession, wh: Warehouse, out: str, types=None) -> P
     )
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.parquet(path)
+        return True
+    except AnalysisException:
+        return False
+
+
+def batch_bounds(spark: SparkSession, wh: Warehouse, out: str, batches: int) -> list[int]:
+    """Upper id bounds of consecutive batches, fixed at the first run.
+
+    The bounds are approximate id quantiles (a handful of numbers) and are
+    written before any batch runs, so a restarted run splits identically.
+    """
+    path = f"{out}/bounds"
+    if not _exists(spark, path):
+        probs = [i / batches for i in range(1, batches)]
+        qs = wh.inventory_transactions.approxQuantile("id", probs, 0.001) if probs else []
+        rows = [(i, int(q)) for i, q in enumerate(sorted(set(qs)))]
+        spark.createDataFrame(rows, "k int, bound long").coalesce(1).write.parquet(path)
+    return [r["bound"] for r in spark.read.parquet(path).orderBy("k").collect()]
+
+
+def post_in_batches(
+    spark: SparkSession, wh: Warehouse, out: str, batches: int = 4, stop_after: int | None = None
+) -> DataFrame | None:
+    """Post the feed as consecutive id-range batches, carrying state between runs.
+
+    Each batch posts onto the closing balances and totals written by the
+    previous one and marks itself done only after all of its outputs are
+    written.  A rerun with the same ``out`` skips completed batches and
+    resumes with the first unfinished one.  ``stop_after`` ends the run after
+    that many batches (to pause a long backlog).  Returns every batch's
+    decisions once all are done.
+    """
+    bounds = batch_bounds(spark, wh, out, batches)
+    edges = [None, *bounds, None]
+    ran = 0
+    for k in range(len(edges) - 1):
+        folder = f"{out}/batch={k:05d}"
+        if _exists(spark, f"{folder}/_done"):
+            continue
+        if stop_after is not None and ran >= stop_after:
+            return None
+        lo, hi = edges[k], edges[k + 1]
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("id") > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("id") <= F.lit(hi))
+        if k == 0:
+            opening, totals = None, None
+        else:
+            prev = f"{out}/batch={k - 1:05d}"
+            opening = spark.read.parquet(f"{prev}/balances")
+            totals = spark.read.parquet(f"{prev}/totals").select(F.col("id").alias("goods_id"), "total_quantity")
+        scratch = f"{folder}/run-{uuid.uuid4().hex}"
+        res = write_posting(spark, wh, scratch, moves=wh.inventory_transactions.filter(cond), opening=opening, totals=totals)
+        for name in ("decisions", "balances", "totals"):
+            spark.read.parquet(f"{res.folder}/{name}").write.parquet(f"{folder}/{name}")
+        spark.createDataFrame([(k,)], "k int").write.parquet(f"{folder}/_done")
+        ran += 1
+    return spark.read.parquet(f"{out}/batch=*/decisions").select("id", "goods_id", "status", "reason")
+
+
 def post_movements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Post the whole feed in id order per item; every output is written.
 
@@ -201,3 +289,9 @@ def reconcile_ledger(stored: DataFrame, opening: DataFrame, ledger: DataFrame) -
     """
     rebuilt = L.stock_from_ledger(opening, L.movement_legs(ledger))
     return L.ledger_reconciliation(stored, rebuilt)
+
+
+def post_movements_in_batches(spark: SparkSession, root: str, out: str | None = None, batches: int = 4) -> DataFrame:
+    """Post the feed in consecutive id-range batches; equals posting it whole."""
+    wh = load_warehouse(spark, root)
+    return post_in_batches(spark, wh, out or fresh_dir(spark, "posting-batches"), batches)

@@ -100,3 +100,14 @@ def assert_same(df, root: str, sql: str):
     want = sql_rows(root, sql, cols)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     assert got == want
+
+
+def write_warehouse(spark, tables: dict) -> str:
+    """Write small hand-built tables (missing ones empty) to a new folder."""
+    from stockflow.model import TABLES
+
+    folder = tempfile.mkdtemp(prefix="stockflow-wh-")
+    for name, spec in TABLES.items():
+        rows = tables.get(name, [])
+        spark.createDataFrame(rows, spec.ddl).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder

@@ -172,7 +172,7 @@ def packing_list_lines(wh: Warehouse) -> DataFrame:
 
 def transaction_history(wh: Warehouse, goods_name: str | None = None) -> DataFrame:
     """Readable movement history with item, employee and bin names."""
-    m = dedupe_movements(wh.inventory_transactions).alias("m")
+    m = dedupe_movements(wh.inventory_transactions.drop("comment")).alias("m")
     g = wh.goods.alias("g")
     e = wh.employees.alias("e")
     lf = wh.locations.select(F.col("id").alias("_fid"), F.col("name").alias("from_location_name"))

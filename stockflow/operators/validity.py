@@ -26,11 +26,14 @@ MOVEMENT_COLUMNS = INVENTORY_TRANSACTIONS.column_names
 def dedupe_movements(moves: DataFrame) -> DataFrame:
     """One row per movement id.
 
-    Copies of an id are identical, so keeping any one is exact.  The
-    aggregate runs partially on the map side, and columns a caller does not
-    use are pruned before the shuffle.
+    Copies of an id are identical, so a distinct over the given columns is
+    exact.  Hash-partitioning by id first makes it one shuffle followed by a
+    hash aggregate (``dropDuplicates`` would keep string columns in sort-based
+    aggregation buffers), and leaves the result partitioned by id for the
+    joins that follow.  Select the needed columns before calling: a distinct
+    cannot drop columns after the fact.
     """
-    return moves.dropDuplicates(["id"])
+    return moves.repartition("id").distinct()
 
 
 def field_rules() -> list[tuple[str, Column]]:
@@ -71,14 +74,17 @@ def missing_references(child: DataFrame, key: str, references, wh: Warehouse) ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def movement_rules(wh: Warehouse, moves: DataFrame | None = None) -> DataFrame:
+def movement_rules(wh: Warehouse, moves: DataFrame | None = None, keep_comment: bool = True) -> DataFrame:
     """Every distinct movement with the rules it breaks.
 
     Adds ``rules`` (in the order not_null, domain, range, movement_fields,
     foreign_key; each at most once) and ``valid`` (no rule broken) to the
-    eleven movement columns.
+    movement columns.  The free-text comment is carried only when asked for,
+    since it is by far the widest column and no rule reads it.
     """
     moves = wh.inventory_transactions if moves is None else moves
+    if not keep_comment:
+        moves = moves.drop("comment")
     bad_refs = (
         missing_references(moves, "id", INVENTORY_TRANSACTIONS.references, wh)
         .groupBy("id")
@@ -99,9 +105,10 @@ def movement_rules(wh: Warehouse, moves: DataFrame | None = None) -> DataFrame:
     return out.drop("_fk_broken").withColumn("valid", F.size("rules") == 0)
 
 
-def valid_movements(wh: Warehouse, moves: DataFrame | None = None) -> DataFrame:
-    """Distinct, statically valid movements with their eleven columns."""
-    return movement_rules(wh, moves).filter(F.col("valid")).select(*MOVEMENT_COLUMNS)
+def valid_movements(wh: Warehouse, moves: DataFrame | None = None, keep_comment: bool = False) -> DataFrame:
+    """Distinct, statically valid movements (without the comment unless asked)."""
+    cols = [c for c in MOVEMENT_COLUMNS if keep_comment or c != "comment"]
+    return movement_rules(wh, moves, keep_comment).filter(F.col("valid")).select(*cols)
 
 
 def opening_rules(wh: Warehouse) -> DataFrame:

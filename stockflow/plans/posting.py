@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from stockflow.functions.columns import to_qty
 from stockflow.operators import ledger as L
 from stockflow.operators import posting as P
-from stockflow.operators.validity import MOVEMENT_COLUMNS, movement_rules, opening_balances
+from stockflow.operators.validity import MOVEMENT_COLUMNS, movement_rules, opening_balances, valid_movements
 from stockflow.plans.ledger import OPENING_SQL, VALID_MOVEMENTS_SQL
 from stockflow.session import fresh_dir
 from stockflow.sources.tables import Warehouse, load_warehouse
@@ -60,8 +60,8 @@ def post(wh: Warehouse, types: tuple[str, ...] | None = None) -> Posting:
     moves = wh.inventory_transactions
     if types:
         moves = moves.filter(F.col("type").isin(*types))
-    rules = movement_rules(wh, moves)
-    valid = rules.filter(F.col("valid")).select(*MOVEMENT_COLUMNS)
+    rules = movement_rules(wh, moves, keep_comment=False)
+    valid = rules.filter(F.col("valid"))
     opening = opening_balances(wh)
     totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
     return Posting(rules, P.posting_pass(opening, totals, valid), opening)
@@ -228,8 +228,7 @@ def post_receipts(spark: SparkSession, root: str) -> DataFrame:
     grouped sum of opening rows and receipt quantities.
     """
     wh = load_warehouse(spark, root)
-    rules = movement_rules(wh, wh.inventory_transactions.filter(F.col("type") == "IN"))
-    valid = rules.filter(F.col("valid")).select(*MOVEMENT_COLUMNS)
+    valid = valid_movements(wh, wh.inventory_transactions.filter(F.col("type") == "IN"))
     return L.stock_from_ledger(opening_balances(wh), L.movement_legs(valid))
 
 

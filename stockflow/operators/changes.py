@@ -329,3 +329,117 @@ def rebuild_goods_totals(goods: DataFrame, balances: DataFrame) -> DataFrame:
         (~goods["total_quantity"].eqNullSafe(new_total)).alias("changed"),
         *[goods[c] for c in TABLES["goods"].column_names if c != "id"],
     )
+
+
+def assign_ids(existing: DataFrame, rows: DataFrame, order_by: list[str], key: str = "id") -> DataFrame:
+    """Give rows without an id the next free ids, in ``order_by`` order.
+
+    Numbering starts after the highest stored (or supplied) id; supplied ids
+    are kept as they are.
+    """
+    supplied = rows.filter(F.col(key).isNotNull())
+    missing = rows.filter(F.col(key).isNull()).drop(key)
+    top = (
+        existing.select(key)
+        .unionByName(supplied.select(key))
+        .agg(F.coalesce(F.max(key), F.lit(0)))
+        .first()[0]
+    )
+    numbered = number_rows(missing, order_by, top, key)
+    return supplied.unionByName(numbered.select(*rows.columns))
+
+
+def append_rows(
+    wh: Warehouse, table: str, rows: DataFrame, now, on_error: str = "quarantine", order_by: list[str] | None = None
+):
+    """Insert rows into a table: defaults, new ids, then every table rule.
+
+    Rows without an id are numbered after the highest stored id in
+    ``order_by`` order (default: the rows' first non-id column).
+    Returns ``(warehouse, rejects)``.  With ``on_error='fail'`` any reject
+    raises and nothing is inserted, as a single multi-row INSERT would;
+    with ``'quarantine'`` the valid rows go in and the rest come back with
+    the rules they broke.
+    """
+    from stockflow.operators.checks import split_valid
+
+    spec = TABLES[table]
+    filled = apply_defaults(rows, table, now).select(*spec.column_names)
+    if spec.key == ("id",):
+        order = order_by or [c for c in rows.columns if c != "id"][:1]
+        filled = assign_ids(wh.table(table), filled, order)
+    valid, rejects = split_valid(wh, table, filled)
+    if on_error == "fail" and rejects.limit(1).count() > 0:
+        raise ValueError(f"rows rejected by the rules of {table}")
+    return wh.with_table(table, wh.table(table).unionByName(valid)), rejects
+
+
+def update_rows(target: DataFrame, changes: DataFrame, key: list[str], now=None) -> tuple[DataFrame, DataFrame]:
+    """Keyed update: matched rows take the changed columns; others stay.
+
+    Columns of ``changes`` other than the key overwrite the target's, NULLs
+    included.  Keys changed more than once in one batch are ambiguous and
+    are not applied; they come back as the second result.  When the target
+    has a ``modify_date`` and ``now`` is given, updated rows are stamped.
+    """
+    counts = changes.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    single = changes.join(counts.filter("_n = 1").drop("_n"), key, "left_semi")
+    ambiguous = changes.join(counts.filter("_n > 1").drop("_n"), key, "left_semi")
+    cols = [c for c in changes.columns if c not in key]
+    incoming = single.select(*key, *[F.col(c).alias(f"_new_{c}") for c in cols], F.lit(True).alias("_hit"))
+    j = target.join(incoming, key, "left")
+    out = []
+    for c in target.columns:
+        if c in cols:
+            out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
+        elif c == "modify_date" and now is not None:
+            out.append(F.when(F.col("_hit"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+        else:
+            out.append(F.col(c))
+    return j.select(*out), ambiguous
+
+
+def upsert_rows(
+    target: DataFrame,
+    rows: DataFrame,
+    key: list[str],
+    order_by: str,
+    columns: list[str],
+    table: str | None = None,
+    now=None,
+) -> DataFrame:
+    """Insert new keys or overwrite ``columns`` of existing ones.
+
+    The last row per key in ``order_by`` wins and overwrites the listed
+    columns even with NULL (a match marker tells a deliberate NULL from no
+    match), which can reactivate a soft-deleted row.  New keys get the
+    table's defaults and fresh ids when ``table`` is given.
+    """
+    last = rows.groupBy(*key).agg(F.max_by(F.struct(*columns), order_by).alias("_last"))
+    existing = target.join(last, key, "left").select(
+        *[
+            F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
+            if c in columns
+            else F.col(c)
+            for c in target.columns
+        ]
+    )
+    fresh = last.join(target.select(*key).distinct(), key, "left_anti").select(
+        *key, *[F.col(f"_last.{c}").alias(c) for c in columns]
+    )
+    if table is not None:
+        fresh = apply_defaults(fresh, table, now).select(*target.columns)
+        if "id" in target.columns and "id" not in key:
+            fresh = assign_ids(target, fresh, list(key))
+    return existing.unionByName(fresh.select(*target.columns))
+
+
+def insert_missing(target: DataFrame, rows: DataFrame, key: list[str], order_by: str | None = None) -> DataFrame:
+    """Insert only rows whose key is absent; the first row per key wins."""
+    cols = target.columns
+    if order_by is not None:
+        rows = rows.groupBy(*key).agg(F.min_by(F.struct(*cols), order_by).alias("_r")).select("_r.*")
+    else:
+        rows = rows.dropDuplicates(key)
+    new = rows.select(*cols).join(target.select(*key).distinct(), key, "left_anti")
+    return target.unionByName(new)

@@ -24,7 +24,7 @@ from stockflow.model import (
     TABLES,
     WAREHOUSE_TABLES,
 )
-from stockflow.operators.validity import field_rules
+from stockflow.operators.validity import field_rules, movement_rules_by_lookup
 from stockflow.sources.tables import Warehouse
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule"]
@@ -274,3 +274,62 @@ def row_rules(wh: Warehouse, table: str, rows: DataFrame | None = None) -> DataF
         rules.append(("foreign_key", F.coalesce(F.col("_fk"), F.lit(False))))
     out = df.withColumn("rules", rule_list(*rules)).withColumn("accepted", F.size("rules") == 0)
     return out.select(*spec.column_names, "accepted", "rules")
+
+
+# Order in which rule names are listed for an incoming row.
+RULE_ORDER = (
+    "not_null",
+    "phone_length",
+    "domain",
+    "range",
+    "movement_fields",
+    "unique_name",
+    "primary_key",
+    "foreign_key",
+)
+
+
+def split_valid(wh: Warehouse, table: str, rows: DataFrame, replace: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Split incoming rows of a table into valid rows and rejects with their rules.
+
+    Every rule of the table is checked against the incoming rows *and* the
+    stored table: a name or key already stored is a conflict, and so is one
+    repeated among the incoming rows.  With ``replace`` an incoming row
+    replaces its stored version (same id), so it does not conflict with it.
+    References are checked against the stored parent tables.  Rejects list
+    every rule they break, in :data:`RULE_ORDER`.
+    """
+    spec = TABLES[table]
+    key = list(spec.key)
+    if table == "inventory_transactions":
+        checked = _movement_rows(wh, rows)
+    else:
+        checked = row_rules(wh, table, rows)
+    stored = wh.table(table)
+    if replace and key == ["id"]:
+        stored = stored.join(rows.select("id"), "id", "left_anti")
+    df = checked
+    extra = []
+    if spec.unique_name:
+        taken = stored.select("name").filter(F.col("name").isNotNull()).distinct().withColumn("_taken", F.lit(True))
+        df = df.join(taken, "name", "left")
+        extra.append(F.when(F.col("_taken").isNotNull(), F.lit("unique_name")))
+    counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n_in"))
+    df = df.join(counts, key, "left")
+    conflict = any_null(*key) | (F.col("_n_in") > 1)
+    if not (replace and key == ["id"]):
+        stored_keys = stored.select(*key).distinct().withColumn("_stored", F.lit(True))
+        df = df.join(stored_keys, key, "left")
+        conflict = conflict | F.col("_stored").isNotNull()
+    extra.append(F.when(conflict, F.lit("primary_key")))
+    found = F.array_distinct(F.array_compact(F.concat(F.col("rules"), F.array(*extra))))
+    ordered = F.filter(F.array(*[F.lit(r) for r in RULE_ORDER]), lambda r: F.array_contains(found, r))
+    out = df.withColumn("rules", ordered).select(*spec.column_names, "rules")
+    valid = out.filter(F.size("rules") == 0).select(*spec.column_names)
+    rejects = out.filter(F.size("rules") > 0)
+    return valid, rejects
+
+
+def _movement_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Movement rules for incoming rows, one output row per incoming row."""
+    return movement_rules_by_lookup(wh, rows)

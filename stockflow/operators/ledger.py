@@ -10,10 +10,11 @@ rules; see :mod:`stockflow.operators.posting` for that.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import to_qty
+from stockflow.functions.prefix import id_chunks, running_sum
 from stockflow.model import QTY
 
 
@@ -83,46 +84,46 @@ def totals_from_ledger(goods: DataFrame, opening: DataFrame, valid: DataFrame) -
     )
 
 
-def running_balance(opening: DataFrame, legs: DataFrame) -> DataFrame:
+def running_balance(opening: DataFrame, legs: DataFrame, chunk: Column | None = None) -> DataFrame:
     """The balance of a bin after each leg, in ledger order.
 
     Legs of a bin are ordered by movement id, and a self-move's debit (leg 0)
-    precedes its credit (leg 1).  The window is partitioned by the bin key,
-    so the sort is distributed across bins; the opening balance is added
-    with a join on the same key, which shares the window's shuffle.
+    precedes its credit (leg 1).  The running sum is split into id-range
+    chunks (see :mod:`stockflow.functions.prefix`), so a very busy bin is
+    summed by many tasks; the opening balance is added per bin.  Pass
+    ``chunk`` (from :func:`id_chunks` over the raw feed) to avoid computing
+    the legs once just to find their id range.
     """
-    w = Window.partitionBy("location_id", "goods_id").orderBy("id", "leg").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
     open_bal = opening.groupBy("location_id", "goods_id").agg(F.sum("quantity").alias("_open"))
+    chunk = id_chunks(legs) if chunk is None else chunk
+    summed = running_sum(legs, ["location_id", "goods_id"], ["id", "leg"], "delta", "_run", chunk)
     return (
-        legs.join(open_bal, ["location_id", "goods_id"], "left")
-        .withColumn(
-            "balance_after",
-            to_qty(F.coalesce(F.col("_open"), F.lit(0)) + F.sum("delta").over(w)),
-        )
+        summed.join(open_bal, ["location_id", "goods_id"], "left")
+        .withColumn("balance_after", to_qty(F.coalesce(F.col("_open"), F.lit(0)) + F.col("_run")))
         .select("id", "leg", "location_id", "goods_id", "delta", "balance_after")
     )
 
 
-def running_total(goods: DataFrame, valid: DataFrame) -> DataFrame:
+def running_total(goods: DataFrame, valid: DataFrame, chunk: Column | None = None) -> DataFrame:
     """The item total after each movement, in id order, with no overdraft check.
 
-    Starts at the stored total and changes by +IN and -OUT.
+    Starts at the stored total and changes by +IN and -OUT; split into
+    id-range chunks like :func:`running_balance`.
     """
-    w = Window.partitionBy("goods_id").orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     q = F.col("quantity")
     change = F.when(F.col("type") == "IN", q).when(F.col("type") == "OUT", -q).otherwise(F.lit(0))
     totals = goods.select(F.col("id").alias("goods_id"), F.col("total_quantity").alias("_stored"))
+    moves = valid.select("id", "goods_id", "type", change.alias("change"))
+    chunk = id_chunks(moves) if chunk is None else chunk
+    summed = running_sum(moves, ["goods_id"], ["id"], "change", "_run", chunk)
     return (
-        valid.select("id", "goods_id", "type", change.alias("change"))
-        .join(totals, "goods_id", "left")
-        .withColumn("total_after", to_qty(F.coalesce(F.col("_stored"), F.lit(0)) + F.sum("change").over(w)))
+        summed.join(totals, "goods_id", "left")
+        .withColumn("total_after", to_qty(F.coalesce(F.col("_stored"), F.lit(0)) + F.col("_run")))
         .select("id", "goods_id", "type", "total_after")
     )
 
 
-def first_overdraft(goods: DataFrame, opening: DataFrame, valid: DataFrame) -> DataFrame:
+def first_overdraft(goods: DataFrame, opening: DataFrame, valid: DataFrame, chunk: Column | None = None) -> DataFrame:
     """Per item, the first movement that would overdraw if every valid one applied.
 
     A movement overdraws when one of its legs leaves its bin below zero or it
@@ -131,12 +132,12 @@ def first_overdraft(goods: DataFrame, opening: DataFrame, valid: DataFrame) -> D
     """
     legs = movement_legs(valid)
     bins = (
-        running_balance(opening, legs)
+        running_balance(opening, legs, chunk)
         .filter(F.col("balance_after") < 0)
         .select("goods_id", "id", F.lit(0).alias("_rank"))
     )
     totals = (
-        running_total(goods, valid)
+        running_total(goods, valid, chunk)
         .filter(F.col("total_after") < 0)
         .select("goods_id", "id", F.lit(1).alias("_rank"))
     )

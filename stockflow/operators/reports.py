@@ -9,10 +9,11 @@ keys at run time.  None of these reports apply a row cap.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import to_qty
+from stockflow.functions.prefix import id_chunks, prior_max
 from stockflow.operators.validity import dedupe_movements
 from stockflow.sources.tables import Warehouse
 
@@ -420,17 +421,15 @@ def late_movements(wh: Warehouse) -> DataFrame:
 
     The lag is the latest business time among the item's earlier-recorded
     (smaller id) movements minus the movement's own time, in whole seconds.
+    The running maximum is split into id-range chunks, so a very busy item
+    is scanned by many tasks.
     """
-    m = dedupe_movements(wh.inventory_transactions.select("id", "goods_id", "transaction_datetime"))
-    w = Window.partitionBy("goods_id").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    prior = F.max("transaction_datetime").over(w)
-    return (
-        m.withColumn("_prior", prior)
-        .filter(F.col("_prior") > F.col("transaction_datetime"))
-        .select(
-            "id",
-            "goods_id",
-            "transaction_datetime",
-            F.timestamp_diff("SECOND", F.col("transaction_datetime"), F.col("_prior")).cast("long").alias("lag_seconds"),
-        )
+    feed = wh.inventory_transactions
+    m = dedupe_movements(feed.select("id", "goods_id", "transaction_datetime"))
+    with_prior = prior_max(m, ["goods_id"], ["id"], "transaction_datetime", "_prior", id_chunks(feed))
+    return with_prior.filter(F.col("_prior") > F.col("transaction_datetime")).select(
+        "id",
+        "goods_id",
+        "transaction_datetime",
+        F.timestamp_diff("SECOND", F.col("transaction_datetime"), F.col("_prior")).cast("long").alias("lag_seconds"),
     )

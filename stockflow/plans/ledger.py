@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockflow.functions.prefix import id_chunks
 from stockflow.operators import ledger as L
 from stockflow.operators.validity import opening_balances, valid_movements
 from stockflow.sources.tables import load_warehouse
@@ -152,11 +153,13 @@ def totals_from_ledger(spark: SparkSession, root: str) -> DataFrame:
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Balance of each bin after every leg, in ledger order."""
     wh = _wh(spark, root)
-    return L.running_balance(opening_balances(wh), L.movement_legs(valid_movements(wh)))
+    chunk = id_chunks(wh.inventory_transactions)
+    return L.running_balance(opening_balances(wh), L.movement_legs(valid_movements(wh)), chunk)
 
 
 def first_overdraft(spark: SparkSession, root: str) -> DataFrame:
     """Per item, the first movement that would overdraw a bin or the total."""
     wh = _wh(spark, root)
-    return L.first_overdraft(wh.goods, opening_balances(wh), valid_movements(wh))
+    chunk = id_chunks(wh.inventory_transactions)
+    return L.first_overdraft(wh.goods, opening_balances(wh), valid_movements(wh), chunk)
 

@@ -194,8 +194,12 @@ def posting_pass(opening: DataFrame, totals: DataFrame, valid: DataFrame) -> Dat
             )
         )
     )
+    # A fixed partition count keeps adaptive execution from merging the
+    # shuffle into a few large partitions: the Python pass is the costly part
+    # and should run on every core.
+    parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.repartition("goods_id")
+        rows.repartition(parts, "goods_id")
         .sortWithinPartitions("goods_id", "kind", "id")
         .mapInArrow(_posting_pass, PASS_SCHEMA)
     )

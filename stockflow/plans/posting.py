@@ -9,6 +9,7 @@ materialized table with built-in operators.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -109,20 +110,28 @@ def write_posting(
     movement_rules(wh, moves).write.parquet(f"{out}/movements")
     rules = spark.read.parquet(f"{out}/movements")
     valid = rules.filter(F.col("valid")).select(*MOVEMENT_COLUMNS)
-    rules.filter(~F.col("valid")).select(*MOVEMENT_COLUMNS, "rules").write.parquet(f"{out}/quarantine")
     opening = opening_balances(wh) if opening is None else opening
     if totals is None:
         totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
-    P.posting_pass(opening, totals, valid).write.parquet(f"{out}/pass")
+    _write_all(
+        {
+            f"{out}/quarantine": rules.filter(~F.col("valid")).select(*MOVEMENT_COLUMNS, "rules"),
+            f"{out}/pass": P.posting_pass(opening, totals, valid),
+        }
+    )
     passed = spark.read.parquet(f"{out}/pass")
     P.pass_decisions(passed).unionByName(P.invalid_decisions(rules)).write.parquet(f"{out}/decisions")
     decisions = spark.read.parquet(f"{out}/decisions")
     accepted_ids = decisions.filter(F.col("status") == "accepted").select("id")
-    valid.join(accepted_ids, "id", "left_semi").write.parquet(f"{out}/ledger")
-    P.pass_balances(passed).write.parquet(f"{out}/balances")
     item_totals = P.pass_totals(passed).join(wh.goods.select("id", "name"), "id").select("id", "name", "total_quantity")
-    item_totals.write.parquet(f"{out}/totals")
-    decisions.filter(F.col("status") == "rejected").write.parquet(f"{out}/rejects")
+    _write_all(
+        {
+            f"{out}/ledger": valid.join(accepted_ids, "id", "left_semi"),
+            f"{out}/balances": P.pass_balances(passed),
+            f"{out}/totals": item_totals,
+            f"{out}/rejects": decisions.filter(F.col("status") == "rejected"),
+        }
+    )
     return PostingOutputs(
         out,
         decisions.select("id", "goods_id", "type", "status", "reason"),
@@ -133,6 +142,14 @@ def write_posting(
     )
 
 
+def _write_all(outputs: dict[str, DataFrame]) -> None:
+    """Write independent outputs as concurrent Spark jobs; fail if any fails."""
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(df.write.parquet, path) for path, df in outputs.items()]
+        for f in futures:
+            f.result()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path)

@@ -250,7 +250,7 @@ def data_quality_report(spark: SparkSession, root: str, out: str | None = None)
 
 
 def _load(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
-    """Validate a table, write accepted rows and rejects, return the verdicts."""
+    """Validate a table, write accepted rows and rejects, return one result per row."""
     out = out or fresh_dir(spark, f"load-{table}")
     wh = _wh(spark, root)
     C.row_rules(wh, table).write.parquet(f"{out}/_checked")

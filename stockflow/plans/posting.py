@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -179,18 +180,21 @@ def post_in_batches(
     """Post the feed as consecutive id-range batches, carrying state between runs.
 
     Each batch posts onto the closing balances and totals written by the
-    previous one and marks itself done only after all of its outputs are
-    written.  A rerun with the same ``out`` skips completed batches and
-    resumes with the first unfinished one.  ``stop_after`` ends the run after
-    that many batches (to pause a long backlog).  Returns every batch's
-    decisions once all are done.
+    previous one, into a new run folder, and marks itself done (naming that
+    folder) only after all of its outputs are written.  A rerun with the same
+    ``out`` skips completed batches and resumes with the first unfinished one
+    in a fresh folder; nothing written before is overwritten or deleted.
+    ``stop_after`` ends the run after that many batches (to pause a long
+    backlog).  Returns every batch's decisions once all are done.
     """
     bounds = batch_bounds(spark, wh, out, batches)
     edges = [None, *bounds, None]
     ran = 0
+    runs = []
     for k in range(len(edges) - 1):
-        folder = f"{out}/batch={k:05d}"
-        if _exists(spark, f"{folder}/_done"):
+        marker = f"{out}/batch={k:05d}/_done"
+        if _exists(spark, marker):
+            runs.append(spark.read.parquet(marker).first()["run"])
             continue
         if stop_after is not None and ran >= stop_after:
             return None
@@ -200,19 +204,18 @@ def post_in_batches(
             cond = cond & (F.col("id") > F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("id") <= F.lit(hi))
-        if k == 0:
-            opening, totals = None, None
+        if runs:
+            opening = spark.read.parquet(f"{runs[-1]}/balances")
+            totals = spark.read.parquet(f"{runs[-1]}/totals").select(F.col("id").alias("goods_id"), "total_quantity")
         else:
-            prev = f"{out}/batch={k - 1:05d}"
-            opening = spark.read.parquet(f"{prev}/balances")
-            totals = spark.read.parquet(f"{prev}/totals").select(F.col("id").alias("goods_id"), "total_quantity")
-        scratch = f"{folder}/run-{uuid.uuid4().hex}"
-        res = write_posting(spark, wh, scratch, moves=wh.inventory_transactions.filter(cond), opening=opening, totals=totals)
-        for name in ("decisions", "balances", "totals"):
-            spark.read.parquet(f"{res.folder}/{name}").write.parquet(f"{folder}/{name}")
-        spark.createDataFrame([(k,)], "k int").write.parquet(f"{folder}/_done")
+            opening, totals = None, None
+        run = f"{out}/batch={k:05d}/run-{uuid.uuid4().hex}"
+        write_posting(spark, wh, run, moves=wh.inventory_transactions.filter(cond), opening=opening, totals=totals)
+        spark.createDataFrame([(k, run)], "k int, run string").coalesce(1).write.parquet(marker)
+        runs.append(run)
         ran += 1
-    return spark.read.parquet(f"{out}/batch=*/decisions").select("id", "goods_id", "status", "reason")
+    decided = [spark.read.parquet(f"{run}/decisions") for run in runs]
+    return reduce(DataFrame.unionByName, decided).select("id", "goods_id", "status", "reason")
 
 
 def post_movements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -149,6 +149,28 @@ def first_overdraft(goods: DataFrame, opening: DataFrame, valid: DataFrame, chun
     )
 
 
+def daily_bin_balances(opening: DataFrame, legs: DataFrame, days_per_chunk: int = 31) -> DataFrame:
+    """Closing balance of each bin at the end of every business day it moved.
+
+    Legs are summed per bin and business day, then accumulated over days in
+    day order; a late-recorded movement counts on its own business day.  The
+    running sum over days is split into runs of ``days_per_chunk`` days, so a
+    bin that moves every day is spread over several tasks.
+    """
+    per_day = legs.groupBy("location_id", "goods_id", F.to_date("transaction_datetime").alias("day")).agg(
+        F.sum("delta").alias("_d")
+    )
+    chunk = F.floor(F.datediff(F.col("day"), F.lit("1970-01-01").cast("date")) / F.lit(days_per_chunk)).cast("int")
+    summed = running_sum(per_day, ["location_id", "goods_id"], ["day"], "_d", "_run", chunk)
+    open_bal = opening.groupBy("location_id", "goods_id").agg(F.sum("quantity").alias("_open"))
+    return summed.join(open_bal, ["location_id", "goods_id"], "left").select(
+        "location_id",
+        "goods_id",
+        "day",
+        to_qty(F.coalesce(F.col("_open"), F.lit(0)) + F.col("_run")).alias("quantity"),
+    )
+
+
 def ledger_reconciliation(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """Bins whose stored balance differs from the rebuilt one.
 

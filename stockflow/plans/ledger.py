@@ -121,6 +121,18 @@ FROM firsts f JOIN flags fl ON fl.goods_id = f.goods_id AND fl.id = f.id
 GROUP BY f.goods_id, f.id
 """
 
+DAILY_BIN_BALANCES_SQL = f"""
+WITH o AS (SELECT location_id, goods_id, sum(quantity) AS q FROM ({OPENING_SQL}) GROUP BY 1, 2),
+d AS (
+  SELECT location_id, goods_id, CAST(transaction_datetime AS DATE) AS day, sum(delta) AS s
+  FROM ({LEGS_SQL}) GROUP BY 1, 2, 3
+)
+SELECT d.location_id, d.goods_id, d.day,
+       CAST(coalesce(o.q, 0) + sum(d.s) OVER (PARTITION BY d.location_id, d.goods_id ORDER BY d.day
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,3)) AS quantity
+FROM d LEFT JOIN o ON o.location_id = d.location_id AND o.goods_id = d.goods_id
+"""
+
 
 def _wh(spark: SparkSession, root: str):
     return load_warehouse(spark, root)
@@ -163,3 +175,9 @@ def first_overdraft(spark: SparkSession, root: str) -> DataFrame:
     chunk = id_chunks(wh.inventory_transactions)
     return L.first_overdraft(wh.goods, opening_balances(wh), valid_movements(wh), chunk)
 
+
+
+def daily_bin_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Each bin's closing balance at the end of every business day it moved."""
+    wh = _wh(spark, root)
+    return L.daily_bin_balances(opening_balances(wh), L.movement_legs(valid_movements(wh)))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_root
 from stockflow.plans import changes, checks, ledger, posting, reports
@@ -62,3 +63,17 @@ def test_posting_pass_shuffles_by_item(spark, root, capsys):
     text = plan_text(posting.post_closing_balances(spark, root), capsys)
     assert "MapInArrow" in text
     assert re.search(r"hashpartitioning\(goods_id", text)
+
+
+def test_tables_and_views_answer_sql(spark, root):
+    from stockflow.operators.reports import register_current_views
+    from stockflow.sources.tables import load_warehouse
+
+    wh = load_warehouse(spark, root)
+    wh.register_views()
+    register_current_views(wh)
+    via_sql = spark.sql(
+        "SELECT count(*) FROM current_goods g JOIN goods_locations b ON b.goods_id = g.id"
+    ).first()[0]
+    via_api = reports.current_goods(spark, root).join(wh.goods_locations, F.col("id") == F.col("goods_id")).count()
+    assert via_sql == via_api > 0

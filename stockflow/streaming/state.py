@@ -35,36 +35,41 @@ def _decide(key, pdfs, state, reject_out_of_order: bool):
     else:
         bins, stored, net, last_id = {}, 0, 0, None
         if rows is not None:
-            first = rows.iloc[0]
-            start_locs = first["start_locs"]
-            start_qtys = first["start_qtys"]
-            if start_locs is not None:
-                for loc, q in zip(list(start_locs), list(start_qtys)):
+            start_bins = rows["start_bins"].iloc[0]
+            if isinstance(start_bins, str) and start_bins:
+                for pair in start_bins.split(","):
+                    loc, q = pair.split(":")
                     bins[int(loc)] = bins.get(int(loc), 0) + int(q)
-            stored = 0 if pd.isna(first["start_total"]) else int(first["start_total"])
+            start_total = rows["start_total"].iloc[0]
+            stored = 0 if pd.isna(start_total) else int(start_total)
     out = []
     if rows is not None:
-        for r in rows.itertuples(index=False):
-            mid = int(r.id)
+        ids = rows["id"].tolist()
+        types = rows["type"].tolist()
+        valids = rows["valid"].tolist()
+        qs = rows["q"].tolist()
+        srcs = rows["src"].tolist()
+        dsts = rows["dst"].tolist()
+        for i in range(len(ids)):
+            mid, t, q = int(ids[i]), types[i], int(qs[i])
             if reject_out_of_order and last_id is not None and mid < last_id:
-                out.append(("decision", mid, goods_id, None, r.type, "rejected", "out_of_order", int(r.q)))
+                out.append(("decision", mid, goods_id, None, t, "rejected", "out_of_order", q))
                 continue
             last_id = mid if last_id is None else max(last_id, mid)
-            if not r.valid:
-                out.append(("decision", mid, goods_id, None, r.type, "rejected", "invalid", int(r.q)))
+            if not valids[i]:
+                out.append(("decision", mid, goods_id, None, t, "rejected", "invalid", q))
                 continue
-            q = int(r.q)
-            src, dst = int(r.src), int(r.dst)
-            if r.type == "IN":
+            src, dst = int(srcs[i]), int(dsts[i])
+            if t == "IN":
                 bins[dst] = bins.get(dst, 0) + q
                 net += q
                 out.append(("decision", mid, goods_id, None, "IN", "accepted", None, q))
                 continue
             have = bins.get(src, 0)
             if have < q:
-                out.append(("decision", mid, goods_id, None, r.type, "rejected", "insufficient_stock", q))
+                out.append(("decision", mid, goods_id, None, t, "rejected", "insufficient_stock", q))
                 continue
-            if r.type == "MOVE":
+            if t == "MOVE":
                 bins[src] = have - q
                 bins[dst] = bins.get(dst, 0) + q
                 out.append(("decision", mid, goods_id, None, "MOVE", "accepted", None, q))

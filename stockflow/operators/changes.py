@@ -172,6 +172,31 @@ def soft_delete(target: DataFrame, requests: DataFrame, table: str) -> DataFrame
     ).select(*target.columns)
 
 
+def soft_delete_where(wh: Warehouse, table: str, where: Column) -> DataFrame:
+    """Clear the active flag of the active rows a predicate selects.
+
+    The predicate is evaluated over the table's view of active rows, so for
+    goods it may use the owner's ``customer_name`` (and ``goods_name``).
+    Inactive rows are never matched; no row is removed and the owner's own
+    flag is not touched.  Returns the new table.
+    """
+    from stockflow.operators import reports
+
+    views = {
+        "customers": reports.current_customers,
+        "employees": reports.current_employees,
+        "locations": reports.current_locations,
+        "goods": reports.current_goods,
+    }
+    hit = views[table](wh).filter(where).select("id").distinct().withColumn("_hit", F.lit(True))
+    target = wh.table(table)
+    return (
+        target.join(hit, "id", "left")
+        .withColumn("active_flag", F.when(F.col("_hit").isNotNull(), F.lit(0)).otherwise(F.col("active_flag")))
+        .select(*target.columns)
+    )
+
+
 def referenced_ids(wh: Warehouse, table: str) -> DataFrame:
     """Distinct ids of ``table`` that some row of another table points at."""
     parts = [

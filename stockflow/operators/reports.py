@@ -70,13 +70,21 @@ def customers_by_names(wh: Warehouse, names: DataFrame) -> DataFrame:
     return wh.customers.join(wanted, "name", "left_semi")
 
 
-def customer_contact(wh: Warehouse) -> DataFrame:
-    return wh.customers.select("id", "name", "contact_first_name", "contact_last_name", "contact_phone_number")
+def customer_by_name(wh: Warehouse, name: str) -> DataFrame:
+    """All columns of the customers holding exactly this name, active or not."""
+    return wh.customers.filter(F.col("name") == name)
 
 
-def customer_goods(wh: Warehouse) -> DataFrame:
-    """Every customer's items with the stored total."""
-    c = wh.customers.alias("c")
+def customer_contact(wh: Warehouse, name: str | None = None) -> DataFrame:
+    """Contact details of every customer, or of those with exactly this name."""
+    c = wh.customers if name is None else wh.customers.filter(F.col("name") == name)
+    return c.select("id", "name", "contact_first_name", "contact_last_name", "contact_phone_number")
+
+
+def customer_goods(wh: Warehouse, customer_name: str | None = None) -> DataFrame:
+    """Every customer's items with the stored total (or one customer's, by exact name)."""
+    c = wh.customers if customer_name is None else wh.customers.filter(F.col("name") == customer_name)
+    c = c.alias("c")
     g = wh.goods.alias("g")
     return c.join(g, F.col("c.id") == F.col("g.customer_id"), "inner").select(
         F.col("c.id").alias("customer_id"),

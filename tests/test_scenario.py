@@ -211,3 +211,21 @@ def test_upsert_reactivates_and_inserts(spark, root):
     assert rows[1]["contact_first_name"] == "Joan" and rows[1]["create_date"] == T0
     assert rows[4]["name"] == "Fresh Start Co." and rows[4]["create_date"] == t(31)
     assert rows[4]["contact_last_name"] is None
+
+
+def test_lookups_and_soft_delete_by_predicate(spark, root):
+    from pyspark.sql import functions as F
+
+    from stockflow.operators import changes as M
+    from stockflow.operators import reports as R
+    from stockflow.sources.tables import load_warehouse
+
+    wh = load_warehouse(spark, root)
+    assert [r["id"] for r in R.customer_by_name(wh, "Copperline Motors").collect()] == [2]
+    assert R.customer_contact(wh, "Harbor Sheet Metals Ltd.").collect()[0]["contact_first_name"] == "Ada"
+    assert {r["goods_name"] for r in R.customer_goods(wh, "Copperline Motors").collect()} == {"RTX-481", "LOW-001"}
+    goods = M.soft_delete_where(wh, "goods", F.col("customer_name") == "Copperline Motors")
+    flags = {r["id"]: r["active_flag"] for r in goods.collect()}
+    assert flags == {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
+    customers = M.soft_delete_where(wh, "customers", F.col("name") == "Greenfield Grocers")
+    assert {r["id"]: r["active_flag"] for r in customers.collect()} == {1: 1, 2: 1, 3: 0}

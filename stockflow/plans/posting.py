@@ -252,14 +252,26 @@ def post_receipts(spark: SparkSession, root: str) -> DataFrame:
     return L.stock_from_ledger(opening_balances(wh), L.movement_legs(valid))
 
 
-def post_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """Move stock between bins: decisions for the MOVE movements only."""
-    return _decisions_out(post(load_warehouse(spark, root), ("MOVE",))).drop("type")
+def post_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Move stock between bins: post only the MOVE movements, in id order per item.
+
+    Writes the accepted transfers and the updated balances (totals do not
+    change) below ``out`` and returns one decision per MOVE id.
+    """
+    wh = load_warehouse(spark, root)
+    res = write_posting(spark, wh, out or fresh_dir(spark, "transfers"), types=("MOVE",))
+    return res.decisions.drop("type")
 
 
-def post_shipments(spark: SparkSession, root: str) -> DataFrame:
-    """Ship goods: decisions for the OUT movements only."""
-    return _decisions_out(post(load_warehouse(spark, root), ("OUT",))).drop("type")
+def post_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ship goods: post only the OUT movements, in id order per item.
+
+    Writes the accepted shipments, updated balances and item totals below
+    ``out`` and returns one decision per OUT id.
+    """
+    wh = load_warehouse(spark, root)
+    res = write_posting(spark, wh, out or fresh_dir(spark, "shipments"), types=("OUT",))
+    return res.decisions.drop("type")
 
 
 def rejected_movement_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -22,17 +22,40 @@ def chunk_count(df: DataFrame) -> int:
     return max(1, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def id_chunks(df: DataFrame, order: str = "id", chunks: int | None = None) -> Column:
+def id_chunks(df: DataFrame, order: str = "id", chunks: int | None = None, hot_key: str | None = None) -> Column:
     """A chunk number that never decreases with ``order``, over its whole range.
 
-    Only the smallest and largest id are collected (two numbers).
+    Only the smallest and largest id are collected (two numbers).  With
+    ``hot_key``, only rows whose key is hot (see :func:`hot_keys`) are cut
+    into chunks; every other key keeps a single chunk and is windowed as
+    usual.
     """
     chunks = chunks or chunk_count(df)
     lo, hi = df.agg(F.min(order), F.max(order)).first()
     if lo is None:
         return F.lit(0)
     width = (float(hi) - float(lo) + 1.0) / chunks
-    return F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(width)).cast("int")
+    chunk = F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(width)).cast("int")
+    if hot_key is None:
+        return chunk
+    hot = hot_keys(df, hot_key, chunks)
+    if not hot:
+        return F.lit(0)
+    return F.when(F.col(hot_key).isin(*hot), chunk).otherwise(F.lit(0))
+
+
+def hot_keys(df: DataFrame, key: str, parts: int) -> list:
+    """Keys holding more than 1/``parts`` of the rows.
+
+    Fewer than ``parts`` keys can pass that bar, so the list has a proven
+    size bound however large the table grows.  The counts are aggregated on
+    the map side before the shuffle.
+    """
+    total = df.count()
+    if total == 0:
+        return []
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return [r[key] for r in counts.filter(F.col("_n") * F.lit(parts) > F.lit(total)).select(key).collect()]
 
 
 def running_sum(

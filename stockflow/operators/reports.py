@@ -434,7 +434,8 @@ def late_movements(wh: Warehouse) -> DataFrame:
     """
     feed = wh.inventory_transactions
     m = dedupe_movements(feed.select("id", "goods_id", "transaction_datetime"))
-    with_prior = prior_max(m, ["goods_id"], ["id"], "transaction_datetime", "_prior", id_chunks(feed))
+    chunk = id_chunks(feed, hot_key="goods_id")
+    with_prior = prior_max(m, ["goods_id"], ["id"], "transaction_datetime", "_prior", chunk)
     return with_prior.filter(F.col("_prior") > F.col("transaction_datetime")).select(
         "id",
         "goods_id",

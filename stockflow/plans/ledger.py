@@ -164,14 +164,14 @@ def totals_from_ledger(spark: SparkSession, root: str) -> DataFrame:
 def running_balance(spark: SparkSession, root: str) -> DataFrame:
     """Balance of each bin after every leg, in ledger order."""
     wh = _wh(spark, root)
-    chunk = id_chunks(wh.inventory_transactions)
+    chunk = id_chunks(wh.inventory_transactions, hot_key="goods_id")
     return L.running_balance(opening_balances(wh), L.movement_legs(valid_movements(wh)), chunk)
 
 
 def first_overdraft(spark: SparkSession, root: str) -> DataFrame:
     """Per item, the first movement that would overdraw a bin or the total."""
     wh = _wh(spark, root)
-    chunk = id_chunks(wh.inventory_transactions)
+    chunk = id_chunks(wh.inventory_transactions, hot_key="goods_id")
     return L.first_overdraft(wh.goods, opening_balances(wh), valid_movements(wh), chunk)
 
 

@@ -246,8 +246,11 @@ def delete_request_outcomes(wh: Warehouse, requests: DataFrame) -> DataFrame:
         hard = _requests(req.filter("_valid"), table, "hard").select("request_id", "row_id")
         cand = hard.join(rows, "row_id", "left_semi").join(static_refs(table), "row_id", "left_anti")
         if free_after is not None:
+            # Owners with items are free only after their last item is gone;
+            # owners without items (no row in ``free_after``) are free at once.
             cand = cand.join(free_after, "row_id", "left").filter(
-                F.col("_free_after").isNotNull() & (F.col("request_id") > F.col("_free_after"))
+                F.col("_owns_items").isNull()
+                | (~F.col("_keeps_items") & (F.col("request_id") > F.col("_free_after")))
             )
         return cand.groupBy("row_id").agg(F.min("request_id").alias("deleted_at"))
 
@@ -260,17 +263,10 @@ def delete_request_outcomes(wh: Warehouse, requests: DataFrame) -> DataFrame:
         F.col("row_id").isNotNull()
     )
     item_gone = owned.join(deleted["goods"].withColumnRenamed("row_id", "goods_id"), "goods_id", "left")
-    holders = item_gone.groupBy("row_id").agg(
-        F.max(F.coalesce(F.col("deleted_at"), F.lit(None).cast("long"))).alias("_last_gone"),
-        F.count(F.when(F.col("deleted_at").isNull(), 1)).alias("_kept"),
-    )
-    customers = wh.customers.select(F.col("id").alias("row_id"))
-    free_after = customers.join(holders, "row_id", "left").select(
-        "row_id",
-        F.when(F.col("_kept") > 0, F.lit(None).cast("long"))
-        .when(F.col("_last_gone").isNull(), F.lit(-(2**62)))
-        .otherwise(F.col("_last_gone"))
-        .alias("_free_after"),
+    free_after = item_gone.groupBy("row_id").agg(
+        F.lit(True).alias("_owns_items"),
+        (F.count(F.when(F.col("deleted_at").isNull(), 1)) > 0).alias("_keeps_items"),
+        F.max("deleted_at").alias("_free_after"),
     )
     deleted["customers"] = first_hard_delete("customers", free_after)
 

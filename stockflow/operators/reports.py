@@ -67,7 +67,7 @@ def register_current_views(wh: Warehouse) -> None:
 def customers_by_names(wh: Warehouse, names: DataFrame) -> DataFrame:
     """Full customer rows, active or not, whose name is in ``names.name``."""
     wanted = names.select("name").filter(F.col("name").isNotNull()).distinct()
-    return wh.customers.join(wanted, "name", "left_semi")
+    return wh.customers.join(wanted, "name", "left_semi").select(*wh.customers.columns)
 
 
 def customer_by_name(wh: Warehouse, name: str) -> DataFrame:

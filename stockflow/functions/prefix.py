@@ -31,27 +31,27 @@ def id_chunks(df: DataFrame, order: str = "id", chunks: int | None = None, hot_k
     usual.
     """
     chunks = chunks or chunk_count(df)
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    lo, hi, total = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
     if lo is None:
         return F.lit(0)
     width = (float(hi) - float(lo) + 1.0) / chunks
     chunk = F.floor((F.col(order) - F.lit(lo)).cast("double") / F.lit(width)).cast("int")
     if hot_key is None:
         return chunk
-    hot = hot_keys(df, hot_key, chunks)
+    hot = hot_keys(df, hot_key, chunks, total)
     if not hot:
         return F.lit(0)
     return F.when(F.col(hot_key).isin(*hot), chunk).otherwise(F.lit(0))
 
 
-def hot_keys(df: DataFrame, key: str, parts: int) -> list:
+def hot_keys(df: DataFrame, key: str, parts: int, total: int | None = None) -> list:
     """Keys holding more than 1/``parts`` of the rows.
 
     Fewer than ``parts`` keys can pass that bar, so the list has a proven
     size bound however large the table grows.  The counts are aggregated on
     the map side before the shuffle.
     """
-    total = df.count()
+    total = df.count() if total is None else total
     if total == 0:
         return []
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))

@@ -229,3 +229,24 @@ def test_lookups_and_soft_delete_by_predicate(spark, root):
     assert flags == {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
     customers = M.soft_delete_where(wh, "customers", F.col("name") == "Greenfield Grocers")
     assert {r["id"]: r["active_flag"] for r in customers.collect()} == {1: 1, 2: 1, 3: 0}
+
+
+def test_rename_then_reconcile(spark, root):
+    """Renaming an item keeps its totals in agreement with its balances."""
+    import datetime as dt
+
+    from stockflow.operators import changes as M
+    from stockflow.operators import reports as R
+    from stockflow.sources.tables import load_warehouse
+
+    wh = load_warehouse(spark, root)
+    now = dt.datetime(2024, 2, 1)
+    rename = spark.createDataFrame([(1, "APL-128")], "id bigint, name string")
+    renamed, ambiguous = M.update_rows(wh.goods, rename, ["id"], now)
+    assert ambiguous.count() == 0
+    after = R.stock_reconciliation(wh.with_table("goods", renamed))
+    rec = {r["name"]: (r["total_quantity"], r["calculated_total"]) for r in after.collect()}
+    assert rec["APL-128"] == (D("117"), D("117"))
+    assert rec["RTX-481"] == (D("15"), D("15"))
+    assert rec["NEW-001"] == (D("0"), None)
+    assert "APX-128" not in rec

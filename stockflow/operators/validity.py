@@ -144,15 +144,19 @@ def opening_balances(wh: Warehouse) -> DataFrame:
     return opening_rules(wh).filter(F.col("accepted")).select("location_id", "goods_id", "quantity")
 
 
-def movement_rules_by_lookup(wh: Warehouse, moves: DataFrame) -> DataFrame:
+def movement_rules_by_lookup(wh: Warehouse, moves: DataFrame, skip: tuple[str, ...] = ()) -> DataFrame:
     """The same rules as :func:`movement_rules`, from left joins to parent keys.
 
     Works on streaming DataFrames (stream-static left joins need no state)
     and on rows that are already one per id.  Adds ``rules`` and ``valid``.
+    References named in ``skip`` are left to the caller (a stateful stream
+    that already knows which items exist, for example).
     """
     out = moves
     flags = []
     for i, ref in enumerate(INVENTORY_TRANSACTIONS.references):
+        if ref.column in skip:
+            continue
         marker = f"_has_{i}"
         parent = wh.table(ref.parent).select(F.col("id").alias(f"_ref_{i}")).filter(F.col(f"_ref_{i}").isNotNull())
         parent = parent.dropDuplicates([f"_ref_{i}"]).withColumn(marker, F.lit(True))
@@ -169,5 +173,5 @@ def movement_rules_by_lookup(wh: Warehouse, moves: DataFrame) -> DataFrame:
             ("foreign_key", reduce(lambda a, b: a | b, flags)),
         ),
     )
-    drop = [f"_has_{i}" for i in range(len(INVENTORY_TRANSACTIONS.references))]
+    drop = [f"_has_{i}" for i, ref in enumerate(INVENTORY_TRANSACTIONS.references) if ref.column not in skip]
     return out.drop(*drop).withColumn("valid", F.size("rules") == 0)

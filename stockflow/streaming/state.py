@@ -1,9 +1,10 @@
-"""Per-item posting state for the streaming posting job.
+"""Per-item posting state for the streaming posting jobs.
 
-``decide_item`` is the function handed to ``applyInPandasWithState``: for one
-item and one micro-batch it sorts the item's arriving movements by id and
-decides them against the item's bins and total, which live in Spark's state
-store between micro-batches.  The rules are those of batch posting.
+``ItemPosting`` is the stateful processor handed to
+``transformWithStateInPandas``: for one item and one micro-batch it sorts the
+item's arriving movements by id and decides them against the item's bins and
+total, which live in Spark's state store between micro-batches.  The rules
+are those of batch posting.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from __future__ import annotations
 import sys
 
 from pyspark import cloudpickle
+from pyspark.sql.streaming import StatefulProcessor
 
 # Runs in Python workers; ship the code with the task.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATE_SCHEMA = "locs array<bigint>, qtys array<bigint>, stored bigint, net bigint, last_id bigint"
 OUTPUT_SCHEMA = (
     "rec string, id bigint, goods_id bigint, location_id bigint, type string, "
     "status string, reason string, amount bigint"
@@ -23,78 +24,104 @@ OUTPUT_SCHEMA = (
 _COLUMNS = ["rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount"]
 
 
-def _decide(key, pdfs, state, reject_out_of_order: bool):
-    import pandas as pd
+class ItemPosting(StatefulProcessor):
+    """Per-item posting for ``transformWithStateInPandas``.
 
-    (goods_id,) = key
-    frames = [p for p in pdfs if len(p)]
-    rows = pd.concat(frames, ignore_index=True).sort_values("id", kind="stable") if frames else None
-    if state.exists:
-        locs, qtys, stored, net, last_id = state.get
-        bins = dict(zip(list(locs), list(qtys)))
-    else:
-        bins, stored, net, last_id = {}, 0, 0, None
-        if rows is not None:
-            start_bins = rows["start_bins"].iloc[0]
+    The item's stored total and opening bins arrive once as initial state,
+    so the goods table is not joined on every micro-batch; an item without
+    state is unknown, and its movements are rejected as invalid.  Rows of a
+    micro-batch are decided in id order; with ``reject_out_of_order`` an id
+    below the item's last decided id is refused as out_of_order.
+    """
+
+    def __init__(self, reject_out_of_order: bool = True):
+        self.reject_out_of_order = reject_out_of_order
+
+    def init(self, handle) -> None:
+        from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+
+        schema = StructType(
+            [
+                StructField("locs", ArrayType(LongType())),
+                StructField("qtys", ArrayType(LongType())),
+                StructField("stored", LongType()),
+                StructField("net", LongType()),
+                StructField("last_id", LongType()),
+            ]
+        )
+        self.item = handle.getValueState("item", schema)
+
+    def handleInitialState(self, key, initialState, timerValues) -> None:
+        import pandas as pd
+
+        bins: dict = {}
+        stored = 0
+        for start_total, start_bins in zip(initialState["start_total"], initialState["start_bins"]):
             if isinstance(start_bins, str) and start_bins:
                 for pair in start_bins.split(","):
                     loc, q = pair.split(":")
                     bins[int(loc)] = bins.get(int(loc), 0) + int(q)
-            start_total = rows["start_total"].iloc[0]
             stored = 0 if pd.isna(start_total) else int(start_total)
-    out = []
-    if rows is not None:
-        ids = rows["id"].tolist()
-        types = rows["type"].tolist()
-        valids = rows["valid"].tolist()
-        qs = rows["q"].tolist()
-        srcs = rows["src"].tolist()
-        dsts = rows["dst"].tolist()
-        for i in range(len(ids)):
-            mid, t, q = int(ids[i]), types[i], int(qs[i])
-            if reject_out_of_order and last_id is not None and mid < last_id:
-                out.append(("decision", mid, goods_id, None, t, "rejected", "out_of_order", q))
-                continue
-            last_id = mid if last_id is None else max(last_id, mid)
-            if not valids[i]:
-                out.append(("decision", mid, goods_id, None, t, "rejected", "invalid", q))
-                continue
-            src, dst = int(srcs[i]), int(dsts[i])
-            if t == "IN":
-                bins[dst] = bins.get(dst, 0) + q
-                net += q
-                out.append(("decision", mid, goods_id, None, "IN", "accepted", None, q))
-                continue
-            have = bins.get(src, 0)
-            if have < q:
-                out.append(("decision", mid, goods_id, None, t, "rejected", "insufficient_stock", q))
-                continue
-            if t == "MOVE":
+        self.item.update((list(bins.keys()), list(bins.values()), stored, 0, None))
+
+    def handleInputRows(self, key, rows, timerValues):
+        import pandas as pd
+
+        (goods_id,) = key
+        frames = [p for p in rows if len(p)]
+        batch = pd.concat(frames, ignore_index=True).sort_values("id", kind="stable") if frames else None
+        known = self.item.exists()
+        if known:
+            locs, qtys, stored, net, last_id = self.item.get()
+            bins = dict(zip([int(x) for x in locs], [int(x) for x in qtys]))
+            stored, net = int(stored), int(net)
+            last_id = None if last_id is None or pd.isna(last_id) else int(last_id)
+        out = []
+        if batch is not None:
+            ids, types, valids = batch["id"].tolist(), batch["type"].tolist(), batch["valid"].tolist()
+            qs, srcs, dsts = batch["q"].tolist(), batch["src"].tolist(), batch["dst"].tolist()
+            for i in range(len(ids)):
+                mid, t, q = int(ids[i]), types[i], int(qs[i])
+                if not known:
+                    out.append(("decision", mid, goods_id, None, t, "rejected", "invalid", q))
+                    continue
+                if self.reject_out_of_order and last_id is not None and mid < last_id:
+                    out.append(("decision", mid, goods_id, None, t, "rejected", "out_of_order", q))
+                    continue
+                last_id = mid if last_id is None else max(last_id, mid)
+                if not valids[i]:
+                    out.append(("decision", mid, goods_id, None, t, "rejected", "invalid", q))
+                    continue
+                src, dst = int(srcs[i]), int(dsts[i])
+                if t == "IN":
+                    bins[dst] = bins.get(dst, 0) + q
+                    net += q
+                    out.append(("decision", mid, goods_id, None, "IN", "accepted", None, q))
+                    continue
+                have = bins.get(src, 0)
+                if have < q:
+                    out.append(("decision", mid, goods_id, None, t, "rejected", "insufficient_stock", q))
+                    continue
+                if t == "MOVE":
+                    bins[src] = have - q
+                    bins[dst] = bins.get(dst, 0) + q
+                    out.append(("decision", mid, goods_id, None, "MOVE", "accepted", None, q))
+                    continue
+                if stored + net < q:
+                    out.append(("decision", mid, goods_id, None, "OUT", "rejected", "insufficient_total", q))
+                    continue
                 bins[src] = have - q
-                bins[dst] = bins.get(dst, 0) + q
-                out.append(("decision", mid, goods_id, None, "MOVE", "accepted", None, q))
-                continue
-            if stored + net < q:
-                out.append(("decision", mid, goods_id, None, "OUT", "rejected", "insufficient_total", q))
-                continue
-            bins[src] = have - q
-            net -= q
-            out.append(("decision", mid, goods_id, None, "OUT", "accepted", None, q))
-    for loc, q in bins.items():
-        out.append(("bin", None, goods_id, loc, None, None, None, q))
-    out.append(("total", None, goods_id, None, None, None, None, stored + net))
-    state.update((list(bins.keys()), list(bins.values()), stored, net, last_id))
-    frame = pd.DataFrame(out, columns=_COLUMNS)
-    for c in ("id", "goods_id", "location_id", "amount"):
-        frame[c] = frame[c].astype("Int64")
-    yield frame
-
-
-def decide_in_id_order(key, pdfs, state):
-    """Decide in id order; an id below the item's last decided id is out_of_order."""
-    yield from _decide(key, pdfs, state, True)
-
-
-def decide_on_arrival(key, pdfs, state):
-    """Decide each movement against the state it finds on arrival, whatever its id."""
-    yield from _decide(key, pdfs, state, False)
+                net -= q
+                out.append(("decision", mid, goods_id, None, "OUT", "accepted", None, q))
+        if known:
+            for loc, q in bins.items():
+                out.append(("bin", None, goods_id, loc, None, None, None, q))
+            out.append(("total", None, goods_id, None, None, None, None, stored + net))
+            self.item.update((list(bins.keys()), list(bins.values()), stored, net, last_id))
+        frame = pd.DataFrame(out, columns=_COLUMNS)
+        for c in ("id", "goods_id", "location_id", "amount"):
+            frame[c] = frame[c].astype("Int64")
+        yield frame
+
+    def close(self) -> None:
+        pass

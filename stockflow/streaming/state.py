@@ -24,6 +24,25 @@ OUTPUT_SCHEMA = (
 _COLUMNS = ["rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount"]
 
 
+def _records(rows: list[tuple]):
+    """Output records as a pandas frame with exact 64-bit integer columns.
+
+    Integer columns are built directly as nullable ``Int64`` arrays: letting
+    pandas infer a column that mixes ids with missing values would make it
+    float64 first and round ids above 2**53.
+    """
+    import pandas as pd
+
+    columns = list(zip(*rows)) if rows else [[] for _ in _COLUMNS]
+    data = {}
+    for name, values in zip(_COLUMNS, columns):
+        if name in ("id", "goods_id", "location_id", "amount"):
+            data[name] = pd.array(list(values), dtype="Int64")
+        else:
+            data[name] = pd.array(list(values), dtype="object")
+    return pd.DataFrame(data, columns=_COLUMNS)
+
+
 class ItemPosting(StatefulProcessor):
     """Per-item posting for ``transformWithStateInPandas``.
 
@@ -118,10 +137,7 @@ class ItemPosting(StatefulProcessor):
                 out.append(("bin", None, goods_id, loc, None, None, None, q))
             out.append(("total", None, goods_id, None, None, None, None, stored + net))
             self.item.update((list(bins.keys()), list(bins.values()), stored, net, last_id))
-        frame = pd.DataFrame(out, columns=_COLUMNS)
-        for c in ("id", "goods_id", "location_id", "amount"):
-            frame[c] = frame[c].astype("Int64")
-        yield frame
+        yield _records(out)
 
     def close(self) -> None:
         pass

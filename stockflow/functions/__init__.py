@@ -1,0 +1 @@
+"""Column expressions and window helpers shared by the operators."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: validity, ledger, posting, checks, changes, reports."""

@@ -155,3 +155,17 @@ def test_insert_missing_first_row_wins(spark, wh):
     out = M.insert_missing(wh.goods_locations, rows, ["location_id", "goods_id"], "seq")
     got = {(r["location_id"], r["goods_id"]): r["quantity"] for r in out.collect()}
     assert got[(5, 1)] == D("7") and got[(2, 1)] == D("117")
+
+
+def test_number_rows_is_gapless_across_partitions(spark):
+    import random
+
+    keys = list(range(1, 2001))
+    random.Random(7).shuffle(keys)
+    df = spark.createDataFrame([(k, f"n{k}") for k in keys], "k bigint, name string").repartition(5)
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        got = M.number_rows(df, ["k"], 100).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted((r["k"], r["id"]) for r in got) == [(k, 100 + k) for k in range(1, 2001)]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from conftest import data_root, duck
 from stockflow.plans import changes
@@ -88,3 +90,42 @@ def test_owner_becomes_deletable_after_its_items(spark):
     got = {r["request_id"]: r["outcome"] for r in changes.apply_delete_requests(spark, root).collect()}
     assert got == {1: "blocked", 2: "soft_deleted", 3: "deleted", 4: "not_found", 5: "deleted", 6: "invalid"}
     assert got == sequential_outcomes(root)
+
+
+request = st.tuples(
+    st.sampled_from(["customers", "goods", "employees", "locations", "widgets"]),
+    st.integers(1, 6),
+    st.sampled_from(["soft", "hard", "hard", "SOFT"]),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(requests=st.lists(request, min_size=1, max_size=14))
+def test_random_request_sequences_match_model(spark, requests):
+    import datetime as dt
+    from decimal import Decimal as D
+
+    from conftest import write_warehouse
+    from stockflow.operators.changes import delete_request_outcomes
+    from stockflow.sources.tables import load_warehouse
+
+    t0 = dt.datetime(2024, 1, 1)
+    # Made-up rows: owners 1-4; items 1-5 (items 1 and 2 have stock, so stay
+    # referenced); employee 1 moved stock; location 1 holds it.
+    tables = {
+        "customers": [(i, f"Owner {i}", None, None, "070 0000 0000", "1 Road", t0, 1) for i in range(1, 5)],
+        "employees": [(i, "Emp", str(i), "Operator", t0, 1) for i in range(1, 4)],
+        "locations": [(i, f"L{i}", None, t0, 1) for i in range(1, 4)],
+        "goods": [
+            (g, o, f"G{g}", None, D("0"), "PCS", D("1"), t0, t0, 1)
+            for g, o in [(1, 1), (2, 2), (3, 2), (4, 3), (5, 3)]
+        ],
+        "goods_locations": [(1, 1, D("5")), (1, 2, D("1"))],
+        "goods_receipts": [(1, 4, 2, 1, t0, None)],
+        "inventory_transactions": [(1, "IN", 1, None, 1, 1, None, 1, D("5"), None, t0)],
+        "delete_requests": [(i + 1, t, r, m, t0) for i, (t, r, m) in enumerate(requests)],
+    }
+    root = write_warehouse(spark, tables)
+    wh = load_warehouse(spark, root)
+    got = {r["request_id"]: r["outcome"] for r in delete_request_outcomes(wh, wh.delete_requests).collect()}
+    assert got == sequential_outcomes(root)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, fields, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stockflow.model import TABLES
@@ -59,7 +60,17 @@ class Warehouse:
 
 
 def load_warehouse(spark: SparkSession, root: str, feeds: bool = True) -> Warehouse:
-    """Lazily scan all tables under ``root``; nothing is read until an action."""
+    """Lazily scan all tables under ``root``; nothing is read until an action.
+
+    The eight warehouse tables must exist.  The change feeds are optional: a
+    feed that is absent is left as ``None``.
+    """
     names = [f.name for f in fields(Warehouse)]
-    wanted = names if feeds else names[:8]
-    return Warehouse(**{n: scan_table(spark, root, n) for n in wanted})
+    tables = {n: scan_table(spark, root, n) for n in names[:8]}
+    if feeds:
+        for n in names[8:]:
+            try:
+                tables[n] = scan_table(spark, root, n)
+            except AnalysisException:
+                tables[n] = None
+    return Warehouse(**tables)

@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local scratch folder on their own: intermediate
 tables and checkpoints go below the folder the cluster names in
-``spark.checkpoint.dir``, which must be on shared storage.
+``spark.checkpoint.dir``, or else below its warehouse.
 """
 
 from __future__ import annotations
@@ -40,21 +40,17 @@ def build_session(master: str | None = None, app_name: str = "stockflow", conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session.
+    """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or a folder already set on the context).
-    Raises when neither is set, because a job that cuts lineage needs a
-    folder that survives the loss of an executor.
+    That is ``spark.checkpoint.dir`` (or a folder already set on the context);
+    where neither is set, a folder in the session's warehouse, which all
+    executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+    if not sc.getCheckpointDir():
+        named = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+        sc.setCheckpointDir(named or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -97,8 +97,9 @@ def repeated_runs(docs: DataFrame, threshold: int, described: DataFrame) -> Data
     firsts = long.groupBy("sequence").agg(F.min("id").alias("id"), F.first("anchors").alias("anchors"))
     seeds = firsts.select("id", F.explode("anchors").alias("anchor"))
     shared = seeds.groupBy("anchor").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("anchor")
+    # What is joined to texts grows with them, so it is never broadcast.
     seeds = seeds.join(shared, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
-    runs = docs.join(seeds, "id").select("id", "text", "anchors")
+    runs = docs.join(seeds.hint("merge"), "id").select("id", "text", "anchors")
     runs = saved(runs.mapInArrow(_extend(threshold), "run long, id long, start int"), "runs")
     first = runs.groupBy("run").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("run", "a")
     return runs.join(first, "run").where("id > a").groupBy("id").agg(F.collect_set("start").alias("starts"))
@@ -145,7 +146,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = "id long, n_words long, sequence binary, sha256 string, anchors array<long>"
     described = saved(docs.mapInArrow(_describe(threshold), schema), "anchors")
     starts = repeated_runs(docs, threshold, described)
-    cut = docs.join(starts, "id").select("id", "text", "starts")
+    cut = docs.join(starts.hint("merge"), "id").select("id", "text", "starts")
     cut = cut.mapInArrow(_cut(threshold), "id long, n_words long, spans array<array<long>>, kept_text string")
 
     long = described.where(f"id is not null and n_words >= {int(threshold)}")

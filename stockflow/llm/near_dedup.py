@@ -144,7 +144,8 @@ def _link_blocks(size: int, percent: int):
 
 def _similar_in_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) among ``members`` (block, id) of each block."""
-    texts = members.join(docs, "id").select("block", "id", "text")
+    # Members grow with the texts, so they are never broadcast to them.
+    texts = docs.join(members.hint("merge"), "id").select("block", "id", "text")
     return texts.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_link_blocks(size, percent), "a long, b long")
 
 

@@ -70,3 +70,8 @@ def unscaled(c: str | Column) -> Column:
     """Inverse of :func:`scaled`."""
     col = F.col(c) if isinstance(c, str) else c
     return (col.cast("decimal(20,0)") / F.lit(1000)).cast(QTY)
+
+
+def wall_time(value) -> Column:
+    """A literal time without time zone, the same in every session."""
+    return F.lit(str(value)).cast("timestamp_ntz")

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import to_qty
+from stockflow.functions.columns import to_qty, wall_time
 from stockflow.model import DEFAULT_STOCK_UM, MASTER_TABLES, QTY, TABLES, references_to
 from stockflow.sources.tables import Warehouse
 
@@ -37,7 +37,7 @@ def apply_defaults(rows: DataFrame, table: str, now) -> DataFrame:
         if name in present:
             continue
         if name in TIMESTAMP_DEFAULTS:
-            fills[name] = F.lit(now).cast("timestamp_ntz")
+            fills[name] = wall_time(now)
         elif table == "goods" and name == "stock_um":
             fills[name] = F.lit(DEFAULT_STOCK_UM)
         else:
@@ -414,7 +414,7 @@ def update_rows(target: DataFrame, changes: DataFrame, key: list[str], now=None)
         if c in cols:
             out.append(F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         elif c == "modify_date" and now is not None:
-            out.append(F.when(F.col("_hit"), F.lit(now).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c))
+            out.append(F.when(F.col("_hit"), wall_time(now)).otherwise(F.col(c)).alias(c))
         else:
             out.append(F.col(c))
     return j.select(*out), ambiguous

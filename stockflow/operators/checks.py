@@ -295,7 +295,7 @@ def split_valid(wh: Warehouse, table: str, rows: DataFrame, replace: bool = Fals
     Every rule of the table is checked against the incoming rows *and* the
     stored table: a name or key already stored is a conflict, and so is one
     repeated among the incoming rows.  With ``replace`` an incoming row
-    replaces its stored version (same id), so it does not conflict with it.
+    replaces its stored version (same key), so it does not conflict with it.
     References are checked against the stored parent tables.  Rejects list
     every rule they break, in :data:`RULE_ORDER`.
     """
@@ -306,8 +306,8 @@ def split_valid(wh: Warehouse, table: str, rows: DataFrame, replace: bool = Fals
     else:
         checked = row_rules(wh, table, rows)
     stored = wh.table(table)
-    if replace and key == ["id"]:
-        stored = stored.join(rows.select("id"), "id", "left_anti")
+    if replace:
+        stored = stored.join(rows.select(*key), key, "left_anti")
     df = checked
     extra = []
     if spec.unique_name:
@@ -317,7 +317,7 @@ def split_valid(wh: Warehouse, table: str, rows: DataFrame, replace: bool = Fals
     counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n_in"))
     df = df.join(counts, key, "left")
     conflict = any_null(*key) | (F.col("_n_in") > 1)
-    if not (replace and key == ["id"]):
+    if not replace:
         stored_keys = stored.select(*key).distinct().withColumn("_stored", F.lit(True))
         df = df.join(stored_keys, key, "left")
         conflict = conflict | F.col("_stored").isNotNull()

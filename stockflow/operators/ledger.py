@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import to_qty
+from stockflow.functions.columns import to_qty, wall_time
 from stockflow.functions.prefix import id_chunks, running_sum
 from stockflow.model import QTY
 
@@ -48,7 +48,7 @@ def stock_from_ledger(opening: DataFrame, legs: DataFrame, as_of=None) -> DataFr
     business time is at or before it count, whatever their recording order.
     """
     if as_of is not None:
-        legs = legs.filter(F.col("transaction_datetime") <= F.lit(as_of).cast("timestamp_ntz"))
+        legs = legs.filter(F.col("transaction_datetime") <= wall_time(as_of))
     rows = opening.select("location_id", "goods_id", F.col("quantity").alias("delta")).unionByName(
         legs.select("location_id", "goods_id", "delta")
     )

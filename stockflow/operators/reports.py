@@ -395,7 +395,7 @@ def monthly_movement_volume(wh: Warehouse, valid: DataFrame) -> DataFrame:
 
 def name_fold(c):
     """A name without surrounding white space, lower-cased."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"^[\s\p{Z}\x85]+|[\s\p{Z}\x85]+$", ""))
 
 
 def near_duplicate_names(wh: Warehouse) -> DataFrame:

@@ -8,21 +8,19 @@ materialized table with built-in operators.
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import to_qty
 from stockflow.operators import ledger as L
 from stockflow.operators import posting as P
-from stockflow.operators.validity import MOVEMENT_COLUMNS, movement_rules, opening_balances, valid_movements
+from stockflow.operators.validity import MOVEMENT_COLUMNS, movement_rules, opening_balances
 from stockflow.plans.ledger import OPENING_SQL, VALID_MOVEMENTS_SQL
 from stockflow.session import fresh_dir
+from stockflow.sources.parts import finish_part, finished_parts, new_attempt
 from stockflow.sources.tables import Warehouse, load_warehouse
 
 # Receipts never debit, so posting them is a grouped sum.
@@ -151,71 +149,44 @@ def _write_all(outputs: dict[str, DataFrame]) -> None:
             f.result()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def batch_bounds(spark: SparkSession, wh: Warehouse, out: str, batches: int) -> list[int]:
-    """Upper id bounds of consecutive batches, fixed at the first run.
-
-    The bounds are approximate id quantiles (a handful of numbers) and are
-    written before any batch runs, so a restarted run splits identically.
-    """
-    path = f"{out}/bounds"
-    if not _exists(spark, path):
-        probs = [i / batches for i in range(1, batches)]
-        qs = wh.inventory_transactions.approxQuantile("id", probs, 0.001) if probs else []
-        rows = [(i, int(q)) for i, q in enumerate(sorted(set(qs)))]
-        spark.createDataFrame(rows, "k int, bound long").coalesce(1).write.parquet(path)
-    return [r["bound"] for r in spark.read.parquet(path).orderBy("k").collect()]
-
-
 def post_in_batches(
     spark: SparkSession, wh: Warehouse, out: str, batches: int = 4, stop_after: int | None = None
 ) -> DataFrame | None:
     """Post the feed as consecutive id-range batches, carrying state between runs.
 
-    Each batch posts onto the closing balances and totals written by the
-    previous one, into a new run folder, and marks itself done (naming that
-    folder) only after all of its outputs are written.  A rerun with the same
-    ``out`` skips completed batches and resumes with the first unfinished one
-    in a fresh folder; nothing written before is overwritten or deleted.
+    What lies beyond the last finished id is cut into ``batches`` ranges.  Each
+    is posted onto the closing balances and totals of the one before, in a new
+    folder, and is entered as finished, with its last id, after all of its
+    outputs are written.  A rerun with the same ``out`` therefore resumes after
+    the last finished batch and posts movements that have arrived since.
     ``stop_after`` ends the run after that many batches (to pause a long
-    backlog).  Returns every batch's decisions once all are done.
+    backlog).  Returns all decisions so far, or None if paused.
     """
-    bounds = batch_bounds(spark, wh, out, batches)
-    edges = [None, *bounds, None]
-    ran = 0
-    runs = []
-    for k in range(len(edges) - 1):
-        marker = f"{out}/batch={k:05d}/_done"
-        if _exists(spark, marker):
-            runs.append(spark.read.parquet(marker).first()["run"])
-            continue
-        if stop_after is not None and ran >= stop_after:
+    done = finished_parts(spark, out)
+    runs = [path for path, _ in done.values()]
+    last = max((note for _, note in done.values()), default=None)
+    feed = wh.inventory_transactions
+    rest = feed if last is None else feed.filter(F.col("id") > last)
+    top = rest.agg(F.max("id")).first()[0]
+    shares = [i / batches for i in range(1, batches)]
+    inner = rest.agg(F.percentile_approx("id", shares)).first()[0] if shares and top is not None else []
+    for k, bound in enumerate(sorted({*inner, top}) if top is not None else []):
+        if stop_after is not None and k >= stop_after:
             return None
-        lo, hi = edges[k], edges[k + 1]
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("id") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("id") <= F.lit(hi))
+        moves = rest.filter(F.col("id") <= bound)
+        if last is not None:
+            moves = moves.filter(F.col("id") > last)
+        opening, totals = None, None
         if runs:
             opening = spark.read.parquet(f"{runs[-1]}/balances")
             totals = spark.read.parquet(f"{runs[-1]}/totals").select(F.col("id").alias("goods_id"), "total_quantity")
-        else:
-            opening, totals = None, None
-        run = f"{out}/batch={k:05d}/run-{uuid.uuid4().hex}"
-        write_posting(spark, wh, run, moves=wh.inventory_transactions.filter(cond), opening=opening, totals=totals)
-        spark.createDataFrame([(k, run)], "k int, run string").coalesce(1).write.parquet(marker)
+        run = new_attempt(out, len(runs))
+        write_posting(spark, wh, run, moves=moves, opening=opening, totals=totals)
+        finish_part(spark, out, len(runs), run, bound)
         runs.append(run)
-        ran += 1
-    decided = [spark.read.parquet(f"{run}/decisions") for run in runs]
-    return reduce(DataFrame.unionByName, decided).select("id", "goods_id", "status", "reason")
+        last = bound
+    schema = "id bigint, goods_id bigint, status string, reason string"
+    return spark.read.schema(schema).parquet(*(f"{run}/decisions" for run in runs)) if runs else spark.createDataFrame([], schema)
 
 
 def post_movements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -241,15 +212,29 @@ def post_item_totals(spark: SparkSession, root: str) -> DataFrame:
     return wh.goods.select("id", "name").join(totals, "id", "left").select("id", "name", "total_quantity")
 
 
-def post_receipts(spark: SparkSession, root: str) -> DataFrame:
+def post_receipts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Receive goods: balances after posting only the valid IN movements.
 
-    A receipt never debits, so its order does not matter and the result is a
-    grouped sum of opening rows and receipt quantities.
+    A receipt never debits, so its order does not matter and the results are
+    grouped sums.  Writes the accepted receipts (``ledger``), the balances, the
+    raised item totals and the rejected receipts with their rules below ``out``.
     """
     wh = load_warehouse(spark, root)
-    valid = valid_movements(wh, wh.inventory_transactions.filter(F.col("type") == "IN"))
-    return L.stock_from_ledger(opening_balances(wh), L.movement_legs(valid))
+    out = out or fresh_dir(spark, "receipts")
+    movement_rules(wh, wh.inventory_transactions.filter(F.col("type") == "IN")).write.parquet(f"{out}/movements")
+    checked = spark.read.parquet(f"{out}/movements")
+    valid = checked.filter("valid").select(*MOVEMENT_COLUMNS)
+    received = valid.groupBy(F.col("goods_id").alias("id")).agg(F.sum("quantity").alias("received"))
+    raised = to_qty(F.col("total_quantity") + F.coalesce("received", F.lit(0))).alias("total_quantity")
+    _write_all(
+        {
+            f"{out}/ledger": valid,
+            f"{out}/rejects": checked.filter("NOT valid").select(*MOVEMENT_COLUMNS, "rules"),
+            f"{out}/balances": L.stock_from_ledger(opening_balances(wh), L.movement_legs(valid)),
+            f"{out}/totals": wh.goods.join(received, "id", "left").select("id", "name", raised),
+        }
+    )
+    return spark.read.parquet(f"{out}/balances")
 
 
 def post_transfers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

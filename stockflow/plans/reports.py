@@ -158,7 +158,7 @@ WITH n AS (
     UNION ALL SELECT 'customers', name FROM customer_updates
   ) WHERE name IS NOT NULL
 )
-SELECT table_name, lower(regexp_replace(name, '^\s+|\s+$', '', 'g')) AS fold, list_sort(list(name)) AS names
+SELECT table_name, lower(regexp_replace(name, '^[\s\p{Z}\x{85}]+|[\s\p{Z}\x{85}]+$', '', 'g')) AS fold, list_sort(list(name)) AS names
 FROM n GROUP BY 1, 2 HAVING count(*) >= 2
 """
 NAMESAKE_EMPLOYEES_SQL = """

@@ -12,6 +12,7 @@ import pytest
 
 from conftest import rows_of, write_warehouse
 from stockflow.plans import changes, posting, reports
+from stockflow.sources.tables import load_warehouse
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
 
@@ -21,9 +22,9 @@ def t(minutes: int) -> dt.datetime:
 
 
 CUSTOMERS = [
-    (1, "Harbor Sheet Metals Ltd.", "Ada", "Quill", "070 0000 0001", "1 Dock Road", T0, 1),
-    (2, "Copperline Motors", "Ben", "Ruse", "070 0000 0002", "2 Mill Lane", T0, 1),
-    (3, "Greenfield Grocers", None, None, "070 0000 0003", "3 Field Way", T0, 1),
+    (1, "Nordkai Textiles", "Signe", "Holt", "080 5550 1001", "14 Weaver Row", T0, 1),
+    (2, "Alder Pump Works", "Tomas", "Brandt", "080 5550 1002", "3 Sluice Street", T0, 1),
+    (3, "Sunhill Mills", None, None, "080 5550 1003", "77 Barley Hill", T0, 1),
 ]
 EMPLOYEES = [
     (1, "Ivy", "Stone", "Operator", T0, 1),
@@ -33,22 +34,29 @@ EMPLOYEES = [
     (5, "Leo", "Finch", "Operator", T0, 1),
 ]
 LOCATIONS = [
-    (1, "A1", None, T0, 1),
-    (2, "A2", "metals", T0, 1),
-    (3, "B1", "boxes", T0, 1),
-    (4, "C1", "large items", T0, 1),
-    (5, "C2", "hazardous", T0, 1),
+    (1, "N-01", None, T0, 1),
+    (2, "N-02", "pallet rack", T0, 1),
+    (3, "S-01", "roll cradle", T0, 1),
+    (4, "S-02", "silo", T0, 1),
+    (5, "S-03", "overflow", T0, 1),
 ]
 GOODS = [
-    (1, 1, "APX-128", "sheet metal", D("117"), "MTR", D("15.7"), T0, T0, 1),
-    (2, 2, "RTX-481", "engine", D("15"), "PCS", D("114.65"), T0, T0, 1),
-    (3, 3, "QFG-784", None, D("351"), "BOX", D("4.5"), T0, T0, 1),
-    (4, 2, "LOW-001", "short total", D("1"), "PCS", D("1"), T0, T0, 1),
-    (5, 3, "NEW-001", "never stocked", D("0"), "PCS", D("1"), T0, T0, 1),
+    (1, 1, "FLX-310", "canvas", D("240.5"), "MTR", D("0.8"), T0, T0, 1),
+    (2, 2, "PMP-022", "hand pump", D("32"), "PCS", D("6.25"), T0, T0, 1),
+    (3, 3, "OAT-905", None, D("90"), "KG", D("1"), T0, T0, 1),
+    (4, 2, "CAP-001", "short total", D("2"), "PCS", D("1"), T0, T0, 1),
+    (5, 3, "NIL-001", "never stocked", D("0"), "PCS", D("1"), T0, T0, 1),
 ]
-BALANCES = [(2, 1, D("117")), (1, 2, D("6")), (4, 2, D("9")), (3, 3, D("351")), (1, 4, D("5"))]
-RECEIPTS = [(1, 1, 3, 5, T0, "sheet metal in good condition")]
-PACKING_LISTS = [(1, 1, 3, T0, None), (2, 2, 1, T0, None)]
+BALANCES = [
+    (3, 1, D("200.5")),
+    (1, 1, D("40")),
+    (2, 2, D("12")),
+    (5, 2, D("20")),
+    (4, 3, D("90")),
+    (2, 4, D("6")),
+]
+RECEIPTS = [(1, 2, 3, 2, T0, "seals checked")]
+PACKING_LISTS = [(1, 1, 4, T0, None), (2, 2, 1, T0, None)]
 
 
 def mv(id_, type_, goods, emp, frm, to, qty, minutes, receipt=None, plist=None):
@@ -56,61 +64,51 @@ def mv(id_, type_, goods, emp, frm, to, qty, minutes, receipt=None, plist=None):
 
 
 MOVEMENTS = [
-    mv(1, "IN", 1, 4, None, 2, "25", 1, receipt=1),  # A2 142, total 142
-    mv(2, "MOVE", 1, 2, 2, 1, "47", 2),  # A1 47, A2 95
-    mv(3, "OUT", 1, 1, 2, None, "58", 3, plist=1),  # A2 37, total 84
-    mv(4, "OUT", 2, 1, 1, None, "5", 4, plist=2),  # A1 1
-    mv(5, "OUT", 2, 1, 1, None, "3", 5, plist=2),  # rejected: 1 < 3
-    mv(6, "OUT", 2, 1, 1, None, "1", 6, plist=2),  # A1 0, kept as a zero row
-    mv(7, "MOVE", 2, 1, 1, 5, "7", 7),  # rejected: A1 is 0
-    mv(8, "OUT", 2, 1, 5, None, "1", 8, plist=2),  # rejected: C2 has no row
-    mv(9, "MOVE", 3, 1, 5, 3, "1", 9),  # rejected: no stock of item 3 in C2
-    mv(10, "MOVE", 2, 1, 4, 4, "9", 10),  # self-move with the stock: accepted
-    mv(11, "MOVE", 2, 1, 4, 4, "10", 11),  # self-move without it: rejected
-    mv(12, "IN", 1, 4, 3, 5, "0.3", 12, receipt=1),  # IN with a from-bin: nothing debited
-    mv(13, "OUT", 1, 1, 5, None, "0.1", 13, plist=1),
-    mv(14, "OUT", 1, 1, 5, None, "0.1", 14, plist=1),
-    mv(15, "OUT", 1, 1, 5, None, "0.1", 15, plist=1),  # C2 exactly 0
-    mv(16, "OUT", 4, 1, 1, None, "2", 16, plist=2),  # bin has 5, total only 1
-    mv(17, "OUT", 3, 99, 3, None, "1", 17, plist=1),  # unknown employee: invalid
-    mv(18, "in", 3, 1, None, 3, "1", 18, receipt=1),  # mis-cased type: invalid
-    mv(19, "MOVE", 3, 1, 3, 1, "0", 19),  # zero quantity: invalid
-    mv(3, "OUT", 1, 1, 2, None, "58", 3, plist=1),  # redelivered copy of movement 3
+    mv(1, "OUT", 1, 1, 3, None, "180.25", 1, plist=1),  # S-01 20.25, total 60.25
+    mv(2, "IN", 2, 4, None, 5, "8", 2, receipt=1),  # S-03 28, total 40
+    mv(3, "MOVE", 1, 2, 3, 5, "30", 3),  # rejected: 20.25 < 30
+    mv(4, "MOVE", 1, 2, 1, 3, "40", 4),  # N-01 0, kept as a zero row; S-01 60.25
+    mv(5, "MOVE", 1, 2, 3, 5, "30", 5),  # the same transfer, now covered: S-01 30.25, S-03 30
+    mv(6, "OUT", 2, 1, 2, None, "13", 6, plist=2),  # rejected: 12 < 13
+    mv(7, "OUT", 2, 1, 2, None, "12", 7, plist=2),  # N-02 exactly 0, total 28
+    mv(8, "OUT", 2, 1, 4, None, "1", 8, plist=2),  # rejected: no pumps in S-02
+    mv(9, "MOVE", 3, 1, 4, 4, "90", 9),  # self-move with the stock: accepted
+    mv(10, "MOVE", 3, 1, 4, 4, "90.001", 10),  # self-move without it: rejected
+    mv(11, "IN", 3, 4, 4, 1, "0.3", 11, receipt=1),  # IN with a from-bin: nothing debited
+    mv(12, "OUT", 3, 1, 1, None, "0.1", 12, plist=1),
+    mv(13, "OUT", 3, 1, 1, None, "0.1", 13, plist=1),
+    mv(14, "OUT", 3, 1, 1, None, "0.1", 14, plist=1),  # N-01 exactly 0
+    mv(15, "OUT", 4, 1, 2, None, "3", 15, plist=2),  # bin has 6, total only 2
+    mv(16, "OUT", 3, 99, 4, None, "1", 16, plist=1),  # unknown employee: invalid
+    mv(17, "in", 3, 1, None, 4, "5", 17, receipt=1),  # mis-cased type: invalid
+    mv(18, "MOVE", 3, 1, 4, 1, "0", 18),  # zero quantity: invalid
+    mv(5, "MOVE", 1, 2, 3, 5, "30", 5),  # redelivered copy of movement 5
 ]
 
-EXPECTED_DECISIONS = {
-    1: ("accepted", None),
-    2: ("accepted", None),
-    3: ("accepted", None),
-    4: ("accepted", None),
-    5: ("rejected", "insufficient_stock"),
-    6: ("accepted", None),
-    7: ("rejected", "insufficient_stock"),
-    8: ("rejected", "insufficient_stock"),
-    9: ("rejected", "insufficient_stock"),
-    10: ("accepted", None),
-    11: ("rejected", "insufficient_stock"),
-    12: ("accepted", None),
-    13: ("accepted", None),
-    14: ("accepted", None),
-    15: ("accepted", None),
-    16: ("rejected", "insufficient_total"),
-    17: ("rejected", "invalid"),
-    18: ("rejected", "invalid"),
-    19: ("rejected", "invalid"),
+REFUSED = {
+    3: "insufficient_stock",
+    6: "insufficient_stock",
+    8: "insufficient_stock",
+    10: "insufficient_stock",
+    15: "insufficient_total",
+    16: "invalid",
+    17: "invalid",
+    18: "invalid",
 }
+EXPECTED_DECISIONS = {i: ("rejected", REFUSED[i]) if i in REFUSED else ("accepted", None) for i in range(1, 19)}
 
 EXPECTED_BALANCES = {
-    (2, 1): D("37"),
-    (1, 1): D("47"),
-    (5, 1): D("0"),
-    (1, 2): D("0"),
-    (4, 2): D("9"),
-    (3, 3): D("351"),
-    (1, 4): D("5"),
+    (3, 1): D("30.25"),
+    (1, 1): D("0"),
+    (5, 1): D("30"),
+    (2, 2): D("0"),
+    (5, 2): D("28"),
+    (4, 3): D("90"),
+    (1, 3): D("0"),
+    (2, 4): D("6"),
 }
 
-EXPECTED_TOTALS = {1: D("84"), 2: D("9"), 3: D("351"), 4: D("1"), 5: D("0")}
+EXPECTED_TOTALS = {1: D("60.25"), 2: D("28"), 3: D("90"), 4: D("2"), 5: D("0")}
 
 
 @pytest.fixture(scope="module")
@@ -127,7 +125,7 @@ def root(spark):
             "packing_lists": PACKING_LISTS,
             "inventory_transactions": MOVEMENTS,
             "customer_updates": [
-                (1, "Harbor Sheet Metals Ltd.", "Joan", "Reed", "070 0000 0099", "1 Dock Road", 1, t(30)),
+                (1, "Nordkai Textiles", "Joan", "Reed", "080 5550 1099", "14 Weaver Row", 1, t(30)),
                 (2, "Fresh Start Co.", None, None, "070 0000 0100", "9 New Street", 1, t(31)),
             ],
             "delete_requests": [
@@ -159,41 +157,71 @@ def test_item_totals(spark, root):
 
 def test_post_and_reconcile(spark, root):
     got = {r["id"]: (r["calculated_total"], r["matches"]) for r in posting.post_and_reconcile(spark, root).collect()}
-    assert got[1] == (D("84"), True)
+    assert got[1] == (D("60.25"), True)
     assert got[5] == (None, False)
-    assert got[4] == (D("5"), False)
+    assert got[4] == (D("6"), False)
 
 
 def test_single_type_posting(spark, root):
     outs = {r["id"]: (r["status"], r["reason"]) for r in posting.post_shipments(spark, root).collect()}
-    # Without the transfer, shipment 3 still has A2 = 117 and is accepted.
-    assert outs[3] == ("accepted", None)
-    assert outs[16] == ("rejected", "insufficient_total")
+    # Without the receipt of oats, N-01 has none to ship.
+    assert outs[12] == ("rejected", "insufficient_stock") and outs[1] == ("accepted", None)
+    assert outs[15] == ("rejected", "insufficient_total")
     moves = {r["id"]: r["status"] for r in posting.post_transfers(spark, root).collect()}
-    # A1 holds only the opening 6 of item 2 here, so moving 7 is still refused.
-    assert moves == {2: "accepted", 7: "rejected", 9: "rejected", 10: "accepted", 11: "rejected", 19: "rejected"}
+    # Without the shipment before it, transfer 3 finds enough canvas.
+    assert moves == {3: "accepted", 4: "accepted", 5: "accepted", 9: "accepted", 10: "rejected", 18: "rejected"}
 
 
 def test_zero_balance_rows(spark, root):
     got = set(rows_of(posting.zero_balance_rows(spark, root)))
-    assert got == {(5, 1, False), (1, 2, True)}
+    assert got == {(1, 1, True), (2, 2, True), (1, 3, False)}
 
 
 def test_rejected_summary(spark, root):
     got = set(rows_of(posting.rejected_movement_summary(spark, root)))
-    assert (2, "insufficient_stock", 4, D("21")) in got
-    assert (3, "invalid", 3, D("2")) in got
+    assert (2, "insufficient_stock", 2, D("14")) in got
+    assert (3, "invalid", 3, D("6")) in got
 
 
 def test_batches_equal_whole_feed(spark, root):
-    from stockflow.sources.tables import load_warehouse
-
     whole = rows_of(posting.post_movements_lazy(spark, root).drop("type"))
     for n in (1, 3, 7):
         out = f"{root}/batches-{n}"
         assert rows_of(posting.post_in_batches(spark, load_warehouse(spark, root), out, batches=n)) == whole
 
 
+def test_batches_pause_resume_and_take_new_movements(spark, root):
+    wh, out = load_warehouse(spark, root), f"{root}/batches-growing"
+    whole = rows_of(posting.post_movements_lazy(spark, root).drop("type"))
+    early = wh.with_table("inventory_transactions", wh.inventory_transactions.filter("id <= 8"))
+    # A run that stopped half-way left files that are in no list.
+    wh.goods.write.parquet(f"{out}/attempts/0-stopped/decisions")
+    assert posting.post_in_batches(spark, early, out, batches=3, stop_after=1) is None
+    assert posting.post_in_batches(spark, early, out, batches=3).count() == 8
+    assert rows_of(posting.post_in_batches(spark, wh, out, batches=2)) == whole
+    assert rows_of(posting.post_in_batches(spark, wh, out)) == whole
+
+
+def test_written_receipts(spark, root):
+    out = f"{root}/receipts"
+    posting.post_receipts(spark, root, out)
+    assert {r["id"] for r in spark.read.parquet(f"{out}/ledger").collect()} == {2, 11}
+    assert spark.read.parquet(f"{out}/rejects").count() == 0
+    totals = {r["id"]: r["total_quantity"] for r in spark.read.parquet(f"{out}/totals").collect()}
+    assert totals == {1: D("240.5"), 2: D("40"), 3: D("90.3"), 4: D("2"), 5: D("0")}
+
+
+def test_written_posting_tables(spark, root):
+    out = f"{root}/posted"
+    posting.post_movements(spark, root, out)
+    read = {name: spark.read.parquet(f"{out}/{name}").collect() for name in ("ledger", "balances", "totals", "rejects", "quarantine")}
+    assert {r["id"] for r in read["ledger"]} == set(range(1, 19)) - set(REFUSED)
+    assert {(r["location_id"], r["goods_id"]): r["quantity"] for r in read["balances"]} == EXPECTED_BALANCES
+    assert {r["id"]: r["total_quantity"] for r in read["totals"]} == EXPECTED_TOTALS
+    assert {r["id"]: r["reason"] for r in read["rejects"]} == REFUSED
+    assert {r["id"] for r in read["quarantine"]} == {16, 17, 18}
+
+
 def test_reports_over_hand_built_rows(spark, root):
     count = rows_of(reports.employee_transaction_count(spark, root))
     assert ("Leo", "Finch", 2) in count
@@ -218,16 +246,15 @@ def test_lookups_and_soft_delete_by_predicate(spark, root):
 
     from stockflow.operators import changes as M
     from stockflow.operators import reports as R
-    from stockflow.sources.tables import load_warehouse
 
     wh = load_warehouse(spark, root)
-    assert [r["id"] for r in R.customer_by_name(wh, "Copperline Motors").collect()] == [2]
-    assert R.customer_contact(wh, "Harbor Sheet Metals Ltd.").collect()[0]["contact_first_name"] == "Ada"
-    assert {r["goods_name"] for r in R.customer_goods(wh, "Copperline Motors").collect()} == {"RTX-481", "LOW-001"}
-    goods = M.soft_delete_where(wh, "goods", F.col("customer_name") == "Copperline Motors")
+    assert [r["id"] for r in R.customer_by_name(wh, "Alder Pump Works").collect()] == [2]
+    assert R.customer_contact(wh, "Nordkai Textiles").collect()[0]["contact_first_name"] == "Signe"
+    assert {r["goods_name"] for r in R.customer_goods(wh, "Alder Pump Works").collect()} == {"PMP-022", "CAP-001"}
+    goods = M.soft_delete_where(wh, "goods", F.col("customer_name") == "Alder Pump Works")
     flags = {r["id"]: r["active_flag"] for r in goods.collect()}
     assert flags == {1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
-    customers = M.soft_delete_where(wh, "customers", F.col("name") == "Greenfield Grocers")
+    customers = M.soft_delete_where(wh, "customers", F.col("name") == "Sunhill Mills")
     assert {r["id"]: r["active_flag"] for r in customers.collect()} == {1: 1, 2: 1, 3: 0}
 
 
@@ -237,16 +264,15 @@ def test_rename_then_reconcile(spark, root):
 
     from stockflow.operators import changes as M
     from stockflow.operators import reports as R
-    from stockflow.sources.tables import load_warehouse
 
     wh = load_warehouse(spark, root)
     now = dt.datetime(2024, 2, 1)
-    rename = spark.createDataFrame([(1, "APL-128")], "id bigint, name string")
+    rename = spark.createDataFrame([(3, "BRN-440")], "id bigint, name string")
     renamed, ambiguous = M.update_rows(wh.goods, rename, ["id"], now)
     assert ambiguous.count() == 0
     after = R.stock_reconciliation(wh.with_table("goods", renamed))
     rec = {r["name"]: (r["total_quantity"], r["calculated_total"]) for r in after.collect()}
-    assert rec["APL-128"] == (D("117"), D("117"))
-    assert rec["RTX-481"] == (D("15"), D("15"))
-    assert rec["NEW-001"] == (D("0"), None)
-    assert "APX-128" not in rec
+    assert rec["BRN-440"] == (D("90"), D("90"))
+    assert rec["PMP-022"] == (D("32"), D("32"))
+    assert rec["NIL-001"] == (D("0"), None)
+    assert "OAT-905" not in rec

@@ -49,7 +49,7 @@ def test_split_valid_checks_against_stored_rows(spark, wh):
         spark,
         [
             (10, "Brand New Ltd.", None, None, "070 1111 2222", "5 Quay", T0, 1),
-            (11, "Copperline Motors", None, None, "070 1111 2223", "6 Quay", T0, 1),  # stored name
+            (11, "Alder Pump Works", None, None, "070 1111 2223", "6 Quay", T0, 1),  # stored name
             (12, "Short Phone Co.", None, None, "070 11", "7 Quay", T0, 1),
             (13, "No Address Co.", None, None, "070 1111 2224", None, T0, 2),
             (1, "Taken Id Co.", None, None, "070 1111 2225", "8 Quay", T0, 1),  # stored id
@@ -71,7 +71,7 @@ def test_split_valid_checks_against_stored_rows(spark, wh):
 
 
 def test_replace_does_not_conflict_with_own_row(spark, wh):
-    changed = _customers(spark, [(2, "Copperline Motors", "Ann", "Lee", "070 0000 0002", "2 Mill Lane", T0, 1)])
+    changed = _customers(spark, [(2, "Alder Pump Works", "Ann", "Lee", "080 5550 1002", "3 Sluice Street", T0, 1)])
     valid, rejects = split_valid(wh, "customers", changed, replace=True)
     assert valid.count() == 1 and rejects.count() == 0
 
@@ -113,12 +113,12 @@ def test_assign_ids_keeps_supplied_ids(spark):
 
 def test_update_rows_stamps_and_skips_ambiguous_keys(spark, wh):
     changes = spark.createDataFrame(
-        [(1, "APL-128"), (2, "TWO-A"), (2, "TWO-B"), (99, "NOBODY")], "id bigint, name string"
+        [(3, "BRN-440"), (2, "TWO-A"), (2, "TWO-B"), (99, "NOBODY")], "id bigint, name string"
     )
     updated, ambiguous = M.update_rows(wh.goods, changes, ["id"], NOW)
     rows = {r["id"]: r for r in updated.collect()}
-    assert rows[1]["name"] == "APL-128" and rows[1]["modify_date"] == NOW
-    assert rows[2]["name"] == "RTX-481" and rows[2]["modify_date"] == T0
+    assert rows[3]["name"] == "BRN-440" and rows[3]["modify_date"] == NOW
+    assert rows[2]["name"] == "PMP-022" and rows[2]["modify_date"] == T0
     assert len(rows) == len(GOODS)
     assert ambiguous.count() == 2
 
@@ -126,8 +126,8 @@ def test_update_rows_stamps_and_skips_ambiguous_keys(spark, wh):
 def test_upsert_rows_overwrites_with_nulls_and_inserts(spark, wh):
     rows = spark.createDataFrame(
         [
-            (1, "Harbor Sheet Metals Ltd.", "Joan", "Reed", 0),
-            (2, "Harbor Sheet Metals Ltd.", None, None, 1),
+            (1, "Nordkai Textiles", "Joan", "Reed", 0),
+            (2, "Nordkai Textiles", None, None, 1),
             (3, "Newcomer Ltd.", "Kim", "Ng", 1),
         ],
         "seq bigint, name string, contact_first_name string, contact_last_name string, active_flag int",
@@ -142,19 +142,19 @@ def test_upsert_rows_overwrites_with_nulls_and_inserts(spark, wh):
         now=NOW,
     )
     got = {r["name"]: r for r in out.collect()}
-    harbor = got["Harbor Sheet Metals Ltd."]
+    harbor = got["Nordkai Textiles"]
     assert harbor["id"] == 1 and harbor["contact_first_name"] is None and harbor["active_flag"] == 1
     assert got["Newcomer Ltd."]["id"] == 4 and got["Newcomer Ltd."]["create_date"] == NOW
 
 
 def test_insert_missing_first_row_wins(spark, wh):
     rows = spark.createDataFrame(
-        [(5, 1, D("0"), 2), (5, 1, D("7"), 1), (2, 1, D("0"), 1)],
+        [(5, 1, D("0"), 2), (5, 1, D("7"), 1), (3, 1, D("0"), 1)],
         "location_id bigint, goods_id bigint, quantity decimal(18,3), seq int",
     )
     out = M.insert_missing(wh.goods_locations, rows, ["location_id", "goods_id"], "seq")
     got = {(r["location_id"], r["goods_id"]): r["quantity"] for r in out.collect()}
-    assert got[(5, 1)] == D("7") and got[(2, 1)] == D("117")
+    assert got[(5, 1)] == D("7") and got[(3, 1)] == D("200.5")
 
 
 def test_number_rows_is_gapless_across_partitions(spark):
@@ -169,3 +169,18 @@ def test_number_rows_is_gapless_across_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert sorted((r["k"], r["id"]) for r in got) == [(k, 100 + k) for k in range(1, 2001)]
+
+
+def test_stored_balances_can_be_replaced(spark, wh):
+    valid, rejects = split_valid(wh, "goods_locations", wh.goods_locations, replace=True)
+    assert valid.count() == wh.goods_locations.count() and rejects.count() == 0
+
+
+def test_batch_time_is_the_same_in_every_time_zone(spark, wh):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    row = spark.createDataFrame([("Zone Co.",)], "name string")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert M.apply_defaults(row, "customers", NOW).selectExpr("string(create_date)").first()[0] == str(NOW)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -132,6 +132,5 @@ def mixture(
 
     same_cell = [name[m] == F.col(f"cell_{m}") for m in MARGINS]
     matched = rows.join(F.broadcast(chances), same_cell, "left")
-    return matched.select(
-        "document", *MARGINS, "tokens", "probability", (F.col("draw") < F.col("probability")).alias("sampled")
-    )
+    sampled = (F.col("draw") < F.col("probability")) & (F.col("tokens") > 0)
+    return matched.select("document", *MARGINS, "tokens", "probability", sampled.alias("sampled"))

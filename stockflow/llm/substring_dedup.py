@@ -107,7 +107,7 @@ def repeated_runs(docs: DataFrame, threshold: int, described: DataFrame) -> Data
 
 def _cut(threshold: int):
     schema = pa.schema(
-        [("id", pa.int64()), ("n_words", pa.int64()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept_text", pa.string())]
+        [("id", pa.int64()), ("sequence", pa.binary()), ("spans", pa.list_(pa.list_(pa.int64()))), ("kept_text", pa.string())]
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,8 @@ def _cut(threshold: int):
                     kept.extend(words[at:a])
                     at = b
                 kept.extend(words[at:])
-                row = [[doc.as_py()], [len(words)], [spans], [b" ".join(kept).decode()]]
+                sequence = blake2b(b" ".join(words), digest_size=16).digest()
+                row = [[doc.as_py()], [sequence], [spans], [b" ".join(kept).decode()]]
                 yield pa.record_batch([pa.array(v, f.type) for v, f in zip(row, schema, strict=True)], schema=schema)
 
     return run
@@ -147,13 +148,13 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     described = saved(docs.mapInArrow(_describe(threshold), schema), "anchors")
     starts = repeated_runs(docs, threshold, described)
     cut = docs.join(starts.hint("merge"), "id").select("id", "text", "starts")
-    cut = cut.mapInArrow(_cut(threshold), "id long, n_words long, spans array<array<long>>, kept_text string")
+    cut = cut.mapInArrow(_cut(threshold), "id long, sequence binary, spans array<array<long>>, kept_text string")
 
     long = described.where(f"id is not null and n_words >= {int(threshold)}")
     first = long.groupBy("sequence").agg(F.min("id").alias("first_id"))
     whole = F.col("first_id") < F.col("id")
     rows = described.drop("anchors").join(first, "sequence", "left").withColumn("copied", F.coalesce(whole, F.lit(False)))
-    rows = rows.join(cut.drop("n_words"), "id", "left")
+    rows = rows.join(cut.dropDuplicates(["id", "sequence"]), ["id", "sequence"], "left")
     all_words = F.array(F.array(F.lit(0).cast("long"), F.col("n_words")))
     spans = F.when(F.col("copied"), all_words).otherwise(F.coalesce("spans", F.array().cast("array<array<long>>")))
     kept = F.when(F.col("copied"), F.lit("")).otherwise(F.col("kept_text"))

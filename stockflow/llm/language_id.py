@@ -202,6 +202,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if no language was learned.
     """
-    found = F.arrow_udf(_identify(model), "lang string, score double")(text)
+    # Called nondeterministic so that a query which uses the result twice runs the network once.
+    found = F.arrow_udf(_identify(model), "lang string, score double").asNondeterministic()(text)
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(text.rlike(r"\p{L}"), found).otherwise(undetermined)

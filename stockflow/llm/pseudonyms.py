@@ -240,7 +240,8 @@ def replace_personal_data(docs: DataFrame, text_col: str = "text", key: str | No
     holds for this run only.
     """
     secret = blake2b((key or secrets.token_hex(32)).encode(), digest_size=32).digest()
-    replace = F.arrow_udf(_replace_texts(secret), "text string, replaced array<string>")
+    # Called nondeterministic so that a query which uses the result twice searches the texts once.
+    replace = F.arrow_udf(_replace_texts(secret), "text string, replaced array<string>").asNondeterministic()
     kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text_col, "replaced")]
     done = docs.select(*kept, replace(F.col(f"`{text_col}`")).alias(text_col))
     columns = [F.col(f"`{text_col}`.text").alias(text_col) if c == text_col else F.col(f"`{c}`") for c in docs.columns if c != "replaced"]

@@ -21,7 +21,7 @@ from stockflow.llm.training import Adam
 HIDDEN, WINDOW = 8, 96
 BATCHES, BATCH = 300, 96
 # Languages learned, most frequent first; sampled documents of each; bytes taken from a random place of each.
-LANGUAGES, SAMPLE, SAMPLE_CHARACTERS = 100, 1500, 400
+LANGUAGES, SAMPLE, SAMPLE_CHARACTERS = 100, 1000, 400
 UNDETERMINED = "und"
 WAYS = ("forward", "backward")
 # Windows run side by side.

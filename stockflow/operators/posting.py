@@ -22,34 +22,49 @@ carries only the current item's bin balances and total.  Memory per task is
 bounded by one item's bins, however many movements an item has.  The pass
 emits the decisions and each item's closing bins and total, so no second
 join of decisions back onto the ledger is needed.
+
+An item with a large share of all movements would keep one task busy long
+after the others.  Its movements are cut into id ranges, and for each range
+and bin Spark computes the net change and the least stock with which every
+movement passes.  The pass then walks these few summaries: a range that the
+stock covers is accepted whole, and only the others are replayed row by row,
+a few ranges at a time.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import scaled, to_qty, unscaled
+from stockflow.functions.prefix import hot_keys
+from stockflow.session import fresh_dir
 
 # The posting pass runs in Python workers; ship this module's code with the
 # task instead of requiring the package to be installed on every executor.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Codes used inside the posting pass.
-_KIND_OPENING, _KIND_TOTAL, _KIND_MOVE = 0, 1, 2
+_KIND_OPENING, _KIND_TOTAL, _KIND_MOVE, _KIND_RANGE = 0, 1, 2, 3
 _TYPE_NAMES = {0: "IN", 1: "MOVE", 2: "OUT"}
 
 # Output record kinds of the posting pass.
 REC_DECISION, REC_BIN, REC_TOTAL = "decision", "bin", "total"
+# An item stopped before the range in ``id``, which its stock doesn't cover.
+REC_STOP = "stop"
 
 PASS_SCHEMA = (
     "rec string, id long, goods_id long, location_id long, type string, "
-    "status string, reason string, amount long"
+    "status string, reason string, amount long, net long"
 )
 
+# Id ranges per hot item, and how many of them one task replays at most.
+RANGES, MOST_REPLAYED = 64, 8
+
 
 def _posting_pass(batches):
     """Fold sorted (item, kind, id) rows; state is one item's bins and total."""
@@ -60,10 +75,12 @@ def _posting_pass(batches):
     stored = None
     net = 0
     seen_total = False
+    # The range being read, its (bin, net change, least stock) rows, and whether an earlier one wasn't covered.
+    at, summary, stopped = None, [], False
 
-    out = {k: [] for k in ("rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount")}
+    out = {k: [] for k in ("rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount", "net")}
 
-    def emit(rec, id_, goods, loc, typ, status, reason, amount):
+    def emit(rec, id_, goods, loc, typ, status, reason, amount, change=None):
         out["rec"].append(rec)
         out["id"].append(id_)
         out["goods_id"].append(goods)
@@ -72,14 +89,33 @@ def _posting_pass(batches):
         out["status"].append(status)
         out["reason"].append(reason)
         out["amount"].append(amount)
+        out["net"].append(change)
+
+    def close_range():
+        """Accept the range whole if stock covers it, else stop the item there."""
+        nonlocal net, stopped
+        if stopped or not summary:
+            return
+        for loc, _, least in summary:
+            have = (stored or 0) + net if loc is None else bins.get(loc, 0)
+            if least is not None and have < least:
+                stopped = True
+                emit(REC_STOP, at, item, None, None, None, None, None)
+                return
+        for loc, change, _ in summary:
+            if loc is None:
+                net += change
+            else:
+                bins[loc] = bins.get(loc, 0) + change
 
     def close_item():
         if item is None:
             return
+        close_range()
         for loc, qty in bins.items():
             emit(REC_BIN, None, item, loc, None, None, None, qty)
         if seen_total:
-            emit(REC_TOTAL, None, item, None, None, None, None, None if stored is None else stored + net)
+            emit(REC_TOTAL, None, item, None, None, None, None, None if stored is None else stored + net, net)
 
     def flush():
         batch = pa.RecordBatch.from_pydict(
@@ -94,6 +130,7 @@ def _posting_pass(batches):
                     ("status", pa.string()),
                     ("reason", pa.string()),
                     ("amount", pa.int64()),
+                    ("net", pa.int64()),
                 ]
             ),
         )
@@ -104,19 +141,28 @@ def _posting_pass(batches):
     for rb in batches:
         d = rb.to_pydict()
         goods, kinds, ids, tcodes = d["goods_id"], d["kind"], d["id"], d["tcode"]
-        src, dst, qtys = d["src"], d["dst"], d["q"]
+        src, dst, qtys, extra = d["src"], d["dst"], d["q"], d["extra"]
         for i in range(rb.num_rows):
             g = goods[i]
             if g != item:
                 close_item()
                 item, bins, stored, net, seen_total = g, {}, None, 0, False
+                at, summary, stopped = None, [], False
             k = kinds[i]
             q = qtys[i]
             if k == _KIND_OPENING:
                 bins[src[i]] = bins.get(src[i], 0) + q
                 continue
             if k == _KIND_TOTAL:
-                stored, net, seen_total = q, 0, True
+                # An item without a stored total carries its net change from one pass to the next.
+                stored, net, seen_total = q, (extra[i] or 0) if q is None else 0, True
+                continue
+            if k == _KIND_RANGE:
+                if ids[i] != at:
+                    close_range()
+                    at, summary = ids[i], []
+                if not stopped:
+                    summary.append((src[i], q, extra[i]))
                 continue
             t = tcodes[i]
             if t == 0:
@@ -146,63 +192,153 @@ def _posting_pass(batches):
         yield flush()
 
 
-def posting_pass(opening: DataFrame, totals: DataFrame, valid: DataFrame) -> DataFrame:
+def _pass_rows(df: DataFrame, kind: int, **columns) -> DataFrame:
+    """Rows of one kind for the pass; columns that aren't given are null."""
+    types = {"id": "long", "tcode": "int", "src": "long", "dst": "long", "q": "long", "extra": "long"}
+    return df.select(
+        "goods_id", F.lit(kind).alias("kind"), *(columns.get(c, F.lit(None)).cast(t).alias(c) for c, t in types.items())
+    )
+
+
+def _movement_rows(moves: DataFrame) -> DataFrame:
+    columns = {c: F.col(c) for c in ("id", "tcode", "src", "dst", "q")}
+    return _pass_rows(moves, _KIND_MOVE, **columns)
+
+
+def _run_pass(rows: DataFrame) -> DataFrame:
+    # A fixed partition count keeps adaptive execution from merging the
+    # shuffle into a few large partitions: the Python pass is the costly part
+    # and should run on every core.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.repartition(parts, "goods_id")
+        .sortWithinPartitions("goods_id", "kind", "id")
+        .mapInArrow(_posting_pass, PASS_SCHEMA)
+    )
+
+
+def posting_pass(opening: DataFrame, totals: DataFrame, valid: DataFrame, ranges: int = RANGES) -> DataFrame:
     """Run the sequential per-item posting over all items in parallel.
 
     ``opening``: (location_id, goods_id, quantity) starting bin balances;
     ``totals``: (goods_id, total_quantity) starting item totals;
     ``valid``: distinct, statically valid movements (id, type, goods_id,
-    from_location_id, to_location_id, quantity).
+    from_location_id, to_location_id, quantity), best read from a written
+    table, as they are scanned more than once.
+
+    Items that would fill half a shuffle partition or more are posted in
+    ``ranges`` id ranges, at once; all others when the result is read.
 
     Returns records of three kinds (column ``rec``): one ``decision`` per
     movement, one ``bin`` per closing bin balance and one ``total`` per item
     total, with quantities as exact thousandths in ``amount``.
     """
     tcode = F.when(F.col("type") == "IN", 0).when(F.col("type") == "MOVE", 1).when(F.col("type") == "OUT", 2)
-    null_long = F.lit(None).cast("long")
-    null_int = F.lit(None).cast("int")
-    rows = (
-        opening.select(
-            "goods_id",
-            F.lit(_KIND_OPENING).alias("kind"),
-            null_long.alias("id"),
-            null_int.alias("tcode"),
-            F.col("location_id").alias("src"),
-            null_long.alias("dst"),
-            scaled("quantity").alias("q"),
-        )
-        .unionByName(
-            totals.select(
-                "goods_id",
-                F.lit(_KIND_TOTAL).alias("kind"),
-                null_long.alias("id"),
-                null_int.alias("tcode"),
-                null_long.alias("src"),
-                null_long.alias("dst"),
-                scaled("total_quantity").alias("q"),
-            )
-        )
-        .unionByName(
-            valid.select(
-                "goods_id",
-                F.lit(_KIND_MOVE).alias("kind"),
-                "id",
-                tcode.alias("tcode"),
-                F.when(F.col("type") != "IN", F.col("from_location_id")).alias("src"),
-                F.when(F.col("type") != "OUT", F.col("to_location_id")).alias("dst"),
-                scaled("quantity").alias("q"),
-            )
+    moves = valid.select(
+        "goods_id",
+        "id",
+        tcode.alias("tcode"),
+        F.when(F.col("type") != "IN", F.col("from_location_id")).alias("src"),
+        F.when(F.col("type") != "OUT", F.col("to_location_id")).alias("dst"),
+        scaled("quantity").alias("q"),
+    )
+    state = _pass_rows(opening, _KIND_OPENING, src=F.col("location_id"), q=scaled("quantity")).unionByName(
+        _pass_rows(totals, _KIND_TOTAL, q=scaled("total_quantity"))
+    )
+    hot = hot_keys(valid, "goods_id", 2 * int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    if not hot:
+        return _run_pass(state.unionByName(_movement_rows(moves)))
+    is_hot = F.coalesce(F.col("goods_id").isin(*hot), F.lit(False))
+    others = _run_pass(state.where(~is_hot).unionByName(_movement_rows(moves.where(~is_hot))))
+    return others.unionByName(_post_in_ranges(state.where(is_hot), moves.where(is_hot), ranges))
+
+
+def _range_summaries(moves: DataFrame) -> DataFrame:
+    """Net change and least sufficient stock per item, range and bin; a null bin is the item's total."""
+    q, t = F.col("q"), F.col("tcode")
+
+    def leg(bin_, step: int, delta):
+        return F.struct(bin_.cast("long").alias("bin"), F.lit(step).alias("step"), delta.alias("delta"))
+
+    legs = F.array_compact(
+        F.array(
+            F.when(t != 0, leg(F.col("src"), 0, -q)),
+            F.when(t != 2, leg(F.col("dst"), 1, q)),
+            F.when(t != 1, leg(F.lit(None), 0, F.when(t == 0, q).otherwise(-q))),
         )
     )
-    # A fixed partition count keeps adaptive execution from merging the
-    # shuffle into a few large partitions: the Python pass is the costly part
-    # and should run on every core.
-    parts = int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.repartition(parts, "goods_id")
-        .sortWithinPartitions("goods_id", "kind", "id")
-        .mapInArrow(_posting_pass, PASS_SCHEMA)
+    key = ["goods_id", "range", "bin"]
+    so_far = F.sum("delta").over(Window.partitionBy(*key).orderBy("id", "step"))
+    rows = moves.select("goods_id", "range", "id", F.explode(legs).alias("leg")).select("goods_id", "range", "id", "leg.*")
+    return rows.withColumn("so_far", so_far).groupBy(*key).agg(
+        F.sum("delta").alias("net"), F.max(F.when(F.col("delta") < 0, -F.col("so_far"))).alias("least")
+    )
+
+
+def _post_in_ranges(state: DataFrame, moves: DataFrame, ranges: int) -> DataFrame:
+    """Post the movements of hot items range by range; same records as the plain pass.
+
+    Each step goes on from the last one's stock: it replays the ranges at which
+    items stopped and walks the summaries after them.  Where an item stops
+    again at once, twice as many ranges are replayed next, up to
+    ``MOST_REPLAYED``.  Every step is written before the next one begins.
+    """
+    spark = moves.sparkSession
+    out = fresh_dir(spark, "posting-ranges")
+    cuts = moves.groupBy("goods_id").agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [1.0]).alias("cuts"))
+    place = F.size(F.filter("cuts", lambda cut: cut < F.col("id"))).alias("range")
+    ranged = moves.join(F.broadcast(cuts), "goods_id").select(*moves.columns, place)
+    ranged.repartition("goods_id", "range").write.partitionBy("range").parquet(f"{out}/moves")
+    moves = spark.read.parquet(f"{out}/moves")
+    _range_summaries(moves).write.parquet(f"{out}/summaries")
+    summaries = _pass_rows(
+        spark.read.parquet(f"{out}/summaries"), _KIND_RANGE, id=F.col("range"), src=F.col("bin"), q=F.col("net"), extra=F.col("least")
+    )
+
+    rows, results, replayed, last = state.unionByName(summaries), [], [], {}
+    while True:
+        _run_pass(rows).write.parquet(f"{out}/step-{len(results)}")
+        step = spark.read.schema(PASS_SCHEMA).parquet(f"{out}/step-{len(results)}")
+        # At most one row per hot item, of which there are fewer than twice the shuffle partitions.
+        stops = {r.goods_id: r.id for r in step.where(F.col("rec") == REC_STOP).select("goods_id", "id").collect()}
+        going_on = F.col("goods_id").isin(*stops)
+        results.append(step.where((F.col("rec") == REC_DECISION) | ~going_on))
+        if not stops:
+            break
+        widths = {g: min(MOST_REPLAYED, 2 * last[g][1]) if g in last and sum(last[g]) == at else 1 for g, at in stops.items()}
+        last = {g: (at, widths[g]) for g, at in stops.items()}
+        again = [(g, r) for g, (at, width) in last.items() for r in range(at, at + width)]
+        replayed += again
+        bounds = spark.createDataFrame([(g, at, at + width) for g, (at, width) in last.items()], "goods_id long, begin long, end long")
+        stock = step.where(going_on)
+        rows = reduce(
+            DataFrame.unionByName,
+            [
+                _pass_rows(stock.where(F.col("rec") == REC_BIN), _KIND_OPENING, src=F.col("location_id"), q=F.col("amount")),
+                _pass_rows(stock.where(F.col("rec") == REC_TOTAL), _KIND_TOTAL, q=F.col("amount"), extra=F.col("net")),
+                _movement_rows(
+                    moves.where(F.col("range").isin(*{r for _, r in again}))
+                    .join(F.broadcast(bounds), "goods_id")
+                    .where("range >= begin AND range < end")
+                ),
+                summaries.join(F.broadcast(bounds), "goods_id").where("id >= end").select(summaries.columns),
+            ],
+        )
+
+    done = spark.createDataFrame(replayed, "goods_id long, range int")
+    names = F.element_at(F.array(*(F.lit(_TYPE_NAMES[t]) for t in sorted(_TYPE_NAMES))), F.col("tcode") + 1)
+    whole = moves.join(F.broadcast(done), ["goods_id", "range"], "left_anti").select(
+        F.lit(REC_DECISION).alias("rec"),
+        "id",
+        "goods_id",
+        F.lit(None).cast("long").alias("location_id"),
+        names.alias("type"),
+        F.lit("accepted").alias("status"),
+        F.lit(None).cast("string").alias("reason"),
+        F.col("q").alias("amount"),
+        F.lit(None).cast("long").alias("net"),
     )
+    return reduce(DataFrame.unionByName, results, whole)
 
 
 def pass_decisions(passed: DataFrame) -> DataFrame:

@@ -35,7 +35,7 @@ SELECT location_id, goods_id, CAST(sum(d) AS DECIMAL(18,3)) AS quantity FROM (
 
 @dataclass(frozen=True)
 class Posting:
-    """Lazy results of one posting run."""
+    """Results of one posting run."""
 
     rules: DataFrame  # every distinct movement with its static rules
     passed: DataFrame  # raw output of the posting pass
@@ -56,11 +56,18 @@ class Posting:
 
 
 def post(wh: Warehouse, types: tuple[str, ...] | None = None) -> Posting:
-    """Decide the feed (optionally only movements of the given exact types)."""
+    """Decide the feed (optionally only movements of the given exact types).
+
+    The checked movements are written once, below the checkpoint folder; the
+    decisions and the posting pass read them from there.
+    """
+    spark = wh.inventory_transactions.sparkSession
     moves = wh.inventory_transactions
     if types:
         moves = moves.filter(F.col("type").isin(*types))
-    rules = movement_rules(wh, moves, keep_comment=False)
+    checked = fresh_dir(spark, "checked-movements")
+    movement_rules(wh, moves, keep_comment=False).write.parquet(checked)
+    rules = spark.read.parquet(checked)
     valid = rules.filter(F.col("valid"))
     opening = opening_balances(wh)
     totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
@@ -72,7 +79,7 @@ def _decisions_out(posting: Posting) -> DataFrame:
 
 
 def post_movements_lazy(spark: SparkSession, root: str) -> DataFrame:
-    """Decisions for the whole feed without writing anything."""
+    """Decisions for the whole feed; no ledger, balances or totals are written."""
     return _decisions_out(post(load_warehouse(spark, root)))
 
 

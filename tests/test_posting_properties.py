@@ -85,8 +85,9 @@ movement = st.tuples(
     moves=st.lists(movement, min_size=1, max_size=40),
     opening=st.dictionaries(st.tuples(st.integers(1, 4), st.integers(1, 3)), st.integers(0, 15), max_size=6),
     partitions=st.sampled_from([1, 3, 8]),
+    ranges=st.sampled_from([1, 2, 5]),
 )
-def test_random_feeds_match_fold(spark, moves, opening, partitions):
+def test_random_feeds_match_fold(spark, moves, opening, partitions, ranges):
     rows = [
         (i + 1, g, t, src if t != "IN" else None, dst if t != "OUT" else None, Decimal(q) / 2)
         for i, (t, g, src, dst, q) in enumerate(moves)
@@ -105,7 +106,7 @@ def test_random_feeds_match_fold(spark, moves, opening, partitions):
         )
         op = spark.createDataFrame(open_rows, "location_id bigint, goods_id bigint, quantity decimal(18,3)")
         tot = spark.createDataFrame(total_rows, "goods_id bigint, total_quantity decimal(18,3)")
-        passed = posting_pass(op, tot, valid).cache()
+        passed = posting_pass(op, tot, valid, ranges).cache()
         got = {r["id"]: (r["status"], r["reason"]) for r in pass_decisions(passed).collect()}
         got_bins = {(r["location_id"], r["goods_id"]): r["quantity"] for r in pass_balances(passed).collect()}
         passed.unpersist()

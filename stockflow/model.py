@@ -241,6 +241,35 @@ DELETE_REQUESTS = Table(
     key=("request_id",),
 )
 
+NEW_CUSTOMERS = Table(
+    "new_customers",
+    (
+        ("line_id", "BIGINT"),
+        ("name", "STRING"),
+        ("contact_first_name", "STRING"),
+        ("contact_last_name", "STRING"),
+        ("contact_phone_number", "STRING"),
+        ("address", "STRING"),
+        ("active_flag", "INT"),
+    ),
+    key=("line_id",),
+)
+
+GOODS_EDITS = Table(
+    "goods_edits",
+    (
+        ("edit_id", "BIGINT"),
+        ("goods_id", "BIGINT"),
+        ("set_columns", "ARRAY<STRING>"),
+        ("name", "STRING"),
+        ("description", "STRING"),
+        ("stock_um", "STRING"),
+        ("weight", QTY),
+        ("edited_at", "TIMESTAMP_NTZ"),
+    ),
+    key=("edit_id",),
+)
+
 # The eight warehouse tables, in dependency order (parents first).
 WAREHOUSE_TABLES = (
     CUSTOMERS,
@@ -252,7 +281,7 @@ WAREHOUSE_TABLES = (
     PACKING_LISTS,
     INVENTORY_TRANSACTIONS,
 )
-CHANGE_FEEDS = (CUSTOMER_UPDATES, GOODS_UPDATES, DELETE_REQUESTS)
+CHANGE_FEEDS = (CUSTOMER_UPDATES, GOODS_UPDATES, DELETE_REQUESTS, NEW_CUSTOMERS, GOODS_EDITS)
 TABLES = {t.name: t for t in WAREHOUSE_TABLES + CHANGE_FEEDS}
 
 # Master tables that support soft delete through their active flag.

@@ -455,6 +455,33 @@ def upsert_rows(
     return existing.unionByName(fresh.select(*target.columns))
 
 
+def upsert_by_name(
+    target: DataFrame, rows: DataFrame, columns: list[str], order: str, changed_at: str, inserted: dict[str, Column] | None = None
+) -> DataFrame:
+    """Apply ``rows`` in ``order``: overwrite every row with the name, or insert one.
+
+    ``columns`` are overwritten, NULLs included, and ``modify_date`` becomes
+    the time of the name's last change.  New names are numbered after the
+    highest id in order of their first change, whose time is their
+    ``create_date``; ``inserted`` gives values of other columns.  A missing
+    name matches nothing, so each such row is inserted.
+    """
+    unnamed = F.when(F.col("name").isNull(), F.col(order)).alias("_unnamed")
+    changes = rows.groupBy("name", unnamed).agg(
+        F.max_by(F.struct(*columns, F.col(changed_at).alias("modify_date")), order).alias("_last"),
+        F.min(order).alias("_first"),
+        F.min_by(changed_at, order).alias("create_date"),
+    )
+    taken = [*columns, *({"modify_date"} & set(target.columns))]
+    existing = target.join(changes.where("name is not null").select("name", "_last"), "name", "left").select(
+        *(F.when(F.col("_last").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) if c in taken else F.col(c) for c in target.columns)
+    )
+    top = target.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    fresh = number_rows(changes.join(target.select("name"), "name", "left_anti"), ["_first"], top)
+    fresh = fresh.withColumns({**{c: F.col(f"_last.{c}") for c in taken}, **(inserted or {})})
+    return existing.unionByName(fresh.select(target.columns))
+
+
 def insert_missing(target: DataFrame, rows: DataFrame, key: list[str], order_by: str | None = None) -> DataFrame:
     """Insert only rows whose key is absent; the first row per key wins."""
     cols = target.columns

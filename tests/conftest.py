@@ -25,6 +25,8 @@ WAREHOUSE_TABLES = [
     "customer_updates",
     "goods_updates",
     "delete_requests",
+    "new_customers",
+    "goods_edits",
 ]
 
 

@@ -23,8 +23,7 @@ bounded by one item's bins, however many movements an item has.  The pass
 emits the decisions and each item's closing bins and total, so no second
 join of decisions back onto the ledger is needed.
 
-An item with a large share of all movements would keep one task busy long
-after the others.  Its movements are cut into id ranges, and for each range
+A very busy item would keep its task at work long after the others.  Its movements are cut into id ranges, and for each range
 and bin Spark computes the net change and the least stock with which every
 movement passes.  The pass then walks these few summaries: a range that the
 stock covers is accepted whole, and only the others are replayed row by row,
@@ -41,7 +40,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import scaled, to_qty, unscaled
-from stockflow.functions.prefix import hot_keys
 from stockflow.session import fresh_dir
 
 # The posting pass runs in Python workers; ship this module's code with the
@@ -62,8 +60,10 @@ PASS_SCHEMA = (
     "status string, reason string, amount long, net long"
 )
 
-# Id ranges per hot item, and how many of them one task replays at most.
+# Id ranges per busy item, and how many of them one task replays at most.
 RANGES, MOST_REPLAYED = 64, 8
+# One task posts this many movements in a few seconds, which is what the jobs for ranges take themselves.
+SPLIT_FROM = 1_000_000
 
 
 def _posting_pass(batches):
@@ -217,17 +217,29 @@ def _run_pass(rows: DataFrame) -> DataFrame:
     )
 
 
-def posting_pass(opening: DataFrame, totals: DataFrame, valid: DataFrame, ranges: int = RANGES) -> DataFrame:
+def busy_items(moves: DataFrame) -> list[int]:
+    """Items to post in id ranges: from ``SPLIT_FROM`` movements on, if they fill half a shuffle partition.
+
+    Fewer than twice as many items as shuffle partitions can pass that bar.
+    """
+    parts = 2 * int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = moves.where("goods_id IS NOT NULL").groupBy("goods_id").agg(F.count(F.lit(1)).alias("n"))
+    return [r.goods_id for r in counts.where(F.col("n") >= max(SPLIT_FROM, moves.count() / parts)).collect()]
+
+
+def posting_pass(
+    opening: DataFrame, totals: DataFrame, valid: DataFrame, busy: list[int] | None = None, ranges: int = RANGES
+) -> DataFrame:
     """Run the sequential per-item posting over all items in parallel.
 
     ``opening``: (location_id, goods_id, quantity) starting bin balances;
     ``totals``: (goods_id, total_quantity) starting item totals;
     ``valid``: distinct, statically valid movements (id, type, goods_id,
-    from_location_id, to_location_id, quantity), best read from a written
-    table, as they are scanned more than once.
+    from_location_id, to_location_id, quantity).
 
-    Items that would fill half a shuffle partition or more are posted in
-    ``ranges`` id ranges, at once; all others when the result is read.
+    The ``busy`` items (see :func:`busy_items`) are posted at once, in
+    ``ranges`` id ranges; all others when the result is read.  With busy items
+    ``valid`` is scanned twice and best read from a written table.
 
     Returns records of three kinds (column ``rec``): one ``decision`` per
     movement, one ``bin`` per closing bin balance and one ``total`` per item
@@ -245,12 +257,11 @@ def posting_pass(opening: DataFrame, totals: DataFrame, valid: DataFrame, ranges
     state = _pass_rows(opening, _KIND_OPENING, src=F.col("location_id"), q=scaled("quantity")).unionByName(
         _pass_rows(totals, _KIND_TOTAL, q=scaled("total_quantity"))
     )
-    hot = hot_keys(valid, "goods_id", 2 * int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    if not hot:
+    if not busy:
         return _run_pass(state.unionByName(_movement_rows(moves)))
-    is_hot = F.coalesce(F.col("goods_id").isin(*hot), F.lit(False))
-    others = _run_pass(state.where(~is_hot).unionByName(_movement_rows(moves.where(~is_hot))))
-    return others.unionByName(_post_in_ranges(state.where(is_hot), moves.where(is_hot), ranges))
+    is_busy = F.coalesce(F.col("goods_id").isin(*busy), F.lit(False))
+    others = _run_pass(state.where(~is_busy).unionByName(_movement_rows(moves.where(~is_busy))))
+    return others.unionByName(_post_in_ranges(state.where(is_busy), moves.where(is_busy), ranges))
 
 
 def _range_summaries(moves: DataFrame) -> DataFrame:
@@ -276,7 +287,7 @@ def _range_summaries(moves: DataFrame) -> DataFrame:
 
 
 def _post_in_ranges(state: DataFrame, moves: DataFrame, ranges: int) -> DataFrame:
-    """Post the movements of hot items range by range; same records as the plain pass.
+    """Post the movements of busy items range by range; same records as the plain pass.
 
     Each step goes on from the last one's stock: it replays the ranges at which
     items stopped and walks the summaries after them.  Where an item stops
@@ -289,17 +300,18 @@ def _post_in_ranges(state: DataFrame, moves: DataFrame, ranges: int) -> DataFram
     place = F.size(F.filter("cuts", lambda cut: cut < F.col("id"))).alias("range")
     ranged = moves.join(F.broadcast(cuts), "goods_id").select(*moves.columns, place)
     ranged.repartition("goods_id", "range").write.partitionBy("range").parquet(f"{out}/moves")
-    moves = spark.read.parquet(f"{out}/moves")
-    _range_summaries(moves).write.parquet(f"{out}/summaries")
+    moves = spark.read.schema(ranged.schema).parquet(f"{out}/moves")
+    found = _range_summaries(moves)
+    found.write.parquet(f"{out}/summaries")
     summaries = _pass_rows(
-        spark.read.parquet(f"{out}/summaries"), _KIND_RANGE, id=F.col("range"), src=F.col("bin"), q=F.col("net"), extra=F.col("least")
+        spark.read.schema(found.schema).parquet(f"{out}/summaries"), _KIND_RANGE, id=F.col("range"), src=F.col("bin"), q=F.col("net"), extra=F.col("least")
     )
 
     rows, results, replayed, last = state.unionByName(summaries), [], [], {}
     while True:
         _run_pass(rows).write.parquet(f"{out}/step-{len(results)}")
         step = spark.read.schema(PASS_SCHEMA).parquet(f"{out}/step-{len(results)}")
-        # At most one row per hot item, of which there are fewer than twice the shuffle partitions.
+        # At most one row per busy item, of which there are fewer than twice the shuffle partitions.
         stops = {r.goods_id: r.id for r in step.where(F.col("rec") == REC_STOP).select("goods_id", "id").collect()}
         going_on = F.col("goods_id").isin(*stops)
         results.append(step.where((F.col("rec") == REC_DECISION) | ~going_on))

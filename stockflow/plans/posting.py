@@ -58,20 +58,21 @@ class Posting:
 def post(wh: Warehouse, types: tuple[str, ...] | None = None) -> Posting:
     """Decide the feed (optionally only movements of the given exact types).
 
-    The checked movements are written once, below the checkpoint folder; the
-    decisions and the posting pass read them from there.
+    With very busy items the checked movements are written once, below the
+    checkpoint folder, and read from there.
     """
-    spark = wh.inventory_transactions.sparkSession
     moves = wh.inventory_transactions
     if types:
         moves = moves.filter(F.col("type").isin(*types))
-    checked = fresh_dir(spark, "checked-movements")
-    movement_rules(wh, moves, keep_comment=False).write.parquet(checked)
-    rules = spark.read.parquet(checked)
+    rules, busy = movement_rules(wh, moves, keep_comment=False), P.busy_items(moves)
+    if busy:
+        checked = fresh_dir(moves.sparkSession, "checked-movements")
+        rules.write.parquet(checked)
+        rules = moves.sparkSession.read.parquet(checked)
     valid = rules.filter(F.col("valid"))
     opening = opening_balances(wh)
     totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
-    return Posting(rules, P.posting_pass(opening, totals, valid), opening)
+    return Posting(rules, P.posting_pass(opening, totals, valid, busy), opening)
 
 
 def _decisions_out(posting: Posting) -> DataFrame:
@@ -122,7 +123,7 @@ def write_posting(
     _write_all(
         {
             f"{out}/quarantine": rules.filter(~F.col("valid")).select(*MOVEMENT_COLUMNS, "rules"),
-            f"{out}/pass": P.posting_pass(opening, totals, valid),
+            f"{out}/pass": P.posting_pass(opening, totals, valid, P.busy_items(moves)),
         }
     )
     passed = spark.read.parquet(f"{out}/pass")

@@ -13,8 +13,10 @@ from hypothesis import strategies as st
 
 from conftest import _norm, data_root, rows_of
 from posting_model import sequential_posting
+from stockflow.operators import posting as operator
 from stockflow.operators.posting import pass_balances, pass_decisions, posting_pass
 from stockflow.plans import posting
+from stockflow.sources.tables import load_warehouse
 
 
 def test_feed_matches_sequential_model(spark):
@@ -28,6 +30,18 @@ def test_feed_matches_sequential_model(spark):
     assert got_totals == {g: _norm(t) for g, t in totals.items()}
 
 
+def test_busy_items_match_sequential_model(spark, monkeypatch):
+    monkeypatch.setattr(operator, "SPLIT_FROM", 1)
+    root = data_root("sf0.001")
+    decisions, bins, totals = sequential_posting(root)
+    posted = posting.post(load_warehouse(spark, root))
+    assert operator.busy_items(load_warehouse(spark, root).inventory_transactions)
+    got = rows_of(posted.decisions.select("id", "goods_id", "type", "status", "reason"))
+    assert got == sorted((tuple(_norm(v) for v in r) for r in decisions), key=repr)
+    assert rows_of(posted.balances) == sorted(((loc, g, _norm(q)) for (loc, g), q in bins.items()), key=repr)
+    assert dict(rows_of(posted.totals)) == {g: _norm(t) for g, t in totals.items()}
+
+
 def test_odd_rows_match_sequential_model(spark):
     root = data_root("odd")
     decisions, _, _ = sequential_posting(root)
@@ -85,9 +99,10 @@ movement = st.tuples(
     moves=st.lists(movement, min_size=1, max_size=40),
     opening=st.dictionaries(st.tuples(st.integers(1, 4), st.integers(1, 3)), st.integers(0, 15), max_size=6),
     partitions=st.sampled_from([1, 3, 8]),
+    busy=st.sampled_from([[], [1], [1, 2, 3]]),
     ranges=st.sampled_from([1, 2, 5]),
 )
-def test_random_feeds_match_fold(spark, moves, opening, partitions, ranges):
+def test_random_feeds_match_fold(spark, moves, opening, partitions, busy, ranges):
     rows = [
         (i + 1, g, t, src if t != "IN" else None, dst if t != "OUT" else None, Decimal(q) / 2)
         for i, (t, g, src, dst, q) in enumerate(moves)
@@ -106,7 +121,7 @@ def test_random_feeds_match_fold(spark, moves, opening, partitions, ranges):
         )
         op = spark.createDataFrame(open_rows, "location_id bigint, goods_id bigint, quantity decimal(18,3)")
         tot = spark.createDataFrame(total_rows, "goods_id bigint, total_quantity decimal(18,3)")
-        passed = posting_pass(op, tot, valid, ranges).cache()
+        passed = posting_pass(op, tot, valid, busy, ranges).cache()
         got = {r["id"]: (r["status"], r["reason"]) for r in pass_decisions(passed).collect()}
         got_bins = {(r["location_id"], r["goods_id"]): r["quantity"] for r in pass_balances(passed).collect()}
         passed.unpersist()

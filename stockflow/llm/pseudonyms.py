@@ -39,7 +39,8 @@ FORMATS = re.compile(
     """,
     re.VERBOSE,
 )
-MAY_HOLD = re.compile(r"\d")
+# Everything but an e-mail address has a digit.
+MAY_HOLD = re.compile(r"[\d@]")
 
 
 class Permutation:

@@ -34,7 +34,8 @@ def _encoder(vocabulary: str):
     """A tokenizer for the vocabulary of a ``tokenizers`` byte-level BPE file.
 
     tiktoken gives the same ids as the file's own library in a quarter of the
-    time.  Byte-level files write each byte as a printable character.
+    time.  Byte-level files write each byte as a printable character.  The
+    file's added tokens have ids of their own wherever a text holds them.
     """
     import tiktoken
 
@@ -42,9 +43,9 @@ def _encoder(vocabulary: str):
     others = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     described = json.loads(vocabulary)
-    special = {t["content"] for t in described["added_tokens"]}
+    special = {t["content"]: t["id"] for t in described["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in word): i for word, i in described["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _cut(vocabulary: str, window: int):
@@ -57,7 +58,7 @@ def _cut(vocabulary: str, window: int):
             for at, to, _ in text_slices(batch.column(1)):
                 rows = []
                 for i in range(at, to):
-                    ids = encoder.encode_to_numpy(batch.column(1)[i].as_py() or "")
+                    ids = encoder.encode_to_numpy(batch.column(1)[i].as_py() or "", allowed_special="all")
                     ids = np.append(ids, END_ID).astype("<u4")
                     doc = batch.column(0)[i].as_py()
                     for start in range(0, len(ids), window):

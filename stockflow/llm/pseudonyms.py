@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import secrets
+from bisect import bisect_left
 from collections.abc import Iterator
 from datetime import date, timedelta
 from functools import lru_cache
@@ -21,7 +22,36 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 FIRST_DAY = date(1900, 1, 1)
-DAYS = (date(2100, 1, 1) - FIRST_DAY).days
+DAYS = [FIRST_DAY + timedelta(n) for n in range((date(2100, 1, 1) - FIRST_DAY).days)]
+# Up to the 12th of a month and later, apart: what can only be read day first then stays so.
+DAYS_BY_HALF = [d for d in DAYS if d.day <= 12], [d for d in DAYS if d.day > 12]
+# Places of year, month and day by separator; the first order that gives a date holds.
+DATE_ORDERS = {"-": [(0, 1, 2)], ".": [(2, 1, 0)], "/": [(2, 0, 1), (2, 1, 0)]}
+# Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "AO CV GW LY MZ PT ST",
+        26: "DZ IR IS TR",
+        27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+        28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 FORMATS = re.compile(
@@ -119,6 +149,13 @@ def _card(key: bytes, value: str) -> str | None:
     return _refill(value, new + luhn_digit(new))
 
 
+def account_number(value: str) -> str:
+    """What was found as an account number, without groups beyond its country's length."""
+    ends = [i for i, c in enumerate(value, 1) if c != " "]
+    end = ends[min(IBAN_LENGTHS.get(value[:2], len(ends)), len(ends)) - 1]
+    return value[:end] if value[end : end + 1] == " " else value
+
+
 def _iban(key: bytes, value: str) -> str | None:
     plain = value.replace(" ", "")
     if not 15 <= len(plain) <= 34 or iban_check(plain[:2], plain[4:]) != plain[2:4]:
@@ -130,15 +167,19 @@ def _iban(key: bytes, value: str) -> str | None:
 def _date(key: bytes, value: str) -> str | None:
     mark = next(c for c in value if not c.isdigit())
     fields = value.split(mark)
-    order = {"-": (0, 1, 2), ".": (2, 1, 0), "/": (2, 0, 1)}[mark]
-    try:
-        day = date(*(int(fields[i]) for i in order))
-    except ValueError:
+    for order in DATE_ORDERS[mark]:
+        try:
+            day = date(*(int(fields[i]) for i in order))
+            break
+        except ValueError:
+            continue
+    else:
         return None
-    number = (day - FIRST_DAY).days
-    if not 0 <= number < DAYS:
+    if not DAYS[0] <= day <= DAYS[-1]:
         return None
-    day = FIRST_DAY + timedelta(Permutation(key, "date", DAYS)(number))
+    late = day.day > 12
+    days = DAYS_BY_HALF[late]
+    day = days[Permutation(key, f"date/{late:d}", len(days))(bisect_left(days, day))]
     padded = all(len(f) > 1 for f in fields)
     for i, part in zip(order, (day.year, day.month, day.day), strict=True):
         fields[i] = f"{part:02d}" if padded else str(part)
@@ -202,17 +243,20 @@ def pseudonym(key: bytes, kind: str, value: str) -> str | None:
 def pseudonymize(key: bytes, text: str) -> tuple[str, list[str]]:
     """Replace the personal data of a text; also return the kinds of what was replaced."""
     found: list[str] = []
-
-    def replace(match: re.Match) -> str:
+    if not MAY_HOLD.search(text):
+        return text, found
+    parts, done, at = [], 0, 0
+    while match := FORMATS.search(text, at):
         kind = next(k for k in REPLACE if match[k] is not None)
-        new = pseudonym(key, kind, match[kind])
-        if new is None:
-            return match[0]
-        found.append(kind)
-        start = match.start(kind) - match.start()
-        return match[0][:start] + new + match[0][start + len(match[kind]) :]
-
-    return (FORMATS.sub(replace, text) if MAY_HOLD.search(text) else text), found
+        start, value, at = match.start(kind), match[kind], match.end()
+        if kind == "iban":
+            value = account_number(value)
+        new = pseudonym(key, kind, value)
+        if new is not None:
+            found.append(kind)
+            parts += text[done:start], new
+            done = at = start + len(value)
+    return "".join([*parts, text[done:]]), found
 
 
 def _replace_texts(key: bytes):
@@ -233,7 +277,8 @@ def replace_personal_data(docs: DataFrame, text_col: str = "text", key: str | No
 
     E-mail and IP addresses, phone numbers, card numbers with a right check
     digit, IBANs, US social security numbers, full dates and assigned hex
-    secrets are replaced; numbers that fail their check stay.  All columns are
+    secrets are replaced; numbers that fail their check stay.  Dates with
+    slashes are read month first, or else day first.  All columns are
     returned, then ``replaced``, the kinds of what was replaced in order of
     appearance (a column of that name gives way).  Null texts stay null.
 

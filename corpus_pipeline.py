@@ -19,13 +19,15 @@ from stockflow.llm.storage import saved
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a language; label the unlabelled ones.
+    """Drop documents without words; label the unlabelled ones.
 
-    Only texts that are null or have no letter are rejected.
+    Only texts that are null or have no letter are rejected.  Where no
+    document has a label to learn from, the others stay unlabelled.
     """
     found = identify_language(F.col("text"), train_on_documents(docs, F.lit(True)))
-    columns = [F.coalesce("lang", "found.lang").alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
-    return docs.select("*", found.alias("found")).where(F.col("found.lang") != UNDETERMINED).select(*columns)
+    label = F.coalesce("lang", F.nullif("found.lang", F.lit(UNDETERMINED)))
+    columns = [label.alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
+    return docs.where(F.col("text").rlike(r"\p{L}")).select("*", found.alias("found")).select(*columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,9 @@ def test_stages(spark, tmp_path):
     assert sorted(r["doc_id"] or 0 for r in distinct) == [0, 1, 5]
     assert not any("555-7713" in r["text"] for r in private)
     assert all(not rows for rows in kept[5:])
+
+
+def test_unlabelled_documents_stay(spark, tmp_path):
+    rows = [(1, "some words", None, "a", 10), (2, "12 34", None, "a", 5), (3, None, None, "a", None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).collect()
+    assert [tuple(r) for r in kept] == rows[:1]

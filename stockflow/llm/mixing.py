@@ -1,24 +1,28 @@
 """Mix sources, languages and topics to target shares of tokens.
 
 Iterative proportional fitting rakes the token counts of all (source,
-language, topic) cells until every margin has its target.  A cell's fitted
-tokens over its own are the probability with which its documents are sampled.
+language, topic) cells until every margin has its target.  A cell's documents are sampled
+with the product of three factors, one from each margin, or 1 if that is less.
+Sources may be any number: their factors are found where their cells are, and
+only the totals by language and topic pass through the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import or_
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stockflow.llm.storage import saved
+
 MARGINS = ("source", "lang", "topic")
-# Categories named per margin, by tokens; all others together are one more.
-NAMED = {"source": 500, "lang": 60, "topic": 20}
-OTHER, UNKNOWN = "(other)", "(unknown)"
+UNKNOWN = "(unknown)"
 # Target shares follow actual shares to this power: below 1, small categories gain.
 TEMPER = 0.7
 KEEP = 0.6
@@ -38,40 +42,109 @@ def topic_of(lower: Column, topics: Mapping[str, tuple[str, ...]] = TOPICS) -> C
     return F.coalesce(*found, F.lit("general"))
 
 
-def fit_margins(tokens: np.ndarray, targets: list[np.ndarray], total: float, rounds: int = 500) -> np.ndarray:
-    """Rake a table to target shares of ``total`` without exceeding any of its cells.
+def _fill(tokens: np.ndarray, weights: np.ndarray, group: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Shares of ``tokens``, in proportion to ``weights`` but at most 1, that give each group what it wants."""
+    full = np.zeros(len(tokens), bool)
+    while True:
+        left = wanted - np.bincount(group, tokens * full, len(wanted))
+        open_ = np.bincount(group, tokens * weights * ~full, len(wanted))
+        factor = np.divide(left.clip(0), open_, out=np.zeros(len(wanted)), where=open_ > 0)
+        share = factor[group] * weights
+        over = ~full & (share >= 1)
+        if not over.any():
+            return np.where(full, 1.0, share)
+        full |= over
+
+
+def _fit_sources(names: list[list[str]], factors: list[np.ndarray], unit: float | None = None):
+    """Fit each source's cells to what it wants, given the factors of languages and topics.
+
+    Returns the cells' probabilities or, with ``unit``, the fitted tokens by
+    language and topic, and those of them in cells not kept whole.  They are whole numbers of units, so that their sums
+    don't depend on the order of tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fitted = np.zeros([2, *(len(n) for n in names)], np.int64)
+        for batch in batches:
+            group = batch["cells"].value_parent_indices()
+            *columns, tokens = batch["cells"].flatten().flatten()
+            lang, topic = (pc.index_in(c, value_set=pa.array(n, pa.string())).to_numpy() for c, n in zip(columns, names, strict=True))
+            tokens = tokens.to_numpy()
+            share = _fill(tokens, factors[0][lang] * factors[1][topic], group.to_numpy(), batch["wanted"].to_numpy())
+            if unit:
+                units = np.rint(share * tokens / unit).astype(np.int64)
+                np.add.at(fitted[0], (lang, topic), units)
+                np.add.at(fitted[1], (lang, topic), units * (share < 1))
+            else:
+                yield pa.record_batch([batch["source"].take(group), *columns, pa.array(share)], names=[*MARGINS, "probability"])
+        if unit:
+            at = np.nonzero(fitted[0])
+            columns = [*at, fitted[0][at], fitted[1][at]]
+            yield pa.record_batch([pa.array(c.astype(np.int64)) for c in columns], names=["lang", "topic", "fitted", "partial"])
+
+    return run
+
+
+def _wanted_by_source(sources: DataFrame, targets: Mapping[str, float] | None, total: float) -> DataFrame:
+    """Add the tokens ``wanted`` of each source: ``total`` by targets, but no more than it has."""
+    if targets:
+        given = sources.sparkSession.createDataFrame([(k, float(v)) for k, v in targets.items()], "source string, target double")
+        sources = sources.join(given, "source", "left")
+    else:
+        sources = sources.withColumn("target", F.pow("has", F.lit(TEMPER)))
+    # Decimals have the same sum in any order.
+    target, rate = F.coalesce(F.col("target"), F.lit(0)).cast("decimal(28,12)"), 0.0
+    while True:
+        open_ = F.col("has") > target.cast("double") * rate
+        whole, shared = sources.agg(F.sum(F.when(~open_, F.col("has"))), F.sum(F.when(open_, target))).first()
+        higher = (total - (whole or 0)) / float(shared) if shared else 0.0
+        if higher <= rate * (1 + 1e-12):
+            return sources.withColumn("wanted", F.least(F.col("has").cast("double"), target.cast("double") * rate)).drop("target")
+        rate = higher
+
+
+def fit_margins(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], keep: float, rounds: int = 500) -> DataFrame:
+    """Sampling probabilities of cells (source, lang, topic, tokens) that give every margin its target.
 
     A category whose target exceeds what it has is kept whole, and the others
     share its shortfall in proportion.
     """
-    axes = range(tokens.ndim)
-    others = [tuple(a for a in axes if a != axis) for axis in axes]
-    wanted = []
-    for axis, target in enumerate(targets):
-        has, want = tokens.sum(axis=others[axis]), np.zeros(len(target))
-        open_ = np.ones(len(target), bool)
-        while open_.any() and target[open_].sum() > 0:
-            want[open_] = (total - want[~open_].sum()) * target[open_] / target[open_].sum()
-            over = open_ & (want > has)
-            if not over.any():
-                break
-            want[over], open_[over] = has[over], False
-        wanted.append(want)
-    fitted = tokens * min(1.0, total / max(tokens.sum(), 1))
+    cell = F.struct("lang", "topic", "tokens")
+    sources = cells.groupBy("source").agg(F.sum("tokens").alias("has"), F.sort_array(F.collect_list(cell)).alias("cells"))
+    sources = saved(sources, "sources")
+    table = sources.select(F.inline("cells")).groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).collect()
+    total = keep * sum(r["tokens"] for r in table)
+    names, wanted = [], []
+    for margin in MARGINS[1:]:
+        names.append(sorted({r[margin] for r in table}))
+        has = np.array([sum(r["tokens"] for r in table if r[margin] == name) for name in names[-1]], float)
+        given = targets.get(margin)
+        target = np.array([given.get(name, 0.0) for name in names[-1]], float) if given else has**TEMPER
+        weights = np.divide(target, has, out=np.zeros(len(has)), where=has > 0)
+        wanted.append(has * _fill(has, weights, np.zeros(len(has), int), np.array([total])))
+    sources = saved(_wanted_by_source(sources, targets.get("source"), total), "wanted")
+
+    factors, before, unit = [np.ones(len(n)) for n in names], 0.0, max(total, 1) * 2**-60
     for _ in range(rounds):
-        before = fitted
-        for axis, want in enumerate(wanted):
-            has = fitted.sum(axis=others[axis])
-            ratio = np.divide(want, has, out=np.zeros_like(want), where=has > 0)
-            fitted = np.minimum(fitted * np.expand_dims(ratio, others[axis]), tokens)
+        sums = sources.mapInArrow(_fit_sources(names, factors, unit), "lang long, topic long, fitted long, partial long")
+        fitted, partial = np.zeros([2, *(len(n) for n in names)])
+        for lang, topic, *units in sums.groupBy("lang", "topic").agg(F.sum("fitted"), F.sum("partial")).collect():
+            fitted[lang, topic], partial[lang, topic] = (u * unit for u in units)
         if np.abs(fitted - before).sum() <= 1e-6 * total:
             break
-    return fitted
-
-
-def _tempered(tokens: np.ndarray, power: float) -> np.ndarray:
-    shares = (tokens / max(tokens.sum(), 1)) ** power * (tokens > 0)
-    return shares / max(shares.sum(), 1e-300)
+        before, whole, old = fitted, fitted - partial, [f.copy() for f in factors]
+        # Languages and topics are raked together before the sources are fitted again; only cells not kept whole can gain.
+        for _ in range(100):
+            for axis, want in enumerate(wanted):
+                kept, rest = whole.sum(axis=1 - axis), partial.sum(axis=1 - axis)
+                gain = np.divide(want - kept, rest, out=np.ones(len(want)), where=rest > 0)
+                loss = np.divide(want, kept + rest, out=np.ones(len(want)), where=kept + rest > 0)
+                ratio = np.where(want > kept + rest, gain, loss)
+                factors[axis] = np.clip(factors[axis] * ratio, old[axis] / 10, old[axis] * 10).clip(0, 1e50)
+                partial = partial * np.expand_dims(ratio, 1 - axis)
+    schema = ", ".join(f"{m} string" for m in MARGINS) + ", probability double"
+    return saved(sources.mapInArrow(_fit_sources(names, factors), schema), "chances")
 
 
 def mixture(
@@ -106,31 +179,7 @@ def mixture(
         (F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text), F.lit(1 << 40)) / float(1 << 40)).alias("draw"),
     )
     rows = rows.withColumn("topic", topic_of(F.col("lower"))).drop("lower")
-    # Only the largest categories pass through the driver by name, so the table of cells is bounded.
-    totals = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens")).persist()
-    named = {}
-    for margin in MARGINS:
-        largest = totals.groupBy(margin).agg(F.sum("tokens").alias("tokens")).orderBy(F.desc("tokens"), margin)
-        named[margin] = [r[0] for r in largest.limit(NAMED[margin]).collect()]
-    name = {m: F.when(F.col(m).isin(named[m]), F.col(m)).otherwise(OTHER) if named[m] else F.lit(OTHER) for m in MARGINS}
-    cells = totals.groupBy(*(name[m].alias(m) for m in MARGINS)).agg(F.sum("tokens").alias("tokens")).toPandas()
-    totals.unpersist()
-
-    categories = [[*named[m], OTHER] for m in MARGINS]
-    place = tuple(cells[m].map({c: i for i, c in enumerate(k)}).to_numpy(int) for m, k in zip(MARGINS, categories, strict=True))
-    tokens = np.zeros([len(k) for k in categories])
-    tokens[place] = cells["tokens"]
-    shares = []
-    for axis, (margin, known) in enumerate(zip(MARGINS, categories, strict=True)):
-        has = tokens.sum(axis=tuple(a for a in range(3) if a != axis))
-        given = (targets or {}).get(margin)
-        shares.append(np.array([given.get(c, 0.0) for c in known]) if given else _tempered(has, TEMPER))
-    fitted = fit_margins(tokens, shares, keep * tokens.sum())
-    cells["probability"] = np.divide(fitted, tokens, out=np.zeros_like(tokens), where=tokens > 0)[place]
-    schema = ", ".join(f"cell_{m} string" for m in MARGINS) + ", probability double"
-    chances = docs.sparkSession.createDataFrame(cells.drop(columns="tokens").values.tolist(), schema)
-
-    same_cell = [name[m] == F.col(f"cell_{m}") for m in MARGINS]
-    matched = rows.join(F.broadcast(chances), same_cell, "left")
+    cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
+    matched = rows.join(fit_margins(cells, targets or {}, keep), list(MARGINS), "left")
     sampled = (F.col("draw") < F.col("probability")) & (F.col("tokens") > 0)
     return matched.select("document", *MARGINS, "tokens", "probability", sampled.alias("sampled"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 import secrets
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from functools import lru_cache
 from hashlib import blake2b
@@ -25,8 +25,8 @@ FIRST_DAY = date(1900, 1, 1)
 DAYS = [FIRST_DAY + timedelta(n) for n in range((date(2100, 1, 1) - FIRST_DAY).days)]
 # Up to the 12th of a month and later, apart: what can only be read day first then stays so.
 DAYS_BY_HALF = [d for d in DAYS if d.day <= 12], [d for d in DAYS if d.day > 12]
-# Places of year, month and day by separator; the first order that gives a date holds.
-DATE_ORDERS = {"-": [(0, 1, 2)], ".": [(2, 1, 0)], "/": [(2, 0, 1), (2, 1, 0)]}
+# Places of year, month and day by separator where the year stands last; the first order that gives a date holds.
+DATE_ORDERS = {".": [(2, 1, 0)], "/": [(2, 0, 1), (2, 1, 0)], "-": [(2, 0, 1), (2, 1, 0)]}
 # Characters of an account number by country.
 IBAN_LENGTHS = {
     country: length
@@ -59,12 +59,12 @@ FORMATS = re.compile(
     (?P<email>[\w.+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24})
   | (?<=[:=])\s{0,4}["']?(?P<secret>(?=[a-z]*\d)[0-9a-f]{32,128}|(?=[A-Z]*\d)[0-9A-F]{32,128})\b
   | (?P<iban>\b[A-Z]{2}\d{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<date>(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4})(?![\d-]))
+  | (?P<date>(?<![\d.-])(?:\d{4}(?P<mark>[/-])\d{2}(?P=mark)\d{2}|\d{1,2}(?P<sign>[./-])\d{1,2}(?P=sign)\d{4})(?![\d-]))
   | (?P<phone>(?<!\d)(?:\+1[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]\d{4}(?!\d)
              |(?<!\d)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,5}(?!\d)
              |(?<![\d.-])\d{3}(?P<dot>[.-])\d{3}(?P=dot)\d{4}(?![\d-]))
   | (?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-  | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4})(?!\d))
+  | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?P<gap>[ -])(?:\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{6}(?P=gap)\d{4,5}))(?!\d))
   | (?P<address>(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\d|\.\d))
     """,
     re.VERBOSE,
@@ -167,7 +167,7 @@ def _iban(key: bytes, value: str) -> str | None:
 def _date(key: bytes, value: str) -> str | None:
     mark = next(c for c in value if not c.isdigit())
     fields = value.split(mark)
-    for order in DATE_ORDERS[mark]:
+    for order in [(0, 1, 2)] if len(fields[0]) == 4 else DATE_ORDERS[mark]:
         try:
             day = date(*(int(fields[i]) for i in order))
             break
@@ -234,24 +234,26 @@ REPLACE = {
 }
 
 
-@lru_cache(maxsize=65_536)
 def pseudonym(key: bytes, kind: str, value: str) -> str | None:
     """The pseudonym of a value found as ``kind``; None if it isn't valid."""
     return REPLACE[kind](key, value)
 
 
-def pseudonymize(key: bytes, text: str) -> tuple[str, list[str]]:
-    """Replace the personal data of a text; also return the kinds of what was replaced."""
+def pseudonymize(key: bytes, text: str, replace: Callable = pseudonym) -> tuple[str, list[str]]:
+    """Replace the personal data of a text; also return the kinds of what was replaced.
+
+    Where a find proves invalid, the search goes on inside it.
+    """
     found: list[str] = []
     if not MAY_HOLD.search(text):
         return text, found
     parts, done, at = [], 0, 0
     while match := FORMATS.search(text, at):
         kind = next(k for k in REPLACE if match[k] is not None)
-        start, value, at = match.start(kind), match[kind], match.end()
+        start, value = match.start(kind), match[kind]
         if kind == "iban":
             value = account_number(value)
-        new = pseudonym(key, kind, value)
+        new, at = replace(key, kind, value), start + 1
         if new is not None:
             found.append(kind)
             parts += text[done:start], new
@@ -263,8 +265,9 @@ def _replace_texts(key: bytes):
     schema = pa.schema([("text", pa.string()), ("replaced", pa.list_(pa.string()))])
 
     def run(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = lru_cache(maxsize=65_536)(pseudonym)
         for column in texts:
-            out = [(None, []) if t is None else pseudonymize(key, t) for t in column.to_pylist()]
+            out = [(None, []) if t is None else pseudonymize(key, t, known) for t in column.to_pylist()]
             yield pa.StructArray.from_arrays(
                 [pa.array([x[i] for x in out], f.type) for i, f in enumerate(schema)], fields=list(schema)
             )
@@ -278,7 +281,8 @@ def replace_personal_data(docs: DataFrame, text_col: str = "text", key: str | No
     E-mail and IP addresses, phone numbers, card numbers with a right check
     digit, IBANs, US social security numbers, full dates and assigned hex
     secrets are replaced; numbers that fail their check stay.  Dates with
-    slashes are read month first, or else day first.  All columns are
+    slashes or hyphens and the year at the end are read month first, or else
+    day first.  All columns are
     returned, then ``replaced``, the kinds of what was replaced in order of
     appearance (a column of that name gives way).  Null texts stay null.
 

@@ -9,10 +9,8 @@ task at any size of corpus.
 
 from __future__ import annotations
 
-import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -22,30 +20,10 @@ from pyspark.sql import functions as F
 
 from stockflow.llm.storage import saved
 from stockflow.llm.text import text_slices
+from stockflow.llm.vocabulary import ByteLevelTokens
 
 POOL_DOCUMENTS = 32_768
 END_ID = 0
-# The split pattern that byte-level BPE vocabularies of this kind are made with.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-@lru_cache(maxsize=1)
-def _encoder(vocabulary: str):
-    """A tokenizer for the vocabulary of a ``tokenizers`` byte-level BPE file.
-
-    tiktoken gives the same ids as the file's own library in a quarter of the
-    time.  Byte-level files write each byte as a printable character.  The
-    file's added tokens have ids of their own wherever a text holds them.
-    """
-    import tiktoken
-
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    described = json.loads(vocabulary)
-    special = {t["content"]: t["id"] for t in described["added_tokens"]}
-    ranks = {bytes(byte_of[c] for c in word): i for word, i in described["model"]["vocab"].items() if word not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def _cut(vocabulary: str, window: int):
@@ -53,12 +31,12 @@ def _cut(vocabulary: str, window: int):
     names = ["id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        tokens = ByteLevelTokens(vocabulary, match_added=True)
         for batch in batches:
             for at, to, _ in text_slices(batch.column(1)):
                 rows = []
                 for i in range(at, to):
-                    ids = encoder.encode_to_numpy(batch.column(1)[i].as_py() or "", allowed_special="all")
+                    ids = tokens.ids(batch.column(1)[i].as_py() or "")
                     ids = np.append(ids, END_ID).astype("<u4")
                     doc = batch.column(0)[i].as_py()
                     for start in range(0, len(ids), window):

@@ -1,16 +1,31 @@
 """Corpus jobs over the tables of a folder.
 
 Each function takes the session and the folder of ``documents.parquet``,
-``embeddings.parquet`` and ``labels.parquet`` and applies one operator to a
+``embeddings.parquet``, ``labels.parquet`` and ``benchmark.parquet`` and applies one operator to a
 whole table.
 """
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.llm import fingerprint, language_id, mixing, near_dedup, packing, pseudonyms, quantized_search, sharding, substring_dedup, toxicity
+from stockflow.llm import (
+    decontamination,
+    fingerprint,
+    language_id,
+    mixing,
+    near_dedup,
+    packing,
+    pseudonyms,
+    quantized_search,
+    sharding,
+    substring_dedup,
+    token_alignment,
+    toxicity,
+)
 
 SHARDS = 40
 
@@ -95,3 +110,32 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_on_labels(docs, _table(spark, folder, "labels"), ~held_out)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "lang_threshold", "flagged")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer align in each document.
+
+    ``tokenizers`` is the folder of both files; default: TOKENIZER_DIR.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        vocabulary = file.read()
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), vocabulary, model)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents repeat ten words or more of a benchmark item, which items, and where."""
+    found = decontamination.benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    items = F.array_sort(F.transform("items", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+        "spans",
+    )

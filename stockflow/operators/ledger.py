@@ -10,7 +10,7 @@ rules; see :mod:`stockflow.operators.posting` for that.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import to_qty, wall_time
@@ -189,3 +189,39 @@ def ledger_reconciliation(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         to_qty(rq).alias("rebuilt_quantity"),
         to_qty(sq - rq).alias("difference"),
     )
+
+
+def monthly_statement(goods: DataFrame, opening: DataFrame, ledger: DataFrame, first: str, last: str) -> DataFrame:
+    """Opening stock, receipts, shipments and closing stock of each item in each month.
+
+    ``first`` and ``last`` are days of the period's first and last month.
+    Movements count in the month of their business time; those before the
+    period are part of the first opening.  One row per item and month unless
+    all four quantities are 0.  The grid of items and months is 36 rows an
+    item for three years, and everything is summed in one shuffle by item.
+    """
+    first, last = (F.trunc(F.lit(day).cast("date"), "month") for day in (first, last))
+    before = F.add_months(first, -1)
+    zero = F.lit(0).cast(QTY)
+    grid = goods.select(
+        F.col("id").alias("goods_id"), "customer_id", F.explode(F.sequence(before, last, F.expr("interval 1 month"))).alias("month")
+    )
+    month = F.greatest(F.trunc("transaction_datetime", "month"), before)
+    received, shipped = (F.when(F.col("type") == t, F.col("quantity")).otherwise(zero) for t in ("IN", "OUT"))
+    flows = ledger.where("type IN ('IN', 'OUT')").select("goods_id", month.alias("month"), received.alias("received"), shipped.alias("shipped"))
+    flows = flows.unionByName(opening.select("goods_id", before.alias("month"), F.col("quantity").alias("received"), zero.alias("shipped")))
+    flows = flows.groupBy("goods_id", "month").agg(F.sum("received").alias("received"), F.sum("shipped").alias("shipped"))
+    flows = grid.join(flows, ["goods_id", "month"], "left").fillna(0, ["received", "shipped"])
+    upto = Window.partitionBy("goods_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    closing = F.sum(F.col("received") - F.col("shipped")).over(upto)
+    return (
+        flows.withColumn("closing", closing)
+        .where((F.col("month") >= first) & ((F.col("received") != 0) | (F.col("shipped") != 0) | (F.col("closing") != 0)))
+        .select(
+            "goods_id",
+            "month",
+            "customer_id",
+            to_qty(F.col("closing") - F.col("received") + F.col("shipped")).alias("opening"),
+            *(to_qty(F.col(c)).alias(c) for c in ("received", "shipped", "closing")),
+        )
+    )

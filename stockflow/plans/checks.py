@@ -15,7 +15,7 @@ from stockflow.model import TABLES, WAREHOUSE_TABLES
 from stockflow.operators import checks as C
 from stockflow.operators.validity import opening_rules
 from stockflow.session import fresh_dir
-from stockflow.sources.tables import load_warehouse
+from stockflow.sources.tables import Warehouse, load_warehouse
 
 
 def _key_sql(table: str) -> str:
@@ -249,15 +249,23 @@ def data_quality_report(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/summary")
 
 
-def _load(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
-    """Validate a table, write accepted rows and rejects, return one result per row."""
-    out = out or fresh_dir(spark, f"load-{table}")
-    wh = _wh(spark, root)
-    C.row_rules(wh, table).write.parquet(f"{out}/_checked")
-    checked = spark.read.parquet(f"{out}/_checked")
+def load_table(wh: Warehouse, table: str, out: str) -> DataFrame:
+    """Check a table's rows against ``wh``; write those accepted and, with their rules, the rejects.
+
+    Returns every row with ``accepted`` and ``rules``.
+    """
+    spark = wh.table(table).sparkSession
+    rules = opening_rules(wh) if table == "goods_locations" else C.row_rules(wh, table)
+    rules.write.parquet(f"{out}/_checked/{table}")
+    checked = spark.read.parquet(f"{out}/_checked/{table}")
     cols = TABLES[table].column_names
     checked.filter(F.col("accepted")).select(*cols).write.parquet(f"{out}/{table}")
     checked.filter(~F.col("accepted")).select(*cols, "rules").write.parquet(f"{out}/{table}_rejects")
+    return checked
+
+
+def _load(spark: SparkSession, root: str, table: str, out: str | None) -> DataFrame:
+    checked = load_table(_wh(spark, root), table, out or fresh_dir(spark, f"load-{table}"))
     return checked.select("id", "accepted", "rules")
 
 
@@ -289,11 +297,5 @@ def record_packing_lists(spark: SparkSession, root: str, out: str | None = None)
 
 def load_opening_stock(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Place opening stock in bins; bad snapshot rows go to quarantine."""
-    out = out or fresh_dir(spark, "load-opening")
-    opening_rules(_wh(spark, root)).write.parquet(f"{out}/_checked")
-    checked = spark.read.parquet(f"{out}/_checked")
-    checked.filter(F.col("accepted")).select("location_id", "goods_id", "quantity").write.parquet(
-        f"{out}/goods_locations"
-    )
-    checked.filter(~F.col("accepted")).write.parquet(f"{out}/goods_locations_rejects")
-    return checked
+    checked = load_table(_wh(spark, root), "goods_locations", out or fresh_dir(spark, "load-opening"))
+    return checked.select("location_id", "goods_id", "quantity", "accepted", "rules")

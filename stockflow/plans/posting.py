@@ -285,6 +285,18 @@ def zero_balance_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def reconcile_totals(posted: PostingOutputs) -> DataFrame:
+    """Each item's new total beside the sum of its closing balances."""
+    sums = posted.balances.groupBy("goods_id").agg(F.sum("quantity").alias("_calc"))
+    return posted.totals.join(sums, posted.totals["id"] == sums["goods_id"], "left").select(
+        "id",
+        "name",
+        to_qty(F.col("total_quantity")).alias("total_quantity"),
+        to_qty(F.col("_calc")).alias("calculated_total"),
+        F.coalesce(F.col("total_quantity") == F.col("_calc"), F.lit(False)).alias("matches"),
+    )
+
+
 def post_and_reconcile(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """End-of-day close: post, then compare new totals with closing balances.
 
@@ -293,15 +305,7 @@ def post_and_reconcile(spark: SparkSession, root: str, out: str | None = None) -
     wh = load_warehouse(spark, root)
     out = out or fresh_dir(spark, "close")
     res = write_posting(spark, wh, out)
-    sums = res.balances.groupBy("goods_id").agg(F.sum("quantity").alias("_calc"))
-    rec = res.totals.join(sums, res.totals["id"] == sums["goods_id"], "left").select(
-        "id",
-        "name",
-        to_qty(F.col("total_quantity")).alias("total_quantity"),
-        to_qty(F.col("_calc")).alias("calculated_total"),
-        F.coalesce(F.col("total_quantity") == F.col("_calc"), F.lit(False)).alias("matches"),
-    )
-    rec.write.parquet(f"{out}/reconciliation")
+    reconcile_totals(res).write.parquet(f"{out}/reconciliation")
     return spark.read.parquet(f"{out}/reconciliation")
 
 

@@ -1,4 +1,4 @@
-"""A plain sequential model of posting, used as the reference in tests.
+"""A plain sequential model of posting, used as the yardstick in tests.
 
 It reads the raw tables with DuckDB and applies movements one at a time, in
 ascending id, exactly as the posting rules describe.

@@ -370,29 +370,53 @@ def assign_ids(existing: DataFrame, rows: DataFrame, order_by: list[str], key: s
     return supplied.unionByName(numbered.select(*rows.columns))
 
 
+def _claim(rows: DataFrame, stored: DataFrame, column: str, rule: str) -> DataFrame:
+    """Add ``rule`` to rows whose value is stored already, or held by an earlier row without faults."""
+    held = stored.select(column).where(F.col(column).isNotNull()).distinct().withColumn("_stored", F.lit(True))
+    rows = rows.join(held, column, "left")
+    first = rows.where("size(rules) = 0 AND _stored IS NULL").groupBy(column).agg(F.min("_place").alias("_first"))
+    rows = rows.join(first, column, "left")
+    taken = F.coalesce(F.col("_stored") | (F.col("_place") > F.col("_first")), F.lit(False))
+    added = F.when(taken, F.array_append("rules", F.lit(rule))).otherwise(F.col("rules"))
+    return rows.withColumn("rules", added).drop("_stored", "_first")
+
+
 def append_rows(
     wh: Warehouse, table: str, rows: DataFrame, now, on_error: str = "quarantine", order_by: list[str] | None = None
 ):
-    """Insert rows into a table: defaults, new ids, then every table rule.
+    """Insert rows into a table: defaults, every table rule, then new ids.
+
+    Rows are taken in ``order_by`` order (default: their first non-id column).
+    An id or a name belongs to the stored row that has it, or else to the
+    first row without other faults; a rejected row holds nothing.  Accepted
+    rows without an id are numbered without gaps after the highest id.
 
-    Rows without an id are numbered after the highest stored id in
-    ``order_by`` order (default: the rows' first non-id column).
     Returns ``(warehouse, rejects)``.  With ``on_error='fail'`` any reject
-    raises and nothing is inserted, as a single multi-row INSERT would;
-    with ``'quarantine'`` the valid rows go in and the rest come back with
-    the rules they broke.
+    raises and nothing is inserted, as a single multi-row INSERT would; with
+    ``'quarantine'`` the valid rows go in and the rest come back with the
+    rules they broke.  Balances have no id: repeated ones are all rejected.
     """
-    from stockflow.operators.checks import split_valid
+    from stockflow.operators.checks import RULE_ORDER, incoming_rules, split_valid
 
-    spec = TABLES[table]
+    spec, stored = TABLES[table], wh.table(table)
     filled = apply_defaults(rows, table, now).select(*spec.column_names)
     if spec.key == ("id",):
-        order = order_by or [c for c in rows.columns if c != "id"][:1]
-        filled = assign_ids(wh.table(table), filled, order)
-    valid, rejects = split_valid(wh, table, filled)
-    if on_error == "fail" and rejects.limit(1).count() > 0:
+        placed = number_rows(filled, order_by or [c for c in rows.columns if c != "id"][:1], 0, "_place")
+        # Places stand in for ids, which rows may lack or share.
+        faults = incoming_rules(wh, table, placed.withColumn("id", F.col("_place")).drop("_place"))
+        faults = faults.select(F.col("id").alias("_place"), F.array_remove("rules", "unique_name").alias("rules"))
+        checked = _claim(placed.join(faults, "_place"), stored, "id", "primary_key")
+        if spec.unique_name:
+            checked = _claim(checked, stored, "name", "unique_name")
+        ordered = F.filter(F.array(*map(F.lit, RULE_ORDER)), lambda r: F.array_contains("rules", r))
+        checked = checked.withColumn("rules", ordered).checkpoint()
+        rejects = checked.where("size(rules) > 0").select(*spec.column_names, "rules")
+        valid = assign_ids(stored, checked.where("size(rules) = 0").drop("rules"), ["_place"]).select(*spec.column_names)
+    else:
+        valid, rejects = split_valid(wh, table, filled)
+    if on_error == "fail" and not rejects.isEmpty():
         raise ValueError(f"rows rejected by the rules of {table}")
-    return wh.with_table(table, wh.table(table).unionByName(valid)), rejects
+    return wh.with_table(table, stored.unionByName(valid)), rejects
 
 
 def update_rows(target: DataFrame, changes: DataFrame, key: list[str], now=None) -> tuple[DataFrame, DataFrame]:

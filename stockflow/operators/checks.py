@@ -301,10 +301,7 @@ def split_valid(wh: Warehouse, table: str, rows: DataFrame, replace: bool = Fals
     """
     spec = TABLES[table]
     key = list(spec.key)
-    if table == "inventory_transactions":
-        checked = _movement_rows(wh, rows)
-    else:
-        checked = row_rules(wh, table, rows)
+    checked = incoming_rules(wh, table, rows)
     stored = wh.table(table)
     if replace:
         stored = stored.join(rows.select(*key), key, "left_anti")
@@ -330,6 +327,6 @@ def split_valid(wh: Warehouse, table: str, rows: DataFrame, replace: bool = Fals
     return valid, rejects
 
 
-def _movement_rows(wh: Warehouse, rows: DataFrame) -> DataFrame:
-    """Movement rules for incoming rows, one output row per incoming row."""
-    return movement_rules_by_lookup(wh, rows)
+def incoming_rules(wh: Warehouse, table: str, rows: DataFrame) -> DataFrame:
+    """Incoming rows of any table with the rules they break, one output row per incoming row."""
+    return movement_rules_by_lookup(wh, rows) if table == "inventory_transactions" else row_rules(wh, table, rows)

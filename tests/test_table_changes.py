@@ -49,12 +49,12 @@ def test_split_valid_checks_against_stored_rows(spark, wh):
         spark,
         [
             (10, "Brand New Ltd.", None, None, "070 1111 2222", "5 Quay", T0, 1),
-            (11, "Alder Pump Works", None, None, "070 1111 2223", "6 Quay", T0, 1),  # stored name
-            (12, "Short Phone Co.", None, None, "070 11", "7 Quay", T0, 1),
+            (11, "Bramble Freight", None, None, "070 1111 2223", "6 Quay", T0, 1),  # stored name
+            (17, "Short Phone Co.", None, None, "070 11", "7 Quay", T0, 1),
             (13, "No Address Co.", None, None, "070 1111 2224", None, T0, 2),
-            (1, "Taken Id Co.", None, None, "070 1111 2225", "8 Quay", T0, 1),  # stored id
+            (12, "Taken Id Co.", None, None, "070 1111 2225", "8 Quay", T0, 1),  # stored id
             (14, "Twin Co.", None, None, "070 1111 2226", "9 Quay", T0, 1),
-            (15, "Twin Co.", None, None, "070 1111 2227", "9 Quay", T0, 1),
+            (18, "Twin Co.", None, None, "070 1111 2227", "9 Quay", T0, 1),
         ],
     )
     valid, rejects = split_valid(wh, "customers", incoming)
@@ -62,43 +62,73 @@ def test_split_valid_checks_against_stored_rows(spark, wh):
     got = {r["id"]: r["rules"] for r in rejects.collect()}
     assert got == {
         11: ["unique_name"],
-        12: ["phone_length"],
+        17: ["phone_length"],
         13: ["not_null", "domain"],
-        1: ["primary_key"],
+        12: ["primary_key"],
         14: ["unique_name"],
-        15: ["unique_name"],
+        18: ["unique_name"],
     }
 
 
 def test_replace_does_not_conflict_with_own_row(spark, wh):
-    changed = _customers(spark, [(2, "Alder Pump Works", "Ann", "Lee", "080 5550 1002", "3 Sluice Street", T0, 1)])
+    changed = _customers(spark, [(15, "Bramble Freight", "Ann", "Lee", "0000 111 3333", "Dock 5", T0, 1)])
     valid, rejects = split_valid(wh, "customers", changed, replace=True)
     assert valid.count() == 1 and rejects.count() == 0
 
 
 def test_append_rows_defaults_ids_and_quarantine(spark, wh):
-    rows = spark.createDataFrame(
-        [("Quay Traders", "070 2222 3333", "1 Quay", 1), ("Bad Flag Ltd.", "070 2222 3334", "2 Quay", 7)],
-        "name string, contact_phone_number string, address string, active_flag int",
-    )
-    new_wh, rejects = M.append_rows(wh, "customers", rows, NOW, order_by=["name"])
-    added = {r["name"]: r for r in new_wh.customers.filter("id > 3").collect()}
-    assert set(added) == {"Quay Traders"}
-    assert added["Quay Traders"]["create_date"] == NOW and added["Quay Traders"]["id"] == 5
-    assert [r["rules"] for r in rejects.collect()] == [["domain"]]
+    columns = "line int, name string, contact_phone_number string, address string, active_flag int, id long"
+    lines = [
+        (1, "Bad Flag Ltd.", "070 2222 3334", "2 Quay", 7, None),
+        (2, "Quay Traders", "070", "1 Quay", 1, None),  # rejected, so it doesn't hold the name
+        (3, "Quay Traders", "070 2222 3333", "1 Quay", 1, None),
+        (4, "Quay Traders", "070 2222 3335", "3 Quay", 1, None),
+        (5, "Bramble Freight", "070 2222 3336", "4 Quay", 1, None),
+        (6, "Own Id Ltd.", "070 2222 3337", "5 Quay", 1, 20),
+        (7, "Same Id Ltd.", "070 2222 3338", "6 Quay", 1, 20),
+        (8, "Stored Id Ltd.", "070 2222 3339", "7 Quay", 1, 12),
+        (9, "Last Ltd.", "070 2222 3340", "8 Quay", 1, None),
+        (10, None, "070 2222 3341", "9 Quay", 1, None),
+        (11, None, "070 2222 3342", "9 Quay", 1, None),
+    ]
+    rows = spark.createDataFrame(lines, columns)
+    new_wh, rejects = M.append_rows(wh, "customers", rows, NOW, order_by=["contact_phone_number"])
+    added = {r["name"]: r for r in new_wh.customers.filter("id > 15").collect()}
+    assert {name: r["id"] for name, r in added.items()} == {"Own Id Ltd.": 20, "Quay Traders": 21, "Last Ltd.": 22}
+    assert added["Quay Traders"]["create_date"] == NOW and added["Quay Traders"]["contact_phone_number"] == "070 2222 3333"
+    assert sorted((r["name"] or "", r["address"], r["rules"]) for r in rejects.collect()) == [
+        ("", "9 Quay", ["not_null"]),
+        ("", "9 Quay", ["not_null"]),
+        ("Bad Flag Ltd.", "2 Quay", ["domain"]),
+        ("Bramble Freight", "4 Quay", ["unique_name"]),
+        ("Quay Traders", "1 Quay", ["phone_length"]),
+        ("Quay Traders", "3 Quay", ["unique_name"]),
+        ("Same Id Ltd.", "6 Quay", ["primary_key"]),
+        ("Stored Id Ltd.", "7 Quay", ["primary_key"]),
+    ]
     with pytest.raises(ValueError):
         M.append_rows(wh, "customers", rows, NOW, on_error="fail")
 
 
+def test_appended_rows_are_checked_against_their_parents(spark, wh):
+    """Rows without ids don't share each other's faults."""
+    rows = spark.createDataFrame(
+        [("known", 12), ("unknown", 99)], "name string, customer_id long"
+    ).selectExpr("*", "0.0BD AS total_quantity", "1.0BD AS weight", "1 AS active_flag")
+    new_wh, rejects = M.append_rows(wh, "goods", rows, NOW)
+    assert [(r["name"], r["id"]) for r in new_wh.goods.where("id > 45").collect()] == [("known", 46)]
+    assert [(r["name"], r["rules"]) for r in rejects.collect()] == [("unknown", ["foreign_key"])]
+
+
 def test_goods_unit_default_only_when_omitted(spark, wh):
     rows = spark.createDataFrame(
-        [(1, "OMIT-1", D("0"), D("1"), 1)],
+        [(12, "OMIT-1", D("0"), D("1"), 1)],
         "customer_id bigint, name string, total_quantity decimal(18,3), weight decimal(18,3), active_flag int",
     )
     out = M.apply_defaults(rows, "goods", NOW).collect()[0]
     assert out["stock_um"] == "PCS" and out["create_date"] == NOW and out["modify_date"] == NOW
     explicit = spark.createDataFrame(
-        [(1, "NULL-1", D("0"), None, D("1"), 1)],
+        [(12, "NULL-1", D("0"), None, D("1"), 1)],
         "customer_id bigint, name string, total_quantity decimal(18,3), stock_um string, weight decimal(18,3), active_flag int",
     )
     assert M.apply_defaults(explicit, "goods", NOW).collect()[0]["stock_um"] is None
@@ -113,12 +143,12 @@ def test_assign_ids_keeps_supplied_ids(spark):
 
 def test_update_rows_stamps_and_skips_ambiguous_keys(spark, wh):
     changes = spark.createDataFrame(
-        [(3, "BRN-440"), (2, "TWO-A"), (2, "TWO-B"), (99, "NOBODY")], "id bigint, name string"
+        [(43, "renamed"), (42, "TWO-A"), (42, "TWO-B"), (99, "NOBODY")], "id bigint, name string"
     )
     updated, ambiguous = M.update_rows(wh.goods, changes, ["id"], NOW)
     rows = {r["id"]: r for r in updated.collect()}
-    assert rows[3]["name"] == "BRN-440" and rows[3]["modify_date"] == NOW
-    assert rows[2]["name"] == "PMP-022" and rows[2]["modify_date"] == T0
+    assert rows[43]["name"] == "renamed" and rows[43]["modify_date"] == NOW
+    assert rows[42]["name"] == "down-to-zero" and rows[42]["modify_date"] == T0
     assert len(rows) == len(GOODS)
     assert ambiguous.count() == 2
 
@@ -126,8 +156,8 @@ def test_update_rows_stamps_and_skips_ambiguous_keys(spark, wh):
 def test_upsert_rows_overwrites_with_nulls_and_inserts(spark, wh):
     rows = spark.createDataFrame(
         [
-            (1, "Nordkai Textiles", "Joan", "Reed", 0),
-            (2, "Nordkai Textiles", None, None, 1),
+            (1, "Bramble Freight", "Joan", "Reed", 0),
+            (2, "Bramble Freight", None, None, 1),
             (3, "Newcomer Ltd.", "Kim", "Ng", 1),
         ],
         "seq bigint, name string, contact_first_name string, contact_last_name string, active_flag int",
@@ -142,19 +172,19 @@ def test_upsert_rows_overwrites_with_nulls_and_inserts(spark, wh):
         now=NOW,
     )
     got = {r["name"]: r for r in out.collect()}
-    harbor = got["Nordkai Textiles"]
-    assert harbor["id"] == 1 and harbor["contact_first_name"] is None and harbor["active_flag"] == 1
-    assert got["Newcomer Ltd."]["id"] == 4 and got["Newcomer Ltd."]["create_date"] == NOW
+    known = got["Bramble Freight"]
+    assert known["id"] == 15 and known["contact_first_name"] is None and known["active_flag"] == 1
+    assert got["Newcomer Ltd."]["id"] == 16 and got["Newcomer Ltd."]["create_date"] == NOW
 
 
 def test_insert_missing_first_row_wins(spark, wh):
     rows = spark.createDataFrame(
-        [(5, 1, D("0"), 2), (5, 1, D("7"), 1), (3, 1, D("0"), 1)],
+        [(34, 41, D("0"), 2), (34, 41, D("7"), 1), (31, 41, D("0"), 1)],
         "location_id bigint, goods_id bigint, quantity decimal(18,3), seq int",
     )
     out = M.insert_missing(wh.goods_locations, rows, ["location_id", "goods_id"], "seq")
     got = {(r["location_id"], r["goods_id"]): r["quantity"] for r in out.collect()}
-    assert got[(5, 1)] == D("7") and got[(3, 1)] == D("200.5")
+    assert got[(34, 41)] == D("7") and got[(31, 41)] == D("12.5")
 
 
 def test_number_rows_is_gapless_across_partitions(spark):

@@ -29,8 +29,8 @@ from stockflow.llm.storage import saved
 from stockflow.llm.text import gram_starts, sequence_hashes, split_words, text_slices
 
 BANDS, ROWS = 36, 5
-# Shingles of one block: about 4 MB of hashes.
-BLOCK_SHINGLES = 500_000
+# One block at most: about 4 MB of hashes, and few enough sets to compare each with each.
+BLOCK_SHINGLES, BLOCK_DOCUMENTS = 500_000, 4_000
 _rng = np.random.default_rng(23)
 _FACTORS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _TERMS = _rng.integers(0, 2**63, BANDS * ROWS, dtype=np.uint64)
@@ -142,10 +142,9 @@ def _link_blocks(size: int, percent: int):
     return run
 
 
-def _similar_in_blocks(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _similar_in_blocks(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) among ``members`` (block, id) of each block."""
-    # Members grow with the texts, so they are never broadcast to them.
-    texts = docs.join(members.hint("merge"), "id").select("block", "id", "text")
+    texts = texts.join(members.hint("merge"), "id").select("block", "id", "text")
     return texts.repartition("block").sortWithinPartitions("block", "id").mapInArrow(_link_blocks(size, percent), "a long, b long")
 
 
@@ -156,14 +155,17 @@ def _block(*parts: str) -> Column:
 
 def _confirmed_links(families: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that connect exactly the similar members of each family (id, family, n_shingles)."""
-    blocks = families.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    needed = F.ceil(F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS))
+    blocks = families.groupBy("family").agg(needed.alias("blocks"))
     dealt = families.join(blocks, "family").withColumn("part", F.pmod(F.xxhash64("id"), "blocks"))
     dealt = saved(dealt.select("id", "family", "part", "blocks"), "families")
+    # The corpus is shuffled once; what follows reads the members' texts only.  They grow with it, so they aren't broadcast.
+    texts = saved(docs.join(dealt.select("id").hint("merge"), "id", "left_semi"), "member-texts")
     # The least id of a family stands in all of its blocks and ties them together.
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     heads = dealt.where("id = family and blocks > 1").select("id", "family", every.alias("part"))
     members = dealt.select("id", "family", "part").unionByName(heads).distinct()
-    links = saved(_similar_in_blocks(members.select(_block("family", "part").alias("block"), "id"), docs, size, percent), "links")
+    links = saved(_similar_in_blocks(members.select(_block("family", "part").alias("block"), "id"), texts, size, percent), "links")
 
     # What a large family's blocks have left apart from its head is compared with the other blocks.
     large = dealt.where("blocks > 1")
@@ -177,7 +179,7 @@ def _confirmed_links(families: DataFrame, docs: DataFrame, size: int, percent: i
     asking = apart.groupBy("family", "part").count().select("family", F.col("part").alias("asks"))
     asked = large.join(asking, "family").select(_block("family", "asks", "part").alias("block"), "id")
     askers = apart.withColumn("other", every).select(_block("family", "part", "other").alias("block"), "id")
-    more = _similar_in_blocks(asked.unionByName(askers).distinct(), docs, size, percent)
+    more = _similar_in_blocks(asked.unionByName(askers).distinct(), texts, size, percent)
     return links.unionByName(more)
 
 

@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockflow.llm.storage import saved
 from stockflow.llm.text import Texts, text_slices
 from stockflow.llm.training import Adam
 
 HIDDEN, WINDOW = 8, 96
-BATCHES, BATCH = 300, 96
-# Languages learned, most frequent first; sampled documents of each; bytes taken from a random place of each.
-LANGUAGES, SAMPLE, SAMPLE_CHARACTERS = 100, 1000, 400
+# Batches for up to so many languages; with more there are more.
+BATCHES, BATCH, FEW_LANGUAGES = 300, 96, 16
+# Sampled documents of each language, and of all together (but 20 of each); characters from a random place of each.
+SAMPLE, SAMPLE_IN_ALL, SAMPLE_CHARACTERS = 1_500, 150_000, 400
 UNDETERMINED = "und"
 WAYS = ("forward", "backward")
 # Windows run side by side.
@@ -154,25 +156,31 @@ def train(texts: list[str], langs: list[str], seed: int = 0) -> LanguageModel:
     labels = np.array([languages.index(lang) for lang in langs])[text]
     # Every language is seen equally often.
     chance = (1 / np.bincount(labels, minlength=len(languages)))[labels]
-    adam = Adam(model.parameters, 0.02)
-    for batch in range(BATCHES):
+    adam, batches = Adam(model.parameters, 0.02), BATCHES * -(-len(languages) // FEW_LANGUAGES)
+    for batch in range(batches):
         rows = np.sort(rng.choice(len(labels), BATCH, p=chance / chance.sum()))
-        adam.step(model.gradients(steps[:, rows], length[rows], labels[rows]), max(0.02, 1 - batch / BATCHES))
+        adam.step(model.gradients(steps[:, rows], length[rows], labels[rows]), max(0.02, 1 - batch / batches))
     return model
 
 
 def train_on_documents(docs: DataFrame, may_learn: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on a bounded sample of the labelled documents that ``may_learn`` selects.
 
-    Learns the ``LANGUAGES`` most frequent labels from ``SAMPLE`` documents
-    each, chosen by a hash of the id, and from ``SAMPLE_CHARACTERS`` of each at
-    a place that hash decides too.
+    Learns every label from up to ``SAMPLE`` documents, chosen by a hash of the
+    id, and from ``SAMPLE_CHARACTERS`` of each at a place that hash decides too.
+    With more than a hundred labels each has fewer documents, so that there
+    are ``SAMPLE_IN_ALL`` in all; 20 of each at least.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{lang_col}`").alias("lang"), may_learn.alias("may_learn"))
     rows = rows.where("may_learn and id is not null and lang is not null").select("id", "lang", F.xxhash64("id").alias("draw"))
-    languages = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).select("lang")
+    languages = saved(rows.groupBy("lang").count(), "languages")
+    wanted = min(SAMPLE, max(20, SAMPLE_IN_ALL // max(1, languages.count())))
+    # The network has a row for each label, so their counts fit a broadcast.  Hashes below a bound that leaves
+    # half as many again as wanted keep a frequent language out of the shuffle.
+    few = F.pmod("draw", F.lit(1 << 40)) <= (1 << 40) * (1.5 * wanted + 50) / F.col("count")
+    rows = rows.join(F.broadcast(languages), "lang").where(few)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "id"))
-    chosen = rows.withColumn("place", place).where(F.col("place") <= SAMPLE).join(F.broadcast(languages), "lang")
+    chosen = rows.withColumn("place", place).where(F.col("place") <= wanted).select("id", "lang", "draw")
 
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")).where("text is not null")
     start = 1 + F.pmod(F.col("draw"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1)))

@@ -17,27 +17,34 @@ from stockflow.llm.packing import pack_documents
 from stockflow.llm.pseudonyms import replace_personal_data
 from stockflow.llm.storage import saved
 
+# Mean probability from which a text's language counts as clear.
+CLEAR = 0.9
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without words; label the unlabelled ones.
+    """Drop documents without words; correct and complete the language labels.
 
-    Only texts that are null or have no letter are rejected.  Where no
-    document has a label to learn from, the others stay unlabelled.
+    Only texts that are null or have no letter are rejected.  A document gets
+    the language that its text shows clearly; where that is in doubt, it keeps
+    its label, or gets the likeliest language if it has none.  Where no
+    document has a label to learn from, all stay unlabelled.
     """
     found = identify_language(F.col("text"), train_on_documents(docs, F.lit(True)))
-    label = F.coalesce("lang", F.nullif("found.lang", F.lit(UNDETERMINED)))
-    columns = [label.alias(c) if c == "lang" else F.col(f"`{c}`") for c in docs.columns]
-    return docs.where(F.col("text").rlike(r"\p{L}")).select("*", found.alias("found")).select(*columns)
+    likeliest = F.nullif("found.lang", F.lit(UNDETERMINED))
+    label = F.coalesce(F.when(F.col("found.score") >= CLEAR, likeliest), "row.lang", likeliest)
+    rows = docs.where(F.col("text").rlike(r"\p{L}")).select(F.struct("*").alias("row"), found.alias("found"))
+    return rows.select([label.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates.
 
-    Of rows with the same id one stays.  Documents without an id stay.
+    Different texts with the same id stay, repeated rows don't.  Documents
+    without an id stay.
     """
     groups = near_duplicates(docs)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id", "text"])
     return named.unionByName(docs.where("doc_id is null"))
 
 

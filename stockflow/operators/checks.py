@@ -24,7 +24,7 @@ from stockflow.model import (
     TABLES,
     WAREHOUSE_TABLES,
 )
-from stockflow.operators.validity import field_rules, movement_rules_by_lookup
+from stockflow.operators.validity import field_rules, missing_references, movement_rules_by_lookup
 from stockflow.sources.tables import Warehouse
 
 VIOLATION_COLUMNS = ["table_name", "row_key", "rule"]
@@ -101,19 +101,10 @@ def check_unique_names(wh: Warehouse) -> DataFrame:
 
 
 def missing_reference_rows(wh: Warehouse, table: str) -> DataFrame:
-    """(row_key, column) for each non-null reference of ``table`` without a parent.
-
-    Each reference is an anti join of a narrow projection; NULL references
-    are removed before the shuffle.
-    """
-    spec = TABLES[table]
-    child = wh.table(table).select(row_key(table).alias("row_key"), *[r.column for r in spec.references])
-    parts = []
-    for ref in spec.references:
-        parent_ids = wh.table(ref.parent).select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull())
-        refs = child.select("row_key", F.col(ref.column).alias("_ref")).filter(F.col("_ref").isNotNull())
-        parts.append(refs.join(parent_ids, "_ref", "left_anti").select("row_key", F.lit(ref.column).alias("column")))
-    return _union(parts)
+    """(row_key, column) for each non-null reference of ``table`` without a parent."""
+    references = TABLES[table].references
+    child = wh.table(table).select(row_key(table).alias("row_key"), *{r.column for r in references})
+    return missing_references(child, "row_key", references, wh)
 
 
 def check_foreign_keys(wh: Warehouse) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from stockflow.functions.columns import any_null, broken, rule_list
 from stockflow.model import INVENTORY_TRANSACTIONS, MOVEMENT_TYPES
+from stockflow.session import fresh_dir
 from stockflow.sources.tables import Warehouse
 
 MOVEMENT_COLUMNS = INVENTORY_TRANSACTIONS.column_names
@@ -58,20 +59,21 @@ def field_rules() -> list[tuple[str, Column]]:
 def missing_references(child: DataFrame, key: str, references, wh: Warehouse) -> DataFrame:
     """Rows ``(key, column)`` for every non-null reference with no parent row.
 
-    One anti join per reference over a two-column projection of the child.
-    Small parents (employees, locations) fall under the broadcast threshold;
-    growing ones shuffle, and adaptive execution splits skewed keys such as a
-    very busy item.  NULL references are filtered out first so they never
-    pile up in one shuffle partition.
+    All references are checked together: each distinct (parent table, id) pair
+    is looked up once, whatever the number of rows that have it.  The unknown
+    pairs, few in any sound table, are written and joined to the rows, which
+    takes no shuffle as long as they are small.
     """
-    parts = []
-    for ref in references:
-        parent_ids = wh.table(ref.parent).select(F.col("id").alias("_ref")).filter(F.col("_ref").isNotNull())
-        refs = child.select(F.col(key), F.col(ref.column).alias("_ref")).filter(F.col("_ref").isNotNull())
-        parts.append(
-            refs.join(parent_ids, "_ref", "left_anti").select(F.col(key), F.lit(ref.column).alias("column"))
-        )
-    return reduce(DataFrame.unionByName, parts)
+    spark = child.sparkSession
+    entries = F.array(
+        *(F.struct(F.lit(r.column).alias("column"), F.lit(r.parent).alias("parent"), F.col(r.column).alias("ref")) for r in references)
+    )
+    refs = child.select(F.col(key), F.inline(entries)).where("ref IS NOT NULL")
+    parents = [wh.table(p).select(F.lit(p).alias("parent"), F.col("id").alias("ref")) for p in sorted({r.parent for r in references})]
+    unknown = refs.select("parent", "ref").distinct().join(reduce(DataFrame.unionByName, parents), ["parent", "ref"], "left_anti")
+    path = fresh_dir(spark, "unknown-references")
+    unknown.write.parquet(path)
+    return refs.join(spark.read.schema(unknown.schema).parquet(path), ["parent", "ref"]).select(key, "column")
 
 
 def movement_rules(wh: Warehouse, moves: DataFrame | None = None, keep_comment: bool = True) -> DataFrame:

@@ -15,9 +15,11 @@ from stockflow.operators.ledger import monthly_statement
 from stockflow.operators.validity import opening_balances
 from stockflow.plans.posting import PostingOutputs, post, write_posting
 from stockflow.session import fresh_dir
+from stockflow.sources.monthly_ledger import stock_at, write_monthly_ledger
 from stockflow.sources.tables import load_warehouse
 
 PERIOD = "2023-01-01", "2025-12-31"
+AS_OF = "2024-07-01 00:00:00"
 
 
 def trace_shipments(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -45,6 +47,20 @@ def monthly_stock_statement(spark: SparkSession, root: str, out: str | None = No
     return monthly_statement(wh.goods, opening_balances(wh), posted.ledger, *PERIOD)
 
 
+def posted_stock_as_of(spark: SparkSession, root: str, out: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """Bin balances at a business time as posting left them, rejected movements excluded.
+
+    Writes the posted ledger by month with balance snapshots, from which stock
+    at any other time is read without going through the whole ledger
+    (:func:`stockflow.sources.monthly_ledger.stock_at`).
+    """
+    wh = load_warehouse(spark, root)
+    out = out or fresh_dir(spark, "monthly-ledger")
+    posted = write_posting(spark, wh, f"{out}/posting")
+    write_monthly_ledger(opening_balances(wh), posted.ledger, out)
+    return stock_at(spark, out, as_of)
+
+
 def overdraft_prefix_acceptance(spark: SparkSession, root: str) -> DataFrame:
     """Per item, the movements accepted before and after its first overdraft, and its overdrafts.
 

@@ -10,11 +10,14 @@ from decimal import Decimal as D
 
 import pytest
 
-from conftest import data_root, duck
+from conftest import data_root, duck, rows_of
 from posting_model import sequential_posting
 from stockflow.operators import tracing
-from stockflow.operators.ledger import monthly_statement
+from stockflow.operators.ledger import monthly_statement, movement_legs, stock_from_ledger
+from stockflow.operators.validity import opening_balances
 from stockflow.plans import statements, warehouse
+from stockflow.sources.monthly_ledger import stock_at, write_monthly_ledger
+from stockflow.sources.tables import load_warehouse
 
 OPENING_SQL = """
 SELECT goods_id, sum(quantity) FROM goods_locations gl
@@ -192,3 +195,15 @@ def test_rejected_rows_take_their_dependents_with_them(spark, tmp_path, name):
         sums[goods] += quantity
     stocked = {goods for _, goods in bins}
     assert {r["id"]: r["matches"] for r in written("reconciliation")} == {g: g in stocked and sums[g] == t for g, t in totals.items()}
+
+
+def test_stock_from_snapshots_equals_a_full_rebuild(spark, tmp_path):
+    root, out = data_root("sf0.001"), str(tmp_path / "out")
+    statements.posted_stock_as_of(spark, root, out)
+    ledger, opening = spark.read.parquet(f"{out}/posting/ledger"), opening_balances(load_warehouse(spark, root))
+    for as_of in ("2020-01-01 00:00:00", "2023-01-01 12:00:00", "2024-06-30 23:59:59", "2024-07-15 00:00:00", "2031-01-01 00:00:00"):
+        whole = stock_from_ledger(opening, movement_legs(ledger), as_of)
+        assert rows_of(stock_at(spark, out, as_of)) == rows_of(whole), as_of
+    plan = stock_at(spark, out, "2024-07-15 00:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
+    write_monthly_ledger(opening.limit(0), ledger.limit(0), f"{out}/empty")

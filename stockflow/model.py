@@ -270,6 +270,23 @@ GOODS_EDITS = Table(
     key=("edit_id",),
 )
 
+# Physical checks of one item in one bin; they share the movement feed's order of ids.
+STOCK_COUNTS = Table(
+    "stock_counts",
+    (
+        ("id", "BIGINT"),
+        ("location_id", "BIGINT"),
+        ("goods_id", "BIGINT"),
+        ("employee_id", "BIGINT"),
+        ("quantity", QTY),
+        ("comment", "STRING"),
+        ("counted_at", "TIMESTAMP_NTZ"),
+    ),
+    key=("id",),
+    required=("location_id", "goods_id", "employee_id", "quantity"),
+    references=(Reference("location_id", "locations"), Reference("goods_id", "goods"), Reference("employee_id", "employees")),
+)
+
 # The eight warehouse tables, in dependency order (parents first).
 WAREHOUSE_TABLES = (
     CUSTOMERS,
@@ -281,7 +298,7 @@ WAREHOUSE_TABLES = (
     PACKING_LISTS,
     INVENTORY_TRANSACTIONS,
 )
-CHANGE_FEEDS = (CUSTOMER_UPDATES, GOODS_UPDATES, DELETE_REQUESTS, NEW_CUSTOMERS, GOODS_EDITS)
+CHANGE_FEEDS = (CUSTOMER_UPDATES, GOODS_UPDATES, DELETE_REQUESTS, NEW_CUSTOMERS, GOODS_EDITS, STOCK_COUNTS)
 TABLES = {t.name: t for t in WAREHOUSE_TABLES + CHANGE_FEEDS}
 
 # Master tables that support soft delete through their active flag.

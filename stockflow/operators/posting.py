@@ -47,11 +47,14 @@ from stockflow.session import fresh_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Codes used inside the posting pass.
+_COUNT = 3
 _KIND_OPENING, _KIND_TOTAL, _KIND_MOVE, _KIND_RANGE = 0, 1, 2, 3
 _TYPE_NAMES = {0: "IN", 1: "MOVE", 2: "OUT"}
 
 # Output record kinds of the posting pass.
 REC_DECISION, REC_BIN, REC_TOTAL = "decision", "bin", "total"
+# A physical count: ``amount`` was found where the books had ``net``.
+REC_COUNT = "count"
 # An item stopped before the range in ``id``, which its stock doesn't cover.
 REC_STOP = "stop"
 
@@ -171,6 +174,11 @@ def _posting_pass(batches):
                 emit(REC_DECISION, ids[i], g, None, "IN", "accepted", None, q)
                 continue
             have = bins.get(src[i], 0)
+            if t == _COUNT:
+                bins[src[i]] = q
+                stored, net, seen_total = sum(bins.values()), 0, True
+                emit(REC_COUNT, ids[i], g, src[i], None, None, None, q, have)
+                continue
             if have < q:
                 emit(REC_DECISION, ids[i], g, None, _TYPE_NAMES[t], "rejected", "insufficient_stock", q)
                 continue
@@ -212,7 +220,7 @@ def _run_pass(rows: DataFrame) -> DataFrame:
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         rows.repartition(parts, "goods_id")
-        .sortWithinPartitions("goods_id", "kind", "id")
+        .sortWithinPartitions("goods_id", "kind", "id", "tcode")
         .mapInArrow(_posting_pass, PASS_SCHEMA)
     )
 
@@ -228,7 +236,12 @@ def busy_items(moves: DataFrame) -> list[int]:
 
 
 def posting_pass(
-    opening: DataFrame, totals: DataFrame, valid: DataFrame, busy: list[int] | None = None, ranges: int = RANGES
+    opening: DataFrame,
+    totals: DataFrame,
+    valid: DataFrame,
+    busy: list[int] | None = None,
+    ranges: int = RANGES,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Run the sequential per-item posting over all items in parallel.
 
@@ -241,9 +254,16 @@ def posting_pass(
     ``ranges`` id ranges; all others when the result is read.  With busy items
     ``valid`` is scanned twice and best read from a written table.
 
+    ``counts`` (id, location_id, goods_id, quantity) are valid physical counts,
+    taken among the movements by id, after the movement with an equal one.  A
+    count sets its bin to what was found, and the item's total to the sum of
+    its bins.  What a range of ids does to stock can't be summed up across
+    counts, so with counts no item is cut into ranges.
+
     Returns records of three kinds (column ``rec``): one ``decision`` per
     movement, one ``bin`` per closing bin balance and one ``total`` per item
-    total, with quantities as exact thousandths in ``amount``.
+    total, with quantities as exact thousandths in ``amount``; and one
+    ``count`` per physical count.
     """
     tcode = F.when(F.col("type") == "IN", 0).when(F.col("type") == "MOVE", 1).when(F.col("type") == "OUT", 2)
     moves = valid.select(
@@ -257,6 +277,9 @@ def posting_pass(
     state = _pass_rows(opening, _KIND_OPENING, src=F.col("location_id"), q=scaled("quantity")).unionByName(
         _pass_rows(totals, _KIND_TOTAL, q=scaled("total_quantity"))
     )
+    if counts is not None:
+        found = {"id": F.col("id"), "tcode": F.lit(_COUNT), "src": F.col("location_id"), "q": scaled("quantity")}
+        return _run_pass(state.unionByName(_movement_rows(moves)).unionByName(_pass_rows(counts, _KIND_MOVE, **found)))
     if not busy:
         return _run_pass(state.unionByName(_movement_rows(moves)))
     is_busy = F.coalesce(F.col("goods_id").isin(*busy), F.lit(False))
@@ -372,6 +395,13 @@ def pass_totals(passed: DataFrame) -> DataFrame:
     )
 
 
+def pass_counts(passed: DataFrame) -> DataFrame:
+    """Physical counts beside what the books had."""
+    return passed.filter(F.col("rec") == REC_COUNT).select(
+        "id", "location_id", "goods_id", unscaled("amount").alias("counted_quantity"), unscaled("net").alias("book_quantity")
+    )
+
+
 def invalid_decisions(rules: DataFrame) -> DataFrame:
     """Rejections for statically invalid movements, reason ``invalid``."""
     return rules.filter(~F.col("valid")).select(

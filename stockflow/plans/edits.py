@@ -14,6 +14,7 @@ from stockflow.functions.columns import any_null, rule_list, wall_time
 from stockflow.model import FLAG_VALUES, QTY, STOCK_UNITS, TABLES
 from stockflow.operators.changes import GOODS_EDIT_COLUMNS, number_rows, upsert_by_name, upsert_rows
 from stockflow.operators.checks import phone_too_short
+from stockflow.operators.history import customer_versions
 from stockflow.session import fresh_dir
 from stockflow.sources.tables import scan_table
 
@@ -208,3 +209,11 @@ def upsert_employees(spark: SparkSession, root: str, rows: DataFrame, now: str,
     columns = ["first_name", "last_name", "job_title", "active_flag"]
     new = upsert_rows(scan_table(spark, root, "employees"), rows, ["id"], "id", columns, "employees", now)
     return _written(spark, "employees", new, out)
+
+
+def customer_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep every version of each customer through upserts and soft deletes, for audits; writes the table."""
+    out = out or fresh_dir(spark, "customer-history")
+    customers, updates, requests = (scan_table(spark, root, t) for t in ("customers", "customer_updates", "delete_requests"))
+    customer_versions(customers, updates, requests).write.parquet(f"{out}/customer_history")
+    return spark.read.parquet(f"{out}/customer_history")

@@ -14,14 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import to_qty
+from stockflow.functions.columns import any_null, rule_list, to_qty
+from stockflow.model import STOCK_COUNTS
 from stockflow.operators import ledger as L
 from stockflow.operators import posting as P
-from stockflow.operators.validity import MOVEMENT_COLUMNS, movement_rules, opening_balances
+from stockflow.operators.validity import MOVEMENT_COLUMNS, missing_references, movement_rules, opening_balances
 from stockflow.plans.ledger import OPENING_SQL, VALID_MOVEMENTS_SQL
 from stockflow.session import fresh_dir
 from stockflow.sources.parts import finish_part, finished_parts, new_attempt
-from stockflow.sources.tables import Warehouse, load_warehouse
+from stockflow.sources.tables import Warehouse, load_warehouse, scan_table
 
 # Receipts never debit, so posting them is a grouped sum.
 POST_RECEIPTS_SQL = f"""
@@ -102,6 +103,7 @@ def write_posting(
     moves: DataFrame | None = None,
     opening: DataFrame | None = None,
     totals: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> PostingOutputs:
     """Post the feed and write every output below ``out``.
 
@@ -109,7 +111,8 @@ def write_posting(
     once; every other table is derived from those files, so the Python pass
     never runs twice and a lost executor only recomputes from written inputs.
     ``moves``, ``opening`` and ``totals`` default to the whole feed, the valid
-    opening stock and the stored item totals.
+    opening stock and the stored item totals.  Valid physical ``counts`` are
+    taken among the movements.
     """
     moves = wh.inventory_transactions if moves is None else moves
     if types:
@@ -123,7 +126,7 @@ def write_posting(
     _write_all(
         {
             f"{out}/quarantine": rules.filter(~F.col("valid")).select(*MOVEMENT_COLUMNS, "rules"),
-            f"{out}/pass": P.posting_pass(opening, totals, valid, P.busy_items(moves)),
+            f"{out}/pass": P.posting_pass(opening, totals, valid, None if counts is not None else P.busy_items(moves), counts=counts),
         }
     )
     passed = spark.read.parquet(f"{out}/pass")
@@ -323,3 +326,30 @@ def post_movements_in_batches(spark: SparkSession, root: str, out: str | None =
     """Post the feed in consecutive id-range batches; equals posting it whole."""
     wh = load_warehouse(spark, root)
     return post_in_batches(spark, wh, out or fresh_dir(spark, "posting-batches"), batches)
+
+
+def post_stock_counts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Bring the books in line with physical counts: post the feed with the counts among it.
+
+    Each valid count shows what the books had just before it.  Writes the
+    posting's tables and ``invalid_counts`` with the rules they break.
+    """
+    wh = load_warehouse(spark, root)
+    out = out or fresh_dir(spark, "stock-counts")
+    counts = scan_table(spark, root, "stock_counts").drop("comment")
+    unknown = missing_references(counts, "id", STOCK_COUNTS.references, wh).select("id").distinct().withColumn("_unknown", F.lit(True))
+    rules = rule_list(
+        ("not_null", any_null(*STOCK_COUNTS.required)), ("range", F.col("quantity") < 0), ("foreign_key", F.col("_unknown"))
+    )
+    counts.join(unknown, "id", "left").withColumn("rules", rules).drop("_unknown").write.parquet(f"{out}/counts")
+    checked = spark.read.parquet(f"{out}/counts")
+    valid, invalid = checked.where("size(rules) = 0"), checked.where("size(rules) > 0")
+    invalid.write.parquet(f"{out}/invalid_counts")
+    write_posting(spark, wh, out, counts=valid)
+    booked = P.pass_counts(spark.read.parquet(f"{out}/pass"))
+    none = F.lit(None).cast("decimal(18,3)")
+    return booked.withColumn("difference", to_qty(F.col("counted_quantity") - F.col("book_quantity"))).unionByName(
+        invalid.select(
+            "id", "location_id", "goods_id", F.col("quantity").alias("counted_quantity"), none.alias("book_quantity"), none.alias("difference")
+        )
+    )

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1024
 GAPS = (0, 3, 7)
-RANGE_DOCUMENTS = 2048
+# Documents of a range at least; more than a few ranges for each shuffle partition would gain nothing.
+RANGE_DOCUMENTS, RANGES_PER_PARTITION = 2048, 4
 _VALUES = np.random.default_rng(7).integers(0, BUCKETS, (3, 256), dtype=np.uint16)
 # The steps between a length's codes, as a ratio; a quarter of the length scale counts as much as all buckets.
 LENGTH_STEP = 1.15
@@ -98,10 +99,11 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     key = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(-(2**63)))
     keys = docs.select(key.alias("key"))
     count, top = keys.agg(F.count("*"), F.max("key")).first()
-    parts = -(-count // RANGE_DOCUMENTS) or 1
+    most = RANGES_PER_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(-(-count // RANGE_DOCUMENTS), most) or 1
     # Ids that part the documents into ranges; each is the highest of its range.
     shares = [i / parts for i in range(1, parts)]
-    tops = keys.agg(F.percentile_approx("key", shares or [0.5], 100 * parts)).first()[0] if parts > 1 else []
+    tops = keys.agg(F.percentile_approx("key", shares, 20 * most)).first()[0] if parts > 1 else []
     tops = np.unique(np.array(tops, np.int64))
 
     @F.pandas_udf("array<struct<part: int, visits: int>>")

@@ -9,12 +9,15 @@ anew and most stay where they are.
 from __future__ import annotations
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.llm.storage import saved
+from stockflow.session import fresh_dir
 
 SLOTS = 8192
+MAP_SCHEMA = "version int, virtual_slot int, shard int"
 
 
 def first_map(shards: int, slots: int = SLOTS) -> np.ndarray:
@@ -64,22 +67,44 @@ def rebalance(shard_of: np.ndarray, sizes: np.ndarray, shards: int) -> np.ndarra
     return shard_of
 
 
-def slot_map(spark: SparkSession, versions: list[np.ndarray]) -> DataFrame:
-    """Store the map's versions as one table: ``version, virtual_slot, shard``."""
-    rows = [(v, slot, int(shard)) for v, shard_of in enumerate(versions, 1) for slot, shard in enumerate(shard_of)]
-    return saved(spark.createDataFrame(rows, "version int, virtual_slot int, shard int"), "slot-map")
+def read_map(spark: SparkSession, path: str) -> tuple[int, np.ndarray | None]:
+    """The newest version of a stored map and its number; 0 and None if nothing is stored."""
+    try:
+        stored = spark.read.schema(MAP_SCHEMA).parquet(path)
+    except AnalysisException:
+        return 0, None
+    version = stored.agg(F.max("version")).first()[0]
+    if version is None:
+        return 0, None
+    rows = stored.where(F.col("version") == version).select("virtual_slot", "shard").distinct().orderBy("virtual_slot").collect()
+    return version, np.array([r["shard"] for r in rows])
 
 
-def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
+def add_version(spark: SparkSession, path: str, version: int, shard_of: np.ndarray) -> None:
+    """Store one more version of a map: ``version, virtual_slot, shard``."""
+    rows = [(version, slot, int(shard)) for slot, shard in enumerate(shard_of)]
+    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS, map_path: str | None = None) -> DataFrame:
     """Put every document into one of ``shards`` shards of nearly equal bytes.
 
     A document weighs its UTF-8 bytes plus 16; a null text weighs 16.  Returns
     ``id_col, size, text_crc32, virtual_slot, shard, map_version`` and
     ``slot``, the document's place in its shard, gapless from 0 in order of
     virtual slot, id and checksum.  Documents without an id are hashed by
-    their text.  Equal rows get places of their own.  Only one row per virtual
+    their text.  Equal rows get places of their own.
+
+    The slot-to-shard map is stored in ``map_path`` (a new folder by default).
+    If it is there already, its newest version is evened out, which leaves most
+    documents where they are, for more or fewer shards too; the result is added
+    as the next version.  The stored map's number of slots holds then.  Only one row per virtual
     slot, at most ``slots``, passes through the driver.
     """
+    spark = docs.sparkSession
+    path = map_path or fresh_dir(spark, "slot-map")
+    version, stored = read_map(spark, path)
+    slots = slots if stored is None else len(stored)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     key = F.coalesce(F.xxhash64(F.col(f"`{id_col}`").cast("string")), F.lit(0))
     key = F.when(F.col(f"`{id_col}`").isNull(), F.xxhash64(text)).otherwise(key)
@@ -94,16 +119,21 @@ def shard_by_bytes(docs: DataFrame, shards: int, id_col: str = "doc_id", text_co
     sizes, counts = np.zeros(slots, np.int64), np.zeros(slots, np.int64)
     sizes[totals["virtual_slot"]], counts[totals["virtual_slot"]] = totals["bytes"], totals["rows"]
 
-    dealt = first_map(shards, slots)
-    shard_of = rebalance(dealt, sizes, shards)
-    latest = slot_map(docs.sparkSession, [dealt, shard_of]).where("version = 2")
+    if stored is None:
+        version, stored = 1, first_map(shards, slots)
+        add_version(spark, path, version, stored)
+    # Slots of shards that are gone are dealt to the others in turn.
+    shard_of = rebalance(np.where(stored < shards, stored, first_map(shards, slots)), sizes, shards)
+    add_version(spark, path, version + 1, shard_of)
     order = np.lexsort([np.arange(slots), shard_of])
     before = np.cumsum(counts[order]) - counts[order]
     before -= before[np.searchsorted(shard_of[order], shard_of[order])]
-    places = docs.sparkSession.createDataFrame(
-        [(int(slot), int(n)) for slot, n in zip(order, before, strict=True)], "virtual_slot int, before long"
+    latest = F.broadcast(
+        spark.createDataFrame(
+            [(int(slot), int(shard_of[slot]), int(n), version + 1) for slot, n in zip(order, before, strict=True)],
+            "virtual_slot int, shard int, before long, version int",
+        )
     )
-    latest = F.broadcast(latest.join(places, "virtual_slot"))
     # Numbered by virtual slot, so that no task sorts a whole shard.
     return rows.join(latest, "virtual_slot").selectExpr(
         f"`{id_col}`",

@@ -10,16 +10,15 @@ only the totals by language and topic pass through the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.llm.storage import saved
+from stockflow.llm.topics import TopicModel, learn_topics, topic_of
 
 MARGINS = ("source", "lang", "topic")
 UNKNOWN = "(unknown)"
@@ -27,20 +26,6 @@ UNKNOWN = "(unknown)"
 TEMPER = 0.7
 KEEP = 0.6
 
-# The first topic with one of its phrases in the lower-cased text.
-TOPICS = {
-    "law": ("license", "copyright", "all rights reserved", "terms of use", "privacy policy"),
-    "code": ("function(", "#include", "import ", "</", "def ", "token ="),
-    "contact": ("@", "phone", "http"),
-    "tables": (" | ", "\t"),
-}
-
-
-def topic_of(lower: Column, topics: Mapping[str, tuple[str, ...]] = TOPICS) -> Column:
-    """The first topic that a lower-cased text has a phrase of, else ``general``."""
-    found = [F.when(reduce(or_, map(lower.contains, phrases)), F.lit(topic)) for topic, phrases in topics.items()]
-    return F.coalesce(*found, F.lit("general"))
-
 
 def _fill(tokens: np.ndarray, weights: np.ndarray, group: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Shares of ``tokens``, in proportion to ``weights`` but at most 1, that give each group what it wants."""
@@ -154,11 +139,13 @@ def mixture(
     id_col: str = "doc_id",
     text_col: str = "text",
     seed: int = 0,
+    topics: TopicModel | None = None,
 ) -> DataFrame:
     """Add the sampling decision to every document.
 
-    ``docs`` needs the columns ``source`` and ``lang``; topics come from
-    phrases in the text.  ``targets`` may give shares of tokens by margin and
+    ``docs`` needs the columns ``source`` and ``lang``; topics are learned from
+    the texts unless ``topics`` has them, whose names can then be given
+    targets.  ``targets`` may give shares of tokens by margin and
     category; categories it leaves out get none, and a margin it leaves out
     follows its actual shares, tempered.  ``keep`` is the share of all tokens
     to sample.
@@ -169,16 +156,16 @@ def mixture(
     null or empty text has no tokens and is never sampled.  Equal rows share
     one decision, which depends on id, text and ``seed`` alone.
     """
+    topics = topics or learn_topics(docs, id_col=id_col, text_col=text_col)
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     rows = docs.select(
         F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"),
         F.coalesce(F.col("source").cast("string"), F.lit(UNKNOWN)).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"),
-        F.lower(text).alias("lower"),
+        topic_of(text, F.col("lang").cast("string"), topics).alias("topic"),
         F.ceil(F.octet_length(text) / 4).alias("tokens"),
         (F.pmod(F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), text), F.lit(1 << 40)) / float(1 << 40)).alias("draw"),
     )
-    rows = rows.withColumn("topic", topic_of(F.col("lower"))).drop("lower")
     cells = rows.groupBy(*MARGINS).agg(F.sum("tokens").alias("tokens"))
     matched = rows.join(fit_margins(cells, targets or {}, keep), list(MARGINS), "left")
     sampled = (F.col("draw") < F.col("probability")) & (F.col("tokens") > 0)

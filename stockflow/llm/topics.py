@@ -24,8 +24,8 @@ from stockflow.llm.text import Texts, split_words, text_slices
 TOPICS = 8
 BUCKETS = 512
 NO_TOPIC = "(none)"
-# Documents that give the starting centres and the topics' names, and the longest of them in bytes.
-SAMPLE, SAMPLE_BYTES = 1000, 16_384
+# Documents that give the starting centres and the topics' names, and the characters taken of each.
+SAMPLE, SAMPLE_CHARACTERS = 1000, 10_000
 STARTS, SAMPLE_PASSES, PASSES = 4, 20, 8
 # Differences count up to so many standard deviations, in hundredths.
 FARTHEST = 10
@@ -154,8 +154,12 @@ def learn_topics(docs: DataFrame, topics: int = TOPICS, id_col: str = "doc_id",
     sums = _totals(usage, len(languages), lambda langs, found: (np.array([known[lang] for lang in langs], np.int64), found))
     model = TopicModel(languages, sums[:, :-1])
 
-    short = rows.where(F.octet_length("text") <= SAMPLE_BYTES)
-    sample = short.orderBy(F.xxhash64("id", "text"), "lang").limit(SAMPLE).select("lang", "text").collect()
+    # Hashes below a bound that leaves half as many again as wanted keep most documents out of the sort.
+    draw, few = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 40)), (1 << 40) * (1.5 * SAMPLE + 50) / max(sums[:, -1].sum(), 1)
+    start = 1 + F.pmod(F.col("draw"), F.greatest(F.length("text") - SAMPLE_CHARACTERS, F.lit(1)))
+    part = F.substring("text", start, F.lit(SAMPLE_CHARACTERS)).alias("text")
+    sample = rows.withColumn("draw", draw).where(F.col("draw") <= few).select("draw", "lang", part)
+    sample = sample.orderBy("draw", "lang").limit(SAMPLE).collect()
     if not sample:
         return model
     texts = [r["text"].encode() for r in sample]

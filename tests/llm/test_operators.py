@@ -388,3 +388,13 @@ def test_toxicity_of_held_out_texts(spark, odd, none):
     assert toxicity.score_toxicity(odd, model).where("score between 0 and 1").count() == len(_odd_texts())
     unlabelled = toxicity.train_on_labels(none, labels.limit(0), F.lit(True))
     assert toxicity.score_toxicity(odd, unlabelled).where("score between 0 and 1").count() == len(_odd_texts())
+
+
+def test_toxicity_is_learned_from_all_shards_and_long_texts(spark, monkeypatch):
+    """Every labelled text is followed by 40,000 digits, which are no words."""
+    monkeypatch.setattr(toxicity, "SHARD", 120)
+    docs = _labelled(spark)
+    known = docs.where("doc_id % 4 != 2").withColumn("text", F.concat("text", F.repeat(F.lit("7"), 40_000)))
+    model = toxicity.train_on_labels(known, docs.select("doc_id", "toxic"), F.lit(True))
+    scored = toxicity.score_toxicity(docs.where("doc_id % 4 = 2"), model).join(docs.select("doc_id", "toxic"), "doc_id").collect()
+    assert np.mean([r["predicted"] == r["toxic"] for r in scored]) > 0.94

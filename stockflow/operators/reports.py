@@ -342,14 +342,14 @@ def location_weight_load(wh: Warehouse, balances: DataFrame) -> DataFrame:
 
 def document_owner_mismatch(wh: Warehouse) -> DataFrame:
     """Movements whose receipt or packing list belongs to another customer than the item's owner."""
-    m = dedupe_movements(
-        wh.inventory_transactions.select("id", "type", "goods_id", "goods_receipt_id", "packing_list_id")
-    )
+    document = F.when(F.col("type") == "IN", F.col("goods_receipt_id")).when(F.col("type") == "OUT", F.col("packing_list_id"))
+    named = wh.inventory_transactions.select("id", "type", "goods_id", document.alias("document_id")).where("document_id IS NOT NULL")
+    m = dedupe_movements(named)
     g = wh.goods.select(F.col("id").alias("goods_id"), F.col("customer_id").alias("owner_customer_id"))
     r = wh.goods_receipts.select(F.col("id").alias("document_id"), F.col("customer_id").alias("document_customer_id"))
     p = wh.packing_lists.select(F.col("id").alias("document_id"), F.col("customer_id").alias("document_customer_id"))
-    ins = m.filter(F.col("type") == "IN").withColumn("document_id", F.col("goods_receipt_id")).join(r, "document_id")
-    outs = m.filter(F.col("type") == "OUT").withColumn("document_id", F.col("packing_list_id")).join(p, "document_id")
+    ins = m.filter(F.col("type") == "IN").join(r, "document_id")
+    outs = m.filter(F.col("type") == "OUT").join(p, "document_id")
     docs = ins.unionByName(outs).join(g, "goods_id")
     return docs.filter(F.col("document_customer_id") != F.col("owner_customer_id")).select(
         "id", "type", "document_id", "document_customer_id", "owner_customer_id"

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
+from stockflow.operators import validity
 from stockflow.plans import changes, checks, ledger, posting, reports
 
 
@@ -77,3 +78,11 @@ def test_tables_and_views_answer_sql(spark, root):
     ).first()[0]
     via_api = reports.current_goods(spark, root).join(wh.goods_locations, F.col("id") == F.col("goods_id")).count()
     assert via_sql == via_api > 0
+
+
+def test_copies_are_dropped_in_partitions_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(validity, "PARTITION_ROWS", 50, raising=False)
+    moves = spark.range(2000).select((F.col("id") % 1500).alias("id"), F.lit("IN").alias("type"))
+    once = validity.dedupe_movements(moves)
+    assert once.rdd.getNumPartitions() >= 40
+    assert once.count() == 1500

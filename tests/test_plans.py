@@ -86,3 +86,9 @@ def test_copies_are_dropped_in_partitions_of_bounded_size(spark, monkeypatch):
     once = validity.dedupe_movements(moves)
     assert once.rdd.getNumPartitions() >= 40
     assert once.count() == 1500
+
+
+def test_participation_joins_each_named_id_once(spark, root, capsys):
+    """Otherwise all movements of a busy item are sorted in one task."""
+    text = plan_text(checks.check_participation(spark, root), capsys)
+    assert len(re.findall(r"^\(\d+\) HashAggregate", text, re.M)) >= 4

@@ -50,6 +50,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _COUNT = 3
 _KIND_OPENING, _KIND_TOTAL, _KIND_MOVE, _KIND_RANGE = 0, 1, 2, 3
 _TYPE_NAMES = {0: "IN", 1: "MOVE", 2: "OUT"}
+# What becomes of a movement: its status and reason.
+_FATES = [("accepted", None), ("rejected", "insufficient_stock"), ("rejected", "insufficient_total")]
+_ACCEPTED, _NO_STOCK, _NO_TOTAL = range(3)
 
 # Output record kinds of the posting pass.
 REC_DECISION, REC_BIN, REC_TOTAL = "decision", "bin", "total"
@@ -73,6 +76,10 @@ def _posting_pass(batches):
     """Fold sorted (item, kind, id) rows; state is one item's bins and total."""
     import pyarrow as pa
 
+    types = {"id": pa.int64(), "goods_id": pa.int64(), "location_id": pa.int64(), "amount": pa.int64(), "net": pa.int64()}
+    schema = pa.schema([(c, types.get(c, pa.string())) for c in ("rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount", "net")])
+    names, statuses, reasons = (pa.array(c, pa.string()) for c in ([_TYPE_NAMES[t] for t in sorted(_TYPE_NAMES)], *zip(*_FATES, strict=True)))
+
     item = None
     bins: dict = {}
     stored = None
@@ -80,19 +87,10 @@ def _posting_pass(batches):
     seen_total = False
     # The range being read, its (bin, net change, least stock) rows, and whether an earlier one wasn't covered.
     at, summary, stopped = None, [], False
+    last = None
 
-    out = {k: [] for k in ("rec", "id", "goods_id", "location_id", "type", "status", "reason", "amount", "net")}
-
-    def emit(rec, id_, goods, loc, typ, status, reason, amount, change=None):
-        out["rec"].append(rec)
-        out["id"].append(id_)
-        out["goods_id"].append(goods)
-        out["location_id"].append(loc)
-        out["type"].append(typ)
-        out["status"].append(status)
-        out["reason"].append(reason)
-        out["amount"].append(amount)
-        out["net"].append(change)
+    # Records other than decisions: rec, id, item, bin, amount and net.
+    out: list[tuple] = []
 
     def close_range():
         """Accept the range whole if stock covers it, else stop the item there."""
@@ -103,7 +101,7 @@ def _posting_pass(batches):
             have = (stored or 0) + net if loc is None else bins.get(loc, 0)
             if least is not None and have < least:
                 stopped = True
-                emit(REC_STOP, at, item, None, None, None, None, None)
+                out.append((REC_STOP, at, item, None, None, None))
                 return
         for loc, change, _ in summary:
             if loc is None:
@@ -116,87 +114,79 @@ def _posting_pass(batches):
             return
         close_range()
         for loc, qty in bins.items():
-            emit(REC_BIN, None, item, loc, None, None, None, qty)
+            out.append((REC_BIN, None, item, loc, qty, None))
         if seen_total:
-            emit(REC_TOTAL, None, item, None, None, None, None, None if stored is None else stored + net, net)
+            out.append((REC_TOTAL, None, item, None, None if stored is None else stored + net, net))
 
     def flush():
-        batch = pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema(
-                [
-                    ("rec", pa.string()),
-                    ("id", pa.int64()),
-                    ("goods_id", pa.int64()),
-                    ("location_id", pa.int64()),
-                    ("type", pa.string()),
-                    ("status", pa.string()),
-                    ("reason", pa.string()),
-                    ("amount", pa.int64()),
-                    ("net", pa.int64()),
-                ]
-            ),
-        )
-        for v in out.values():
-            v.clear()
+        given = dict(zip(("rec", "id", "goods_id", "location_id", "amount", "net"), zip(*out, strict=True), strict=True))
+        batch = pa.record_batch([pa.array(given[f.name], f.type) if f.name in given else pa.nulls(len(out), f.type) for f in schema], schema=schema)
+        out.clear()
         return batch
 
+    def decisions(rb, fates):
+        """The batch's movements with their fates; rows without one are dropped."""
+        fate = pa.array(fates, pa.int8())
+        rows, fate = rb.filter(fate.is_valid()), fate.drop_null()
+        given = {
+            "rec": pa.repeat(REC_DECISION, len(fate)),
+            "type": names.take(rows["tcode"]),
+            "status": statuses.take(fate),
+            "reason": reasons.take(fate),
+            **{c: rows[of] for c, of in (("id", "id"), ("goods_id", "goods_id"), ("amount", "q"))},
+        }
+        return pa.record_batch([given[f.name] if f.name in given else pa.nulls(len(fate), f.type) for f in schema], schema=schema)
+
     for rb in batches:
-        d = rb.to_pydict()
-        goods, kinds, ids, tcodes = d["goods_id"], d["kind"], d["id"], d["tcode"]
-        src, dst, qtys, extra = d["src"], d["dst"], d["q"], d["extra"]
-        for i in range(rb.num_rows):
-            g = goods[i]
+        columns = (rb[c].to_pandas(integer_object_nulls=True).tolist() for c in ("goods_id", "kind", "id", "tcode", "src", "dst", "q", "extra"))
+        fates: list[int | None] = []
+        for g, k, id_, t, src, dst, q, extra in zip(*columns, strict=True):
             if g != item:
                 close_item()
                 item, bins, stored, net, seen_total = g, {}, None, 0, False
                 at, summary, stopped = None, [], False
-            k = kinds[i]
-            q = qtys[i]
+                last = None
+            fate = None
             if k == _KIND_OPENING:
-                bins[src[i]] = bins.get(src[i], 0) + q
-                continue
-            if k == _KIND_TOTAL:
+                bins[src] = bins.get(src, 0) + q
+            elif k == _KIND_TOTAL:
                 # An item without a stored total carries its net change from one pass to the next.
-                stored, net, seen_total = q, (extra[i] or 0) if q is None else 0, True
-                continue
-            if k == _KIND_RANGE:
-                if ids[i] != at:
+                stored, net, seen_total = q, (extra or 0) if q is None else 0, True
+            elif k == _KIND_RANGE:
+                if id_ != at:
                     close_range()
-                    at, summary = ids[i], []
+                    at, summary = id_, []
                 if not stopped:
-                    summary.append((src[i], q, extra[i]))
-                continue
-            t = tcodes[i]
-            if t == 0:
-                bins[dst[i]] = bins.get(dst[i], 0) + q
-                net += q
-                emit(REC_DECISION, ids[i], g, None, "IN", "accepted", None, q)
-                continue
-            have = bins.get(src[i], 0)
-            if t == _COUNT:
-                bins[src[i]] = q
+                    summary.append((src, q, extra))
+            elif t == _COUNT:
+                out.append((REC_COUNT, id_, g, src, q, bins.get(src, 0)))
+                bins[src] = q
                 stored, net, seen_total = sum(bins.values()), 0, True
-                emit(REC_COUNT, ids[i], g, src[i], None, None, None, q, have)
-                continue
-            if have < q:
-                emit(REC_DECISION, ids[i], g, None, _TYPE_NAMES[t], "rejected", "insufficient_stock", q)
-                continue
-            if t == 1:
-                bins[src[i]] = have - q
-                bins[dst[i]] = bins.get(dst[i], 0) + q
-                emit(REC_DECISION, ids[i], g, None, "MOVE", "accepted", None, q)
-                continue
-            if (stored or 0) + net < q:
-                emit(REC_DECISION, ids[i], g, None, "OUT", "rejected", "insufficient_total", q)
-                continue
-            bins[src[i]] = have - q
-            net -= q
-            emit(REC_DECISION, ids[i], g, None, "OUT", "accepted", None, q)
-        if out["rec"]:
+            elif id_ is None or id_ != last:
+                # Copies of a movement follow it at once and are passed over.
+                last = id_
+                if t == 0:
+                    fate = _ACCEPTED
+                    bins[dst] = bins.get(dst, 0) + q
+                    net += q
+                elif (have := bins.get(src, 0)) < q:
+                    fate = _NO_STOCK
+                elif t == 1:
+                    fate = _ACCEPTED
+                    bins[src] = have - q
+                    bins[dst] = bins.get(dst, 0) + q
+                elif (stored or 0) + net < q:
+                    fate = _NO_TOTAL
+                else:
+                    fate = _ACCEPTED
+                    bins[src] = have - q
+                    net -= q
+            fates.append(fate)
+        yield decisions(rb, fates)
+        if out:
             yield flush()
     close_item()
-    if out["rec"]:
+    if out:
         yield flush()
 
 
@@ -247,12 +237,11 @@ def posting_pass(
 
     ``opening``: (location_id, goods_id, quantity) starting bin balances;
     ``totals``: (goods_id, total_quantity) starting item totals;
-    ``valid``: distinct, statically valid movements (id, type, goods_id,
-    from_location_id, to_location_id, quantity).
+    ``valid``: statically valid movements (id, type, goods_id,
+    from_location_id, to_location_id, quantity); redelivered copies count once.
 
     The ``busy`` items (see :func:`busy_items`) are posted at once, in
-    ``ranges`` id ranges; all others when the result is read.  With busy items
-    ``valid`` is scanned twice and best read from a written table.
+    ``ranges`` id ranges; all others when the result is read.
 
     ``counts`` (id, location_id, goods_id, quantity) are valid physical counts,
     taken among the movements by id, after the movement with an equal one.  A
@@ -322,7 +311,7 @@ def _post_in_ranges(state: DataFrame, moves: DataFrame, ranges: int) -> DataFram
     cuts = moves.groupBy("goods_id").agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [1.0]).alias("cuts"))
     place = F.size(F.filter("cuts", lambda cut: cut < F.col("id"))).alias("range")
     ranged = moves.join(F.broadcast(cuts), "goods_id").select(*moves.columns, place)
-    ranged.repartition("goods_id", "range").write.partitionBy("range").parquet(f"{out}/moves")
+    ranged.repartition("goods_id", "range").distinct().write.partitionBy("range").parquet(f"{out}/moves")
     moves = spark.read.schema(ranged.schema).parquet(f"{out}/moves")
     found = _range_summaries(moves)
     found.write.parquet(f"{out}/summaries")
@@ -402,9 +391,9 @@ def pass_counts(passed: DataFrame) -> DataFrame:
     )
 
 
-def invalid_decisions(rules: DataFrame) -> DataFrame:
+def invalid_decisions(invalid: DataFrame) -> DataFrame:
     """Rejections for statically invalid movements, reason ``invalid``."""
-    return rules.filter(~F.col("valid")).select(
+    return invalid.select(
         "id",
         "goods_id",
         "type",

@@ -18,7 +18,14 @@ from stockflow.functions.columns import any_null, rule_list, to_qty
 from stockflow.model import STOCK_COUNTS
 from stockflow.operators import ledger as L
 from stockflow.operators import posting as P
-from stockflow.operators.validity import MOVEMENT_COLUMNS, missing_references, movement_rules, opening_balances
+from stockflow.operators.validity import (
+    MOVEMENT_COLUMNS,
+    check_movements,
+    dedupe_movements,
+    missing_references,
+    movement_rules,
+    opening_balances,
+)
 from stockflow.plans.ledger import OPENING_SQL, VALID_MOVEMENTS_SQL
 from stockflow.session import fresh_dir
 from stockflow.sources.parts import finish_part, finished_parts, new_attempt
@@ -38,14 +45,15 @@ SELECT location_id, goods_id, CAST(sum(d) AS DECIMAL(18,3)) AS quantity FROM (
 class Posting:
     """Results of one posting run."""
 
-    rules: DataFrame  # every distinct movement with its static rules
+    checked: DataFrame  # every row of the feed with its static rules
     passed: DataFrame  # raw output of the posting pass
     opening: DataFrame  # valid opening balances
 
     @property
     def decisions(self) -> DataFrame:
         """One row per distinct id: id, goods_id, type, status, reason, quantity."""
-        return P.pass_decisions(self.passed).unionByName(P.invalid_decisions(self.rules))
+        invalid = dedupe_movements(self.checked.filter("NOT valid"))
+        return P.pass_decisions(self.passed).unionByName(P.invalid_decisions(invalid))
 
     @property
     def balances(self) -> DataFrame:
@@ -57,23 +65,15 @@ class Posting:
 
 
 def post(wh: Warehouse, types: tuple[str, ...] | None = None) -> Posting:
-    """Decide the feed (optionally only movements of the given exact types).
-
-    With very busy items the checked movements are written once, below the
-    checkpoint folder, and read from there.
-    """
-    moves = wh.inventory_transactions
+    """Decide the feed (optionally only movements of the given exact types)."""
+    moves = wh.inventory_transactions.drop("comment")
     if types:
         moves = moves.filter(F.col("type").isin(*types))
-    rules, busy = movement_rules(wh, moves, keep_comment=False), P.busy_items(moves)
-    if busy:
-        checked = fresh_dir(moves.sparkSession, "checked-movements")
-        rules.write.parquet(checked)
-        rules = moves.sparkSession.read.parquet(checked)
-    valid = rules.filter(F.col("valid"))
+    checked = check_movements(wh, moves)
     opening = opening_balances(wh)
     totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
-    return Posting(rules, P.posting_pass(opening, totals, valid, busy), opening)
+    passed = P.posting_pass(opening, totals, checked.filter("valid"), P.busy_items(moves))
+    return Posting(checked, passed, opening)
 
 
 def _decisions_out(posting: Posting) -> DataFrame:
@@ -107,9 +107,10 @@ def write_posting(
 ) -> PostingOutputs:
     """Post the feed and write every output below ``out``.
 
-    The distinct feed with its static rules and the pass output are written
-    once; every other table is derived from those files, so the Python pass
-    never runs twice and a lost executor only recomputes from written inputs.
+    The pass output is written once and every other table is derived from it,
+    so the Python pass never runs twice.  Whole movements, with their comments,
+    are shuffled only once: for the ledger, which drops redelivered copies and
+    refused movements together.
     ``moves``, ``opening`` and ``totals`` default to the whole feed, the valid
     opening stock and the stored item totals.  Valid physical ``counts`` are
     taken among the movements.
@@ -117,31 +118,32 @@ def write_posting(
     moves = wh.inventory_transactions if moves is None else moves
     if types:
         moves = moves.filter(F.col("type").isin(*types))
-    movement_rules(wh, moves).write.parquet(f"{out}/movements")
-    rules = spark.read.parquet(f"{out}/movements")
-    valid = rules.filter(F.col("valid")).select(*MOVEMENT_COLUMNS)
+    checked = check_movements(wh, moves)
+    valid = checked.filter("valid").select(*MOVEMENT_COLUMNS)
     opening = opening_balances(wh) if opening is None else opening
     if totals is None:
         totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
     _write_all(
         {
-            f"{out}/quarantine": rules.filter(~F.col("valid")).select(*MOVEMENT_COLUMNS, "rules"),
+            f"{out}/quarantine": dedupe_movements(checked.filter("NOT valid").select(*MOVEMENT_COLUMNS, "rules")),
             f"{out}/pass": P.posting_pass(opening, totals, valid, None if counts is not None else P.busy_items(moves), counts=counts),
         }
     )
     passed = spark.read.parquet(f"{out}/pass")
-    P.pass_decisions(passed).unionByName(P.invalid_decisions(rules)).write.parquet(f"{out}/decisions")
-    decisions = spark.read.parquet(f"{out}/decisions")
-    accepted_ids = decisions.filter(F.col("status") == "accepted").select("id")
+    decisions = P.pass_decisions(passed).unionByName(P.invalid_decisions(spark.read.parquet(f"{out}/quarantine")))
+    # Hashing the refused ids spares a sort of the whole movements.
+    refused = P.pass_decisions(passed).filter("status = 'rejected'").select("id").hint("shuffle_hash")
     item_totals = P.pass_totals(passed).join(wh.goods.select("id", "name"), "id").select("id", "name", "total_quantity")
     _write_all(
         {
-            f"{out}/ledger": valid.join(accepted_ids, "id", "left_semi"),
+            f"{out}/ledger": dedupe_movements(valid, rows=moves.count()).join(refused, "id", "left_anti"),
+            f"{out}/decisions": decisions,
             f"{out}/balances": P.pass_balances(passed),
             f"{out}/totals": item_totals,
-            f"{out}/rejects": decisions.filter(F.col("status") == "rejected"),
+            f"{out}/rejects": decisions.filter("status = 'rejected'"),
         }
     )
+    decisions = spark.read.parquet(f"{out}/decisions")
     return PostingOutputs(
         out,
         decisions.select("id", "goods_id", "type", "status", "reason"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import data_root
 from stockflow.operators import validity
 from stockflow.plans import changes, checks, ledger, posting, reports
+from stockflow.sources.tables import load_warehouse
 
 
 def plan_text(df, capsys) -> str:
@@ -92,3 +93,10 @@ def test_participation_joins_each_named_id_once(spark, root, capsys):
     """Otherwise all movements of a busy item are sorted in one task."""
     text = plan_text(checks.check_participation(spark, root), capsys)
     assert len(re.findall(r"^\(\d+\) HashAggregate", text, re.M)) >= 4
+
+
+def test_checked_movements_are_shuffled_once(spark, root, monkeypatch, capsys):
+    """Joining the broken references must not shuffle whole movements again."""
+    monkeypatch.setattr(validity, "PARTITION_ROWS", 1000)
+    text = plan_text(validity.movement_rules(load_warehouse(spark, root)), capsys)
+    assert len(re.findall(r"hashpartitioning\(id", text)) == 1

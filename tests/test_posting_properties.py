@@ -130,3 +130,16 @@ def test_random_feeds_match_fold(spark, moves, opening, partitions, busy, ranges
     assert got == want
     assert got_bins == want_bins
     assert all(q >= 0 for q in got_bins.values())
+
+
+def test_redelivered_copies_are_posted_once(spark):
+    moves = [(1, 1, "IN", None, 1, Decimal(5)), (2, 1, "OUT", 1, None, Decimal(3)), (3, 1, "OUT", 1, None, Decimal(3))]
+    valid = spark.createDataFrame(
+        moves * 2, "id bigint, goods_id bigint, type string, from_location_id bigint, to_location_id bigint, quantity decimal(18,3)"
+    )
+    opening = spark.createDataFrame([], "location_id bigint, goods_id bigint, quantity decimal(18,3)")
+    totals = spark.createDataFrame([(1, Decimal(0))], "goods_id bigint, total_quantity decimal(18,3)")
+    for busy in ([], [1]):
+        passed = posting_pass(opening, totals, valid, busy, 2)
+        assert sorted((r["id"], r["status"]) for r in pass_decisions(passed).collect()) == [(1, "accepted"), (2, "accepted"), (3, "rejected")]
+        assert [r["quantity"] for r in pass_balances(passed).collect()] == [2]

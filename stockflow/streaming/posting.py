@@ -8,14 +8,12 @@ same stock and comes to the same decisions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.operators import posting as P
-from stockflow.operators.validity import movement_rules, opening_balances
-from stockflow.sources.parts import last_part, write_part
+from stockflow.operators.validity import check_movements, dedupe_movements, opening_balances
+from stockflow.sources.parts import finished_parts, last_part, write_part
 from stockflow.sources.tables import Warehouse
 
 DECISIONS = "id bigint, goods_id bigint, type string, status string, reason string"
@@ -41,11 +39,14 @@ def post_batch(wh: Warehouse, rows: DataFrame, batch_id: int, out: str, reject_o
     balances = last_part(spark, f"{out}/balances", BALANCES, batch_id)
     items = last_part(spark, f"{out}/items", ITEMS, batch_id)
 
-    last = items.where("last_id IS NOT NULL").select("goods_id", "last_id")
-    late = F.coalesce(F.col("id") < F.col("last_id"), F.lit(False)) & F.lit(reject_out_of_order)
-    checked = movement_rules(wh, rows, keep_comment=False).join(last, "goods_id", "left").withColumn("late", late)
-    write_part(checked.drop("last_id"), f"{out}/checked", batch_id)
-    checked = last_part(spark, f"{out}/checked", checked.drop("last_id").schema, batch_id + 1)
+    checked, late = check_movements(wh, rows), F.lit(False)
+    # Nothing is late in the first micro-batch, nor where any order is taken.
+    if reject_out_of_order and any(BEFORE_ALL < part < batch_id for part in finished_parts(spark, f"{out}/items")):
+        checked = checked.join(items.where("last_id IS NOT NULL").select("goods_id", "last_id"), "goods_id", "left")
+        late = F.coalesce(F.col("id") < F.col("last_id"), F.lit(False))
+    checked = checked.select("id", "goods_id", "type", "from_location_id", "to_location_id", "quantity", "valid", late.alias("late"))
+    write_part(checked, f"{out}/checked", batch_id)
+    checked = last_part(spark, f"{out}/checked", checked.schema, batch_id + 1)
 
     valid = checked.where("valid AND NOT late")
     moved = valid.select("goods_id").distinct()
@@ -56,11 +57,9 @@ def post_batch(wh: Warehouse, rows: DataFrame, batch_id: int, out: str, reject_o
     passed = last_part(spark, f"{out}/pass", P.PASS_SCHEMA, batch_id + 1)
 
     columns = ["id", "goods_id", "type", "status", "reason"]
-    refused = [
-        checked.where(rule).select("id", "goods_id", "type", F.lit("rejected").alias("status"), F.lit(reason).alias("reason"))
-        for rule, reason in (("late", "out_of_order"), ("NOT valid AND NOT late", "invalid"))
-    ]
-    write_part(reduce(DataFrame.unionByName, refused, P.pass_decisions(passed).select(columns)), f"{out}/decisions", batch_id)
+    reason = F.when(F.col("late"), "out_of_order").otherwise("invalid").alias("reason")
+    refused = checked.where("late OR NOT valid").select("id", "goods_id", "type", F.lit("rejected").alias("status"), reason)
+    write_part(P.pass_decisions(passed).select(columns).unionByName(dedupe_movements(refused)), f"{out}/decisions", batch_id)
 
     idle = balances.join(moved, "goods_id", "left_anti").select("location_id", "goods_id", "quantity")
     write_part(idle.unionByName(P.pass_balances(passed)), f"{out}/balances", batch_id)

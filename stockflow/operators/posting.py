@@ -40,6 +40,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import scaled, to_qty, unscaled
+from stockflow.operators.validity import PARTITION_ROWS
 from stockflow.session import fresh_dir
 
 # The posting pass runs in Python workers; ship this module's code with the
@@ -203,11 +204,12 @@ def _movement_rows(moves: DataFrame) -> DataFrame:
     return _pass_rows(moves, _KIND_MOVE, **columns)
 
 
-def _run_pass(rows: DataFrame) -> DataFrame:
+def _run_pass(rows: DataFrame, size: int = 0) -> DataFrame:
     # A fixed partition count keeps adaptive execution from merging the
     # shuffle into a few large partitions: the Python pass is the costly part
-    # and should run on every core.
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # and should run on every core.  It grows with the ``size`` of a long feed,
+    # so that a partition is sorted in memory.
+    parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTITION_ROWS))
     return (
         rows.repartition(parts, "goods_id")
         .sortWithinPartitions("goods_id", "kind", "id", "tcode")
@@ -215,14 +217,18 @@ def _run_pass(rows: DataFrame) -> DataFrame:
     )
 
 
-def busy_items(moves: DataFrame) -> list[int]:
+def busy_items(moves: DataFrame, size: int | None = None) -> list[int]:
     """Items to post in id ranges: from ``SPLIT_FROM`` movements on, if they fill half a shuffle partition.
 
     Fewer than twice as many items as shuffle partitions can pass that bar.
+    ``size`` is the number of movements, where the caller knows it.
     """
+    size = moves.count() if size is None else size
+    if size < SPLIT_FROM:
+        return []
     parts = 2 * int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = moves.where("goods_id IS NOT NULL").groupBy("goods_id").agg(F.count(F.lit(1)).alias("n"))
-    return [r.goods_id for r in counts.where(F.col("n") >= max(SPLIT_FROM, moves.count() / parts)).collect()]
+    return [r.goods_id for r in counts.where(F.col("n") >= max(SPLIT_FROM, size / parts)).collect()]
 
 
 def posting_pass(
@@ -232,6 +238,7 @@ def posting_pass(
     busy: list[int] | None = None,
     ranges: int = RANGES,
     counts: DataFrame | None = None,
+    size: int = 0,
 ) -> DataFrame:
     """Run the sequential per-item posting over all items in parallel.
 
@@ -249,6 +256,9 @@ def posting_pass(
     its bins.  What a range of ids does to stock can't be summed up across
     counts, so with counts no item is cut into ranges.
 
+    ``size``, the number of movements or a bound on it, sets how many
+    partitions a long feed is cut into.
+
     Returns records of three kinds (column ``rec``): one ``decision`` per
     movement, one ``bin`` per closing bin balance and one ``total`` per item
     total, with quantities as exact thousandths in ``amount``; and one
@@ -268,11 +278,11 @@ def posting_pass(
     )
     if counts is not None:
         found = {"id": F.col("id"), "tcode": F.lit(_COUNT), "src": F.col("location_id"), "q": scaled("quantity")}
-        return _run_pass(state.unionByName(_movement_rows(moves)).unionByName(_pass_rows(counts, _KIND_MOVE, **found)))
+        return _run_pass(state.unionByName(_movement_rows(moves)).unionByName(_pass_rows(counts, _KIND_MOVE, **found)), size)
     if not busy:
-        return _run_pass(state.unionByName(_movement_rows(moves)))
+        return _run_pass(state.unionByName(_movement_rows(moves)), size)
     is_busy = F.coalesce(F.col("goods_id").isin(*busy), F.lit(False))
-    others = _run_pass(state.where(~is_busy).unionByName(_movement_rows(moves.where(~is_busy))))
+    others = _run_pass(state.where(~is_busy).unionByName(_movement_rows(moves.where(~is_busy))), size)
     return others.unionByName(_post_in_ranges(state.where(is_busy), moves.where(is_busy), ranges))
 
 

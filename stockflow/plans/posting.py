@@ -72,7 +72,8 @@ def post(wh: Warehouse, types: tuple[str, ...] | None = None) -> Posting:
     checked = check_movements(wh, moves)
     opening = opening_balances(wh)
     totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
-    passed = P.posting_pass(opening, totals, checked.filter("valid"), P.busy_items(moves))
+    rows = moves.count()
+    passed = P.posting_pass(opening, totals, checked.filter("valid"), P.busy_items(moves, rows), size=rows)
     return Posting(checked, passed, opening)
 
 
@@ -123,10 +124,14 @@ def write_posting(
     opening = opening_balances(wh) if opening is None else opening
     if totals is None:
         totals = wh.goods.select(F.col("id").alias("goods_id"), "total_quantity")
+    # The size of the feed bounds every part of it, so that none has to be worked out just to be counted.
+    rows = moves.count()
     _write_all(
         {
-            f"{out}/quarantine": dedupe_movements(checked.filter("NOT valid").select(*MOVEMENT_COLUMNS, "rules")),
-            f"{out}/pass": P.posting_pass(opening, totals, valid, None if counts is not None else P.busy_items(moves), counts=counts),
+            f"{out}/quarantine": dedupe_movements(checked.filter("NOT valid").select(*MOVEMENT_COLUMNS, "rules"), rows=rows),
+            f"{out}/pass": P.posting_pass(
+                opening, totals, valid, None if counts is not None else P.busy_items(moves, rows), counts=counts, size=rows
+            ),
         }
     )
     passed = spark.read.parquet(f"{out}/pass")
@@ -136,7 +141,7 @@ def write_posting(
     item_totals = P.pass_totals(passed).join(wh.goods.select("id", "name"), "id").select("id", "name", "total_quantity")
     _write_all(
         {
-            f"{out}/ledger": dedupe_movements(valid, rows=moves.count()).join(refused, "id", "left_anti"),
+            f"{out}/ledger": dedupe_movements(valid, rows=rows).join(refused, "id", "left_anti"),
             f"{out}/decisions": decisions,
             f"{out}/balances": P.pass_balances(passed),
             f"{out}/totals": item_totals,

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from conftest import _norm, data_root, rows_of
 from posting_model import sequential_posting
+from stockflow.functions.columns import scaled, unscaled
 from stockflow.operators import posting as operator
 from stockflow.operators.posting import pass_balances, pass_decisions, posting_pass
 from stockflow.plans import posting
@@ -143,3 +144,21 @@ def test_redelivered_copies_are_posted_once(spark):
         passed = posting_pass(opening, totals, valid, busy, 2)
         assert sorted((r["id"], r["status"]) for r in pass_decisions(passed).collect()) == [(1, "accepted"), (2, "accepted"), (3, "rejected")]
         assert [r["quantity"] for r in pass_balances(passed).collect()] == [2]
+
+
+def test_long_feeds_are_posted_in_more_partitions(spark):
+    valid = spark.createDataFrame(
+        [(1, 1, "IN", None, 1, Decimal(5))], "id bigint, goods_id bigint, type string, from_location_id bigint, to_location_id bigint, quantity decimal(18,3)"
+    )
+    opening = spark.createDataFrame([], "location_id bigint, goods_id bigint, quantity decimal(18,3)")
+    totals = spark.createDataFrame([(1, Decimal(0))], "goods_id bigint, total_quantity decimal(18,3)")
+    assert posting_pass(opening, totals, valid, size=20 * operator.PARTITION_ROWS).rdd.getNumPartitions() == 20
+    assert posting_pass(opening, totals, valid).rdd.getNumPartitions() == 8
+
+
+def test_quantities_become_thousandths_exactly(spark):
+    texts = ["0.001", "-0.001", "0.007", "999999999.999", "1000000000.001", "-999999999999999.999", "999999999999999.999", None]
+    rows = spark.createDataFrame([(t and Decimal(t),) for t in texts], "q decimal(18,3)")
+    got = rows.select("q", scaled("q").alias("n")).select("q", "n", unscaled("n").alias("back")).collect()
+    assert [r["n"] for r in got] == [t and int(t.replace(".", "")) for t in texts]
+    assert [r["back"] for r in got] == [r["q"] for r in got]

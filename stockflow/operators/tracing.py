@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockflow.functions.columns import to_qty
+from stockflow.functions.columns import scaled, to_qty, unscaled
 from stockflow.functions.prefix import chunk_count, id_chunks, running_sum
 
 
@@ -34,8 +34,9 @@ def match_flows(opening: DataFrame, ledger: DataFrame, pieces: int | None = None
     flows = ledger.where("type IN ('IN', 'OUT') AND quantity > 0")
     document = F.when(F.col("type") == "IN", F.col("goods_receipt_id")).otherwise(F.col("packing_list_id"))
     first = opening.groupBy("goods_id").agg(F.sum("quantity").alias("quantity")).where("quantity > 0")
-    rows = flows.select("goods_id", "type", "quantity", "id", document.alias("document")).unionByName(
-        first.select("goods_id", F.lit("IN").alias("type"), "quantity", *(F.lit(None).cast("long").alias(c) for c in ("id", "document")))
+    # Thousandths as plain integers, which add up and sort faster than decimals.
+    rows = flows.select("goods_id", "type", scaled("quantity").alias("quantity"), "id", document.alias("document")).unionByName(
+        first.select("goods_id", F.lit("IN").alias("type"), scaled("quantity").alias("quantity"), *(F.lit(None).cast("long").alias(c) for c in ("id", "document")))
     )
     # Opening stock has no id; it comes first, before all chunks of a busy item's ids.
     chunk = F.coalesce(id_chunks(flows, hot_key="goods_id"), F.lit(-1))
@@ -45,7 +46,7 @@ def match_flows(opening: DataFrame, ledger: DataFrame, pieces: int | None = None
     every = rows.count()
     # Fewer items than pieces can hold more rows than a piece.
     large = sizes.where(F.col("n") * pieces > every).select("goods_id", "size")
-    piece = F.least(F.floor(F.col("upto") * pieces / F.col("size")), F.lit(pieces - 1))
+    piece = F.least(F.floor(F.col("upto") / F.col("size") * pieces), F.lit(pieces - 1))
     flow = F.struct("id", "document")
     ends = ends.join(F.broadcast(large), "goods_id", "left").select(
         "goods_id",
@@ -77,7 +78,7 @@ def match_flows(opening: DataFrame, ledger: DataFrame, pieces: int | None = None
         .select(
             "goods_id",
             *(F.coalesce(F.last(k, ignorenulls=True).over(so_far), F.col(f"later_{k}")).alias(k) for k in kinds),
-            to_qty(F.col("upto") - below).alias("quantity"),
+            unscaled(F.col("upto") - below).alias("quantity"),
         )
         .where("quantity > 0")
     )

@@ -50,8 +50,9 @@ def post_batch(wh: Warehouse, rows: DataFrame, batch_id: int, out: str, reject_o
 
     valid = checked.where("valid AND NOT late")
     moved = valid.select("goods_id").distinct()
+    size = checked.count()
     passed = P.posting_pass(
-        balances.join(moved, "goods_id", "left_semi"), items.join(moved, "goods_id", "left_semi"), valid, P.busy_items(valid)
+        balances.join(moved, "goods_id", "left_semi"), items.join(moved, "goods_id", "left_semi"), valid, P.busy_items(valid, size), size=size
     )
     write_part(passed, f"{out}/pass", batch_id)
     passed = last_part(spark, f"{out}/pass", P.PASS_SCHEMA, batch_id + 1)

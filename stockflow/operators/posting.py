@@ -61,6 +61,8 @@ REC_DECISION, REC_BIN, REC_TOTAL = "decision", "bin", "total"
 REC_COUNT = "count"
 # An item stopped before the range in ``id``, which its stock doesn't cover.
 REC_STOP = "stop"
+# A redelivered copy of the movement in ``id``.
+REC_COPY = "copy"
 
 PASS_SCHEMA = (
     "rec string, id long, goods_id long, location_id long, type string, "
@@ -182,6 +184,8 @@ def _posting_pass(batches):
                     fate = _ACCEPTED
                     bins[src] = have - q
                     net -= q
+            else:
+                out.append((REC_COPY, id_, g, None, None, None))
             fates.append(fate)
         yield decisions(rb, fates)
         if out:
@@ -261,8 +265,8 @@ def posting_pass(
 
     Returns records of three kinds (column ``rec``): one ``decision`` per
     movement, one ``bin`` per closing bin balance and one ``total`` per item
-    total, with quantities as exact thousandths in ``amount``; and one
-    ``count`` per physical count.
+    total, with quantities as exact thousandths in ``amount``; one ``count``
+    per physical count; and a ``copy`` for each movement with redelivered copies.
     """
     tcode = F.when(F.col("type") == "IN", 0).when(F.col("type") == "MOVE", 1).when(F.col("type") == "OUT", 2)
     moves = valid.select(
@@ -321,8 +325,9 @@ def _post_in_ranges(state: DataFrame, moves: DataFrame, ranges: int) -> DataFram
     cuts = moves.groupBy("goods_id").agg(F.percentile_approx("id", [i / ranges for i in range(1, ranges)] or [1.0]).alias("cuts"))
     place = F.size(F.filter("cuts", lambda cut: cut < F.col("id"))).alias("range")
     ranged = moves.join(F.broadcast(cuts), "goods_id").select(*moves.columns, place)
-    ranged.repartition("goods_id", "range").distinct().write.partitionBy("range").parquet(f"{out}/moves")
-    moves = spark.read.schema(ranged.schema).parquet(f"{out}/moves")
+    once = ranged.repartition("goods_id", "range").groupBy(*ranged.columns).agg(F.count(F.lit(1)).alias("copies"))
+    once.write.partitionBy("range").parquet(f"{out}/moves")
+    moves = spark.read.schema(once.schema).parquet(f"{out}/moves")
     found = _range_summaries(moves)
     found.write.parquet(f"{out}/summaries")
     summaries = _pass_rows(
@@ -372,7 +377,8 @@ def _post_in_ranges(state: DataFrame, moves: DataFrame, ranges: int) -> DataFram
         F.col("q").alias("amount"),
         F.lit(None).cast("long").alias("net"),
     )
-    return reduce(DataFrame.unionByName, results, whole)
+    copied = moves.where("copies > 1").select(F.lit(REC_COPY).alias("rec"), "id", "goods_id")
+    return reduce(DataFrame.unionByName, results, whole).unionByName(copied, allowMissingColumns=True)
 
 
 def pass_decisions(passed: DataFrame) -> DataFrame:
@@ -382,6 +388,11 @@ def pass_decisions(passed: DataFrame) -> DataFrame:
     )
 
 
+def pass_copied(passed: DataFrame) -> DataFrame:
+    """Ids of movements that came more than once."""
+    return passed.filter(F.col("rec") == REC_COPY).select("id")
+
+
 def pass_balances(passed: DataFrame) -> DataFrame:
     return passed.filter(F.col("rec") == REC_BIN).select(
         "location_id", "goods_id", unscaled("amount").alias("quantity")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import any_null, rule_list, to_qty
-from stockflow.model import STOCK_COUNTS
+from stockflow.functions.lookup import split_by_ids
+from stockflow.model import INVENTORY_TRANSACTIONS, STOCK_COUNTS
 from stockflow.operators import ledger as L
 from stockflow.operators import posting as P
 from stockflow.operators.validity import (
@@ -25,6 +26,7 @@ from stockflow.operators.validity import (
     missing_references,
     movement_rules,
     opening_balances,
+    unknown_references,
 )
 from stockflow.plans.ledger import OPENING_SQL, VALID_MOVEMENTS_SQL
 from stockflow.session import fresh_dir
@@ -109,9 +111,9 @@ def write_posting(
     """Post the feed and write every output below ``out``.
 
     The pass output is written once and every other table is derived from it,
-    so the Python pass never runs twice.  Whole movements, with their comments,
-    are shuffled only once: for the ledger, which drops redelivered copies and
-    refused movements together.
+    so the Python pass never runs twice.  Most movements go into the ledger as
+    they are read.  Only those that may be invalid, refused or redelivered are
+    looked at again and shuffled with their comments.
     ``moves``, ``opening`` and ``totals`` default to the whole feed, the valid
     opening stock and the stored item totals.  Valid physical ``counts`` are
     taken among the movements.
@@ -119,7 +121,8 @@ def write_posting(
     moves = wh.inventory_transactions if moves is None else moves
     if types:
         moves = moves.filter(F.col("type").isin(*types))
-    checked = check_movements(wh, moves)
+    unknown = unknown_references(moves, INVENTORY_TRANSACTIONS.references, wh)
+    checked = check_movements(wh, moves, unknown)
     valid = checked.filter("valid").select(*MOVEMENT_COLUMNS)
     opening = opening_balances(wh) if opening is None else opening
     if totals is None:
@@ -135,13 +138,18 @@ def write_posting(
         }
     )
     passed = spark.read.parquet(f"{out}/pass")
-    decisions = P.pass_decisions(passed).unionByName(P.invalid_decisions(spark.read.parquet(f"{out}/quarantine")))
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    decisions = P.pass_decisions(passed).unionByName(P.invalid_decisions(quarantine))
     # Hashing the refused ids spares a sort of the whole movements.
     refused = P.pass_decisions(passed).filter("status = 'rejected'").select("id").hint("shuffle_hash")
+    in_doubt, accepted = split_by_ids(
+        moves.select(*MOVEMENT_COLUMNS), refused.unionByName(P.pass_copied(passed)).unionByName(quarantine.select("id"))
+    )
+    in_doubt = check_movements(wh, in_doubt, unknown).filter("valid").select(*MOVEMENT_COLUMNS)
     item_totals = P.pass_totals(passed).join(wh.goods.select("id", "name"), "id").select("id", "name", "total_quantity")
     _write_all(
         {
-            f"{out}/ledger": dedupe_movements(valid, rows=rows).join(refused, "id", "left_anti"),
+            f"{out}/ledger": accepted.unionByName(dedupe_movements(in_doubt, rows=rows).join(refused, "id", "left_anti")),
             f"{out}/decisions": decisions,
             f"{out}/balances": P.pass_balances(passed),
             f"{out}/totals": item_totals,

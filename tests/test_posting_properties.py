@@ -15,7 +15,7 @@ from conftest import _norm, data_root, rows_of
 from posting_model import sequential_posting
 from stockflow.functions.columns import scaled, unscaled
 from stockflow.operators import posting as operator
-from stockflow.operators.posting import pass_balances, pass_decisions, posting_pass
+from stockflow.operators.posting import pass_balances, pass_copied, pass_decisions, posting_pass
 from stockflow.plans import posting
 from stockflow.sources.tables import load_warehouse
 
@@ -144,6 +144,7 @@ def test_redelivered_copies_are_posted_once(spark):
         passed = posting_pass(opening, totals, valid, busy, 2)
         assert sorted((r["id"], r["status"]) for r in pass_decisions(passed).collect()) == [(1, "accepted"), (2, "accepted"), (3, "rejected")]
         assert [r["quantity"] for r in pass_balances(passed).collect()] == [2]
+        assert sorted(r["id"] for r in pass_copied(passed).collect()) == [1, 2, 3]
 
 
 def test_long_feeds_are_posted_in_more_partitions(spark):

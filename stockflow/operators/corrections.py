@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockflow.functions.columns import scaled, unscaled
+from stockflow.functions.lookup import split_by_ids
 
 # The pass runs on workers, which needn't have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -90,7 +91,7 @@ def correct_movements(balances: DataFrame, totals: DataFrame, ledger: DataFrame,
     new = corrections.groupBy("id").agg(F.min(F.struct("quantity")).alias("new"))
     change = (scaled(F.coalesce("new.quantity", F.lit(0))) - scaled("quantity")).alias("amount")
     none = F.lit(None).cast("long")
-    changes = ledger.join(new, "id").select("goods_id", F.lit(CORRECTION).alias("kind"), "id", source.alias("source"), target.alias("target"), change)
+    changes = split_by_ids(ledger, new)[0].join(new, "id").select("goods_id", F.lit(CORRECTION).alias("kind"), "id", source.alias("source"), target.alias("target"), change)
     rows = (
         balances.select("goods_id", F.lit(BIN).alias("kind"), none.alias("id"), F.col("location_id").alias("source"), none.alias("target"), scaled("quantity").alias("amount"))
         .unionByName(totals.select(F.col("id").alias("goods_id"), F.lit(TOTAL).alias("kind"), none.alias("id"), none.alias("source"), none.alias("target"), scaled("total_quantity").alias("amount")))
@@ -114,7 +115,12 @@ def correction_outcomes(passed: DataFrame) -> DataFrame:
 
 
 def corrected_ledger(ledger: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The ledger with applied corrections: new quantities, and removed movements gone."""
+    """The ledger with applied corrections: new quantities, and removed movements gone.
+
+    Movements without a correction are passed on without a shuffle.
+    """
     applied = outcomes.where("applied").select("id", "change")
     quantity = (F.col("quantity") + F.coalesce("change", F.lit(0))).cast(ledger.schema["quantity"].dataType)
-    return ledger.join(applied, "id", "left").withColumn("quantity", quantity).where("quantity != 0").select(ledger.columns)
+    some, others = split_by_ids(ledger, applied)
+    corrected = some.join(applied, "id", "left").withColumn("quantity", quantity).select(ledger.columns)
+    return corrected.unionByName(others).where("quantity != 0")

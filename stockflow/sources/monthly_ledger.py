@@ -33,12 +33,13 @@ def write_monthly_ledger(opening: DataFrame, ledger: DataFrame, out: str, every:
     """Store accepted movements by the month of their business time, and balances every few months.
 
     A snapshot holds what each bin held when its month began, zeros included;
-    bins without opening stock appear after their first movement.  Months are
-    spread over as many files as a shuffle has partitions.
+    bins without opening stock appear after their first movement.  Movements are
+    not shuffled: each task adds a file to the months that it reads, which are
+    few where the ledger is in the order of time.
     """
     spark = ledger.sparkSession
     dated = ledger.withColumn("month", _month("transaction_datetime"))
-    dated.repartition("month", F.pmod(F.xxhash64("id"), F.lit(16))).write.partitionBy("month").parquet(f"{out}/{LEDGER}")
+    dated.write.partitionBy("month").parquet(f"{out}/{LEDGER}")
     ledger = _read(spark, out, LEDGER)
 
     first, last = ledger.agg(F.min("month"), F.max("month")).first()

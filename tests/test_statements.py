@@ -207,3 +207,15 @@ def test_stock_from_snapshots_equals_a_full_rebuild(spark, tmp_path):
     plan = stock_at(spark, out, "2024-07-15 00:00:00")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     write_monthly_ledger(opening.limit(0), ledger.limit(0), f"{out}/empty")
+
+
+def test_monthly_ledger_is_written_without_a_shuffle(spark, tmp_path):
+    wh = load_warehouse(spark, data_root("sf0.001"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_monthly_ledger(opening_balances(wh), wh.inventory_transactions.where("type = 'IN'").coalesce(1), str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    months = [list(folder.glob("*.parquet")) for folder in (tmp_path / "ledger_by_month").glob("month=*")]
+    assert len(months) >= 36
+    assert all(len(files) == 1 for files in months)
